@@ -99,7 +99,8 @@ def consecutive_hits(df: DataFrame, keys: Sequence[str], order: Sequence[str], h
     buckets = plan_buckets(df, lead_value, rows_per_bucket)
     if buckets.count == 1:
         w = Window.partitionBy(*keys).orderBy(*order)
-        marked = df.select(*keys, hit.alias("_hit"), payload.alias("_row"))
+        marked = df.select(*keys, *[c for c in order if c not in keys],
+                           hit.alias("_hit"), payload.alias("_row"))
         prev = [F.lag(F.struct("_hit", "_row"), i).over(w) for i in range(length - 1, 0, -1)]
         steps = marked.select(*keys, F.array(*prev, F.struct("_hit", "_row")).alias("_steps"))
         all_hits = F.forall("_steps", lambda s: s.isNotNull() & s["_hit"])

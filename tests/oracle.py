@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import duckdb
@@ -25,11 +26,14 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = pd.DataFrame(index=range(len(df)))
     for col in df.columns:
         s = df[col].reset_index(drop=True)
+        first = s.dropna().iloc[0] if s.notna().any() else None
+        if s.dtype == object and isinstance(first, datetime.date):
+            s = pd.to_datetime(s)
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             s = s.astype("datetime64[us]").astype("int64").astype("Int64")
-            s = s.where(df[col].reset_index(drop=True).notna(), pd.NA)
+            s = s.where(df[col].reset_index(drop=True).notna().values, pd.NA)
         elif pd.api.types.is_float_dtype(s):
             s = s.round(6)
         elif s.dtype == object:
