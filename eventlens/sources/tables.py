@@ -23,12 +23,17 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     """Read the same table as a stream of parquet files.
 
     A stored table is either one parquet file or a folder of them; new files
-    landing in a folder become new micro-batches.
+    landing in a folder become new micro-batches. A file stream watches a
+    folder or a glob, so a single-file table is named by a glob matching
+    only itself.
     """
     reader = spark.readStream.schema(RAW_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    if os.path.isfile(path):
+        path = path[:-1] + "[" + path[-1] + "]"
+    return reader.parquet(path)
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
