@@ -20,8 +20,8 @@ from eventlens.plans.behavior import PAGE_VIEW, page_view_rows
 from eventlens.schemas import BEHAVIOR_LOG
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import stream_table
-from eventlens.streaming.runner import (END_OF_TIME, clock_stream, close_input, new_run_dir,
-                                        read_batches, run_available_now, write_batch)
+from eventlens.streaming.runner import (END_OF_TIME_S, clock_stream, new_run_dir, read_batches,
+                                        run_to_end, write_batch)
 
 DELAY = "1 millisecond"
 
@@ -33,19 +33,8 @@ def _page_view_stream(spark: SparkSession, tables_dir: str, run_dir: str,
     return page_view_rows(rows).withWatermark("ts", DELAY)
 
 
-def _heartbeat(spark: SparkSession) -> DataFrame:
-    end_s = int((END_OF_TIME - END_OF_TIME.replace(year=1970)).total_seconds())
-    return spark.createDataFrame([(None, None, None, PAGE_VIEW, end_s)], BEHAVIOR_LOG)
-
-
 def _run_to_end(spark: SparkSession, run_dir: str, start) -> None:
-    """Process the input present now, then close it and drain the open windows.
-
-    The second run resumes from the first run's checkpoint, as after a stop.
-    """
-    run_available_now(start(), run_dir)
-    close_input(spark, run_dir, _heartbeat(spark))
-    run_available_now(start(), run_dir)
+    run_to_end(spark, run_dir, start, BEHAVIOR_LOG, behavior=PAGE_VIEW, epoch_s=END_OF_TIME_S)
 
 
 def page_views_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,

@@ -24,14 +24,17 @@ from __future__ import annotations
 import datetime
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from eventlens.session import scratch_path
 
-# Event time of the end-of-input heartbeat: later than any real event.
-END_OF_TIME = datetime.datetime(9000, 1, 1)
+# Event time of the end-of-input heartbeat: later than any real event, and
+# within the range of nanosecond timestamps used by pandas.
+END_OF_TIME = datetime.datetime(2200, 1, 1)
+END_OF_TIME_S = int((END_OF_TIME - datetime.datetime(1970, 1, 1)).total_seconds())
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
@@ -66,9 +69,37 @@ def clock_stream(spark: SparkSession, run_dir: str, schema: StructType) -> DataF
     return spark.readStream.schema(schema).parquet(path)
 
 
-def close_input(spark: SparkSession, run_dir: str, heartbeat: DataFrame) -> None:
-    """Append the end-of-input heartbeat (one row, schema of the clock stream)."""
-    heartbeat.coalesce(1).write.mode("append").parquet(clock_dir(run_dir))
+def close_input(spark: SparkSession, run_dir: str, schema: StructType, **values) -> None:
+    """Append the end-of-input heartbeat: one row of the clock stream's schema
+    holding ``values`` (among them an event time at :data:`END_OF_TIME`),
+    nulls elsewhere."""
+    row = tuple(values.get(field.name) for field in schema.fields)
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("append") \
+        .parquet(clock_dir(run_dir))
+
+
+def run_to_end(spark: SparkSession, run_dir: str, start, schema: StructType,
+               **heartbeat) -> None:
+    """Process the input present now, then close it and drain what is open.
+
+    ``start()`` builds the stream writer. The second run resumes from the
+    first run's checkpoint, exactly as a restart after a stop does.
+    """
+    run_available_now(start(), run_dir)
+    close_input(spark, run_dir, schema, **heartbeat)
+    run_available_now(start(), run_dir)
+
+
+def strictly_late_mark(epoch_s: str) -> Column:
+    """Event-time column for a watermark under which only rows *strictly*
+    older than the watermark are late.
+
+    Stateful operators drop rows at or below the watermark. Tracking the
+    watermark on ``ts + 1 microsecond`` instead of ``ts`` leaves the
+    watermark itself unchanged (it has millisecond precision) and turns "at
+    or below" into "strictly below" for the real event time.
+    """
+    return F.timestamp_micros(F.col(epoch_s) * F.lit(1_000_000) + F.lit(1))
 
 
 def batch_folder(root: str, batch_id: int) -> str:
