@@ -65,10 +65,7 @@ def sliding_counts(df: DataFrame, ts: str, keys: Sequence[str], size: str, slide
     keys = list(keys)
     ranged = _with_end_range(df, ts, slide_us, per_pane, first_end) \
         .filter(F.col("_e0") <= F.col("_e1"))
-    if per_pane <= spread_limit:
-        counts = _spread_panes(ranged, keys)
-    else:
-        counts = _running_sums(ranged, keys, per_pane)
+    counts = counts_from_ranges(ranged, keys, per_pane, None, spread_limit)
     return counts.select(
         *keys,
         F.timestamp_micros((F.col("_e") - F.lit(per_pane)) * F.lit(slide_us)).alias("window_start"),
@@ -76,15 +73,35 @@ def sliding_counts(df: DataFrame, ts: str, keys: Sequence[str], size: str, slide
         F.col("_n").alias(count_col))
 
 
-def _spread_panes(ranged: DataFrame, keys: list[str]) -> DataFrame:
+def counts_from_ranges(ranged: DataFrame, keys: Sequence[str], per_pane: int,
+                       weight: str | None = None,
+                       spread_limit: int = SPREAD_LIMIT) -> DataFrame:
+    """Sum per key and window end index ``_e`` of records covering the end
+    indexes ``_e0.._e1``: ``keys, _e, _n``.
+
+    Each record weighs ``weight`` (a column) or one. ``per_pane`` is the
+    longest possible range; it picks spreading or running sums.
+    """
+    keys = list(keys)
+    if per_pane <= spread_limit:
+        return _spread_panes(ranged, keys, weight)
+    return _running_sums(ranged, keys, per_pane, weight)
+
+
+def _weight(weight: str | None) -> Column:
+    return F.col(weight) if weight else F.lit(1)
+
+
+def _spread_panes(ranged: DataFrame, keys: list[str], weight: str | None) -> DataFrame:
     # Count per key and pane range first (map-side partial aggregation), then
     # spread each pane count over its windows and add them up per window.
-    panes = ranged.groupBy(*keys, "_e0", "_e1").agg(F.count(F.lit(1)).alias("_n"))
+    panes = ranged.groupBy(*keys, "_e0", "_e1").agg(F.sum(_weight(weight)).alias("_n"))
     spread = panes.select(*keys, F.explode(F.sequence("_e0", "_e1")).alias("_e"), "_n")
     return spread.groupBy(*keys, "_e").agg(F.sum("_n").alias("_n"))
 
 
-def _running_sums(ranged: DataFrame, keys: list[str], per_pane: int) -> DataFrame:
+def _running_sums(ranged: DataFrame, keys: list[str], per_pane: int,
+                  weight: str | None) -> DataFrame:
     chunk = max(per_pane, MIN_CHUNK_ENDS)
     c0 = floor_div(F.col("_e0"), chunk)
     c1 = floor_div(F.col("_e1"), chunk)
@@ -92,11 +109,12 @@ def _running_sums(ranged: DataFrame, keys: list[str], per_pane: int) -> DataFram
     # A row's window range spans at most two chunks (range length <= chunk).
     # In the first chunk it starts at _e0; in the next one it is already
     # active at the chunk's first end. It stops after _e1.
+    w = _weight(weight).cast("bigint")
     changes = F.array(
-        F.struct(c0.alias("c"), F.col("_e0").alias("t"), F.lit(1).alias("d")),
+        F.struct(c0.alias("c"), F.col("_e0").alias("t"), w.alias("d")),
         F.struct(c1.alias("c"), (c1 * F.lit(chunk)).alias("t"),
-                 F.when(c1 > c0, F.lit(1)).otherwise(F.lit(0)).alias("d")),
-        F.struct(c1.alias("c"), stop.alias("t"), F.lit(-1).alias("d")),
+                 F.when(c1 > c0, w).otherwise(F.lit(0).cast("bigint")).alias("d")),
+        F.struct(c1.alias("c"), stop.alias("t"), (-w).alias("d")),
     )
     deltas = (ranged.select(*keys, F.inline(changes))
               .filter((F.col("d") != 0) & (F.col("t") < (F.col("c") + F.lit(1)) * F.lit(chunk)))
