@@ -165,7 +165,7 @@ SELECT window_start, rk::INTEGER AS rank, ip, requests FROM r WHERE rk <= 10
 """
 
 # Brute force: every GET row against every window end it could count in.
-_PAGE_ROWS_SQL = _PARSED_SQL + """
+PAGE_ROWS_SQL = _PARSED_SQL + """
 , w AS (SELECT *, epoch(ts)::BIGINT AS t,
                max(epoch(ts)::BIGINT) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING
                                             AND 1 PRECEDING) - 1 AS wm
@@ -173,7 +173,7 @@ _PAGE_ROWS_SQL = _PARSED_SQL + """
 g AS (SELECT * FROM w WHERE method = 'GET')
 """
 
-HOT_PAGES_SQL = _PAGE_ROWS_SQL + """
+HOT_PAGES_SQL = PAGE_ROWS_SQL + """
 , e AS (SELECT url, (floor(t / 5)::BIGINT + k) * 5 AS end_s, wm
         FROM g, range(1, 121) AS r(k)),
 c AS (SELECT end_s, url, count(*) AS cnt FROM e
@@ -183,7 +183,7 @@ SELECT make_timestamp(end_s * 1000000) AS window_end, rk::INTEGER AS rank, url,
 FROM r WHERE rk <= 3
 """
 
-LATE_PAGE_HITS_SQL = _PAGE_ROWS_SQL + """
+LATE_PAGE_HITS_SQL = PAGE_ROWS_SQL + """
 SELECT seq, ts, ip, url FROM g
 WHERE wm IS NOT NULL AND (floor(t / 5)::BIGINT * 5 + 600) * 1000 + 60000 - 1 <= wm * 1000
 """
