@@ -26,6 +26,7 @@ from __future__ import annotations
 import datetime
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
@@ -90,11 +91,15 @@ def merge_item_counts(spark: SparkSession, root: str, behavior: DataFrame,
     if commits.filter(F.col("batch_id") == batch_id).limit(1).count():
         return False
     version = (commits.agg(F.max("v")).first()[0] or 0) + 1
-    delta = item_window_counts_of(behavior).withColumn("day", _day_of("window_end"))
+    # The batch's counts are used twice (their days, then the merge): keep
+    # them instead of counting the batch again.
+    delta = item_window_counts_of(behavior).withColumn("day", _day_of("window_end")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     # Days a batch touches span its event time (plus one hour of windows):
     # a handful of dates, read on the driver to prune the stored partitions.
     days = [r[0] for r in delta.select("day").distinct().collect()]
     if not days:
+        delta.unpersist()
         return False
     latest = {r[0]: r[1] for r in commits.filter(F.col("day").isin(days))
               .groupBy("day").agg(F.max("v")).collect()}
@@ -108,12 +113,20 @@ def merge_item_counts(spark: SparkSession, root: str, behavior: DataFrame,
             .agg(F.sum("cnt").alias("cnt"))
     merged.select(*COUNT_KEYS, "cnt", "day").write.mode("overwrite").partitionBy("day") \
         .parquet(os.path.join(root, "counts", f"v={version}"))
+    delta.unpersist()
     entry = [(batch_id, version, day) for day in sorted(days)]
     spark.createDataFrame(entry, COMMITS_SCHEMA).coalesce(1).write.mode("overwrite") \
         .parquet(os.path.join(root, "commits", f"v={version}"))
     return True
 
 
+def _on_day(epoch_col: str, day: datetime.date) -> Column:
+    """Rows of one UTC day, as a range on the raw epoch column so that the
+    scan skips row groups by their statistics."""
+    start = int(datetime.datetime.combine(day, datetime.time(), datetime.UTC).timestamp())
+    return F.col(epoch_col).between(start, start + 86_399)
+
+
 def _event_days(df: DataFrame, epoch_col: str = "epoch_s") -> list[datetime.date]:
     """Distinct UTC days of a table's events: the natural landing batches."""
     return sorted(r[0] for r in df.select(_day_of(epoch_to_ts(epoch_col)).alias("d"))
@@ -127,7 +140,7 @@ def item_counts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "item_counts")
     behavior = read_table(spark, tables_dir, "behavior_log")
     for day in _event_days(behavior):
-        batch = behavior.filter(_day_of(epoch_to_ts("epoch_s")) == F.lit(day))
+        batch = behavior.filter(_on_day("epoch_s", day))
         merge_item_counts(spark, root, batch, f"behavior_log/{day.isoformat()}")
     return item_counts_table(spark, root)
 
@@ -244,8 +257,7 @@ def order_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "order_status")
     events = read_table(spark, tables_dir, "order_events")
     for day in _event_days(events):
-        load_order_events(spark, root,
-                          events.filter(_day_of(epoch_to_ts("epoch_s")) == F.lit(day)))
+        load_order_events(spark, root, events.filter(_on_day("epoch_s", day)))
     advance_event_time(spark, root, END_OF_TIME_S)
     return order_status_table(spark, root)
 
