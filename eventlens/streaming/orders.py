@@ -1,118 +1,55 @@
 """Order payment status as a Structured Streaming query.
 
-Per-order state with ``applyInPandasWithState`` and an event-time timeout.
-Rows strictly older than the micro-batch's watermark are dropped; the others
-wait in the order's state until the watermark passes them and are then
-processed in ``(ts, seq)`` order: a create joins the order's pending
-creates, a pay closes every pending create (paid when it came before the
-create's deadline). A pending create whose deadline the watermark has
-reached times out, since any pay still to come would be too late. The state
-of an order is removed as soon as nothing is pending or held, so state lives
-only until the order's deadlines pass.
-
-Paid rows and timeouts are written to their own sinks by ``foreachBatch``,
-one folder per micro-batch id, so a replayed micro-batch replaces its output.
+Each micro-batch (``foreachBatch``) works on stored state, with the batch
+job's operators:
+
+* Rows strictly older than the micro-batch's watermark (highest event time
+  of earlier micro-batches minus the delay) are dropped as late. The others
+  are *held* until the watermark passes them, so they are processed in
+  ``(ts, seq)`` order whatever order they arrived in.
+* The rows the watermark has passed, together with the creates still
+  *pending* from earlier micro-batches, are matched per order as in
+  :func:`eventlens.plans.orders.pay_status_of`: each create takes the first
+  pay after it. A create with such a pay is paid (before its deadline) or
+  timed out; a create with none times out once the watermark reaches its
+  deadline, since any pay still to come would be too late, and otherwise
+  stays pending.
+* Paid rows and timeouts go to their own sinks; held rows and pending
+  creates are the new state.
+
+State therefore holds only rows within the delay and creates within their
+payment window. Every output and the state are written per micro-batch id
+with overwrite and each micro-batch reads the state of the one before, so a
+replayed micro-batch gives the same result. Matching splits a hot order over
+many tasks (:func:`eventlens.operators.ordering.next_match`).
 """
 
 from __future__ import annotations
 
 import os
 
-import numpy as np
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.functions.text import PAID_MSG, TIMEOUT_MSG_PREFIX
+from eventlens.functions.timecols import duration_us, epoch_to_ts
+from eventlens.operators.ordering import next_match
 from eventlens.plans.orders import CREATE, PAY, WITHIN_S
 from eventlens.schemas import ORDER_EVENTS
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import stream_table
-from eventlens.streaming.runner import (END_OF_TIME_S, clock_stream, new_run_dir, read_batches,
-                                        run_to_end, strictly_late_mark, write_batch)
+from eventlens.streaming.runner import (END_OF_TIME_S, EventClock, batch_folder, clock_stream,
+                                        new_run_dir, read_batches, run_to_end, write_batch)
 
 STATUS_SCHEMA = ("order_id long, create_ts timestamp, create_seq long, status string, "
                  "pay_ts timestamp, deadline_ts timestamp, msg string")
-_STATUS_COLUMNS = ["order_id", "create_ts", "create_seq", "status", "pay_ts", "deadline_ts",
-                   "msg"]
-_STATE = ("held_epoch_s array<long>, held_seq array<long>, held_pay array<boolean>, "
-          "pending_epoch_s array<long>, pending_seq array<long>")
-
-
-def _longs(values) -> list[int]:
-    """Integers from a pandas column or a stored list (an empty list may come back as null)."""
-    return [] if values is None else [int(v) for v in values]
-
-
-def _status_rows(order_id, created: list[tuple[int, int]], pay_s: list[int | None],
-                 within_s: int) -> pd.DataFrame:
-    create_s = np.asarray([c[0] for c in created], dtype=np.int64)
-    deadline_s = create_s + within_s
-    paid = np.asarray([p is not None for p in pay_s], dtype=bool)
-    pay = pd.to_datetime(pd.Series([p if p is not None else np.nan for p in pay_s],
-                                   dtype="float64"), unit="s")
-    return pd.DataFrame({
-        "order_id": np.full(len(created), order_id, dtype=np.int64),
-        "create_ts": pd.to_datetime(create_s, unit="s"),
-        "create_seq": np.asarray([c[1] for c in created], dtype=np.int64),
-        "status": np.where(paid, "paid", "timeout"),
-        "pay_ts": pay,
-        "deadline_ts": pd.to_datetime(deadline_s, unit="s"),
-        "msg": [PAID_MSG if p else f"{TIMEOUT_MSG_PREFIX}{d * 1000}"
-                for p, d in zip(paid, deadline_s)]})
-
-
-def _status_step(within_s: int):
-    def step(key, batches, state: GroupState):
-        watermark_ms = state.getCurrentWatermarkMs()
-        frames = [f for f in batches if len(f)]
-        new = pd.concat(frames, ignore_index=True) if frames else \
-            pd.DataFrame({"event_type": [], "epoch_s": [], "seq": []})
-        new = new[new["event_type"].isin([CREATE, PAY])]
-        new = new[new["epoch_s"].astype("int64") * 1000 >= watermark_ms]
-        held = list(zip(_longs(new["epoch_s"]), _longs(new["seq"]),
-                        (new["event_type"] == PAY).tolist()))
-        pending: list[tuple[int, int]] = []
-        if state.exists:
-            s = state.get
-            held_pay = [bool(v) for v in (s[2] if s[2] is not None else [])]
-            held += list(zip(_longs(s[0]), _longs(s[1]), held_pay))
-            pending = list(zip(_longs(s[3]), _longs(s[4])))
-        held.sort(key=lambda r: (r[0], r[1]))
-        due = [r for r in held if r[0] * 1000 < watermark_ms]
-        keep = [r for r in held if r[0] * 1000 >= watermark_ms]
-
-        created: list[tuple[int, int]] = []
-        pays: list[int | None] = []
-        for epoch_s, seq, is_pay in due:
-            if not is_pay:
-                pending.append((epoch_s, seq))
-                continue
-            for c in pending:
-                created.append(c)
-                pays.append(epoch_s if epoch_s < c[0] + within_s else None)
-            pending = []
-        open_ = []
-        for c in pending:
-            if (c[0] + within_s) * 1000 <= watermark_ms:
-                created.append(c)
-                pays.append(None)
-            else:
-                open_.append(c)
-
-        if not keep and not open_:
-            if state.exists:
-                state.remove()
-        else:
-            state.update(([r[0] for r in keep], [r[1] for r in keep], [r[2] for r in keep],
-                          [c[0] for c in open_], [c[1] for c in open_]))
-            wake = [r[0] * 1000 for r in keep] + [(c[0] + within_s) * 1000 for c in open_]
-            state.setTimeoutTimestamp(max(min(wake), watermark_ms))
-        yield _status_rows(key[0], created, pays, within_s) if created else \
-            pd.DataFrame(columns=_STATUS_COLUMNS)
+STATE_SCHEMA = "order_id long, event_type string, epoch_s long, seq long, pending boolean"
+HELD, PENDING = False, True
+
 
-    return step
+def _micros(epoch_s: F.Column) -> F.Column:
+    return epoch_s * F.lit(1_000_000)
 
 
 def order_pay_status_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
@@ -121,25 +58,68 @@ def order_pay_status_stream_to(spark: SparkSession, tables_dir: str, run_dir: st
     """One row per create: paid once its pay is matched, timeout once the
     watermark reaches its deadline. Paid rows and timeouts go to separate
     sinks; the result reads both."""
+    clock = EventClock(spark, os.path.join(run_dir, "progress"), duration_us(delay))
     paid_sink = os.path.join(run_dir, "paid")
     timeout_sink = os.path.join(run_dir, "timeouts")
-
-    def route(status: DataFrame, batch_id: int) -> None:
-        status.persist()
+    state_root = os.path.join(run_dir, "state")
+
+    def prior_state(batch_id: int) -> DataFrame:
+        path = batch_folder(state_root, batch_id - 1)
+        if batch_id == 0 or ("://" not in path and not os.path.isdir(path)):
+            return spark.createDataFrame([], STATE_SCHEMA)
+        return spark.read.schema(STATE_SCHEMA).parquet(path)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        watermark = clock.watermark_before(batch_id)
+        clock.record(batch_id, batch.agg(F.max(_micros(F.col("epoch_s")))).first()[0])
+        arrived = batch.filter(F.col("event_type").isin(CREATE, PAY))
+        if watermark is not None:
+            arrived = arrived.filter(_micros(F.col("epoch_s")) >= F.lit(watermark))
+        pool = prior_state(batch_id).unionByName(
+            arrived.select("order_id", "event_type", "epoch_s", "seq",
+                           F.lit(HELD).alias("pending")))
+        if watermark is None:
+            ready = F.col("pending")
+        else:
+            ready = F.col("pending") | (_micros(F.col("epoch_s")) < F.lit(watermark))
+        pool = pool.withColumn("_ready", ready).persist(StorageLevel.MEMORY_AND_DISK)
+
+        matched = next_match(pool.filter("_ready"), ["order_id"], ["epoch_s", "seq"],
+                             F.col("event_type") == PAY, F.col("epoch_s"), "pay_s")
+        deadline = F.col("epoch_s") + F.lit(within_s)
+        closed = F.col("pay_s").isNotNull()
+        if watermark is not None:
+            closed = closed | (_micros(deadline) <= F.lit(watermark))
+        creates = matched.filter(F.col("event_type") == CREATE) \
+            .withColumn("_closed", closed).persist(StorageLevel.MEMORY_AND_DISK)
+
+        paid = F.col("pay_s").isNotNull() & (F.col("pay_s") < deadline)
+        status = creates.filter("_closed").select(
+            "order_id", epoch_to_ts("epoch_s").alias("create_ts"),
+            F.col("seq").alias("create_seq"),
+            F.when(paid, F.lit("paid")).otherwise(F.lit("timeout")).alias("status"),
+            F.when(paid, epoch_to_ts("pay_s")).alias("pay_ts"),
+            epoch_to_ts(deadline).alias("deadline_ts"),
+            F.when(paid, F.lit(PAID_MSG)).otherwise(F.concat(
+                F.lit(TIMEOUT_MSG_PREFIX), (deadline * F.lit(1000)).cast("string"))).alias("msg"))
         write_batch(status.filter(F.col("status") == "paid"), paid_sink, batch_id)
         write_batch(status.filter(F.col("status") == "timeout"), timeout_sink, batch_id)
-        status.unpersist()
+
+        waiting = creates.filter(~F.col("_closed")).select(
+            "order_id", "event_type", "epoch_s", "seq", F.lit(PENDING).alias("pending"))
+        held = pool.filter(~F.col("_ready")).select(
+            "order_id", "event_type", "epoch_s", "seq", F.lit(HELD).alias("pending"))
+        write_batch(held.unionByName(waiting), state_root, batch_id)
+        creates.unpersist()
+        pool.unpersist()
+        batch.unpersist()
 
     def start():
-        rows = (stream_table(spark, tables_dir, "order_events", files_per_trigger)
-                .unionByName(clock_stream(spark, run_dir, ORDER_EVENTS))
-                .withColumn("ts_mark", strictly_late_mark("epoch_s"))
-                .withWatermark("ts_mark", delay))
-        status = rows.select("order_id", "event_type", "epoch_s", "seq", "ts_mark") \
-            .groupBy("order_id") \
-            .applyInPandasWithState(_status_step(within_s), STATUS_SCHEMA, _STATE,
-                                    "append", GroupStateTimeout.EventTimeTimeout)
-        return status.writeStream.outputMode("append").foreachBatch(route)
+        rows = stream_table(spark, tables_dir, "order_events", files_per_trigger) \
+            .unionByName(clock_stream(spark, run_dir, ORDER_EVENTS))
+        return rows.select("order_id", "event_type", "epoch_s", "seq") \
+            .writeStream.foreachBatch(process)
 
     run_to_end(spark, run_dir, start, ORDER_EVENTS, epoch_s=END_OF_TIME_S, seq=-1)
     return read_batches(spark, paid_sink, STATUS_SCHEMA) \

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import duration_us, floor_div, ts_micros
 from eventlens.operators.windows import counts_from_ranges
-from eventlens.streaming.runner import write_batch
+from eventlens.streaming.runner import EventClock
 
 CLOCK = "_clock"
 
@@ -58,6 +58,7 @@ class PaneStore:
         lateness_us = duration_us(self.lateness)
         self.margin_us = lateness_us - 1_000 if lateness_us else 0
         self.delay_us = duration_us(self.delay)
+        self.clock = EventClock(self.spark, self._path("progress"), self.delay_us)
 
     # -- watermark bookkeeping -------------------------------------------
 
@@ -65,17 +66,11 @@ class PaneStore:
         return os.path.join(self.root, name)
 
     def record_progress(self, batch_id: int, highest_us: int | None) -> None:
-        row = self.spark.createDataFrame([(highest_us,)], "highest_us long")
-        write_batch(row.coalesce(1), self._path("progress"), batch_id)
+        self.clock.record(batch_id, highest_us)
 
     def watermark_before(self, batch_id: int) -> int | None:
         """Watermark (epoch µs) of micro-batch ``batch_id``; None before any event."""
-        path = self._path("progress")
-        if "://" not in path and not os.path.isdir(path):
-            return None
-        highest = (self.spark.read.parquet(path).filter(F.col("batch") < batch_id)
-                   .agg(F.max("highest_us")).first()[0])
-        return None if highest is None else highest - self.delay_us
+        return self.clock.watermark_before(batch_id)
 
     def first_open_end(self, watermark_us: int | None) -> int | None:
         """Index (end / slide) of the first window still open under a watermark."""

@@ -90,6 +90,30 @@ def run_to_end(spark: SparkSession, run_dir: str, start, schema: StructType,
     run_available_now(start(), run_dir)
 
 
+class EventClock:
+    """Event-time watermark of a ``foreachBatch`` job, kept in ``root``.
+
+    Each micro-batch records the highest event time it saw; the watermark of
+    micro-batch N is the highest event time of micro-batches before N minus
+    the delay. A replayed micro-batch overwrites its own record.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, delay_us: int) -> None:
+        self.spark, self.root, self.delay_us = spark, root, delay_us
+
+    def record(self, batch_id: int, highest_us: int | None) -> None:
+        row = self.spark.createDataFrame([(highest_us,)], "highest_us long")
+        write_batch(row.coalesce(1), self.root, batch_id)
+
+    def watermark_before(self, batch_id: int) -> int | None:
+        """Watermark (epoch µs) of micro-batch ``batch_id``; None before any event."""
+        if "://" not in self.root and not os.path.isdir(self.root):
+            return None
+        highest = (self.spark.read.parquet(self.root).filter(F.col("batch") < batch_id)
+                   .agg(F.max("highest_us")).first()[0])
+        return None if highest is None else highest - self.delay_us
+
+
 def strictly_late_mark(epoch_s: str) -> Column:
     """Event-time column for a watermark under which only rows *strictly*
     older than the watermark are late.
