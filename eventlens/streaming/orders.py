@@ -5,8 +5,9 @@ job's operators:
 
 * Rows strictly older than the micro-batch's watermark (highest event time
   of earlier micro-batches minus the delay) are dropped as late. The others
-  are *held* until the watermark passes them, so they are processed in
-  ``(ts, seq)`` order whatever order they arrived in.
+  are *held* until the watermark passes them (the watermark that includes
+  this micro-batch, since nothing older is accepted after it), so they are
+  processed in ``(ts, seq)`` order whatever order they arrived in.
 * The rows the watermark has passed, together with the creates still
   *pending* from earlier micro-batches, are matched per order as in
   :func:`eventlens.plans.orders.pay_status_of`: each create takes the first
@@ -73,24 +74,28 @@ def order_pay_status_stream_to(spark: SparkSession, tables_dir: str, run_dir: st
         batch = batch.persist()
         watermark = clock.watermark_before(batch_id)
         clock.record(batch_id, batch.agg(F.max(_micros(F.col("epoch_s")))).first()[0])
+        # Rows are dropped as late under this micro-batch's watermark; those
+        # the next watermark (this micro-batch included) has passed can be
+        # processed now, since no row older than it will be accepted later.
+        passed = clock.watermark_before(batch_id + 1)
         arrived = batch.filter(F.col("event_type").isin(CREATE, PAY))
         if watermark is not None:
             arrived = arrived.filter(_micros(F.col("epoch_s")) >= F.lit(watermark))
         pool = prior_state(batch_id).unionByName(
             arrived.select("order_id", "event_type", "epoch_s", "seq",
                            F.lit(HELD).alias("pending")))
-        if watermark is None:
+        if passed is None:
             ready = F.col("pending")
         else:
-            ready = F.col("pending") | (_micros(F.col("epoch_s")) < F.lit(watermark))
+            ready = F.col("pending") | (_micros(F.col("epoch_s")) < F.lit(passed))
         pool = pool.withColumn("_ready", ready).persist(StorageLevel.MEMORY_AND_DISK)
 
         matched = next_match(pool.filter("_ready"), ["order_id"], ["epoch_s", "seq"],
                              F.col("event_type") == PAY, F.col("epoch_s"), "pay_s")
         deadline = F.col("epoch_s") + F.lit(within_s)
         closed = F.col("pay_s").isNotNull()
-        if watermark is not None:
-            closed = closed | (_micros(deadline) <= F.lit(watermark))
+        if passed is not None:
+            closed = closed | (_micros(deadline) <= F.lit(passed))
         creates = matched.filter(F.col("event_type") == CREATE) \
             .withColumn("_closed", closed).persist(StorageLevel.MEMORY_AND_DISK)
 

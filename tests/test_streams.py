@@ -6,9 +6,11 @@ import os
 from pyspark.sql import functions as F
 
 from eventlens.plans import ads as ad_jobs
+from eventlens.schemas import ORDER_EVENTS
 from eventlens.sources.tables import read_table
 from eventlens.streaming import ads as ad_stream
 from eventlens.streaming import ingest as ingest_stream
+from eventlens.streaming import orders as order_stream
 from eventlens.streaming import pages as page_stream
 from eventlens.streaming.runner import new_run_dir
 from tests.oracle import assert_same, run_sql
@@ -98,3 +100,24 @@ def test_hot_pages_stream_revises_and_diverts_late_rows(spark, sf_tiny):
     gets = run_sql(sf_tiny, "SELECT count(*) AS n FROM access_log_lines "
                             "WHERE split_part(line, ' ', 6) = 'GET'")
     assert page_stream.late_rows(spark, sinks["late"]).count() <= int(gets.n[0])
+
+
+def test_order_status_stream_across_micro_batches(spark):
+    folder = new_run_dir(spark, "orders-input")
+    # Made-up order events landing in three files: order 1 is created in the
+    # first and paid in the second; order 2 is created in the second and never
+    # paid in time; the third file brings a pay for order 2 older than the
+    # watermark by then, which is dropped as late.
+    files = [
+        [(1, "create", "", 100, 1)],
+        [(1, "pay", "t1", 200, 2), (2, "create", "", 1_000, 3), (3, "create", "", 1_500, 4)],
+        [(2, "pay", "t2", 150, 5), (3, "pay", "t3", 1_600, 6)],
+    ]
+    for rows in files:
+        _land(spark.createDataFrame(rows, ORDER_EVENTS), folder, "order_events")
+    got = order_stream.order_pay_status_stream_to(
+        spark, folder, new_run_dir(spark, "orders-multi"), files_per_trigger=1)
+    status = {r.create_seq: (r.status, r.msg) for r in got.collect()}
+    assert status == {1: ("paid", "payed successfully"),
+                      3: ("timeout", "timeout : +1900000"),
+                      4: ("paid", "payed successfully")}
