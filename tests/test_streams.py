@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from eventlens.plans import ads as ad_jobs
+from eventlens.plans import pages
 from eventlens.schemas import ORDER_EVENTS
 from eventlens.sources.tables import read_table
 from eventlens.streaming import ads as ad_stream
@@ -121,3 +122,41 @@ def test_order_status_stream_across_micro_batches(spark):
     assert status == {1: ("paid", "payed successfully"),
                       3: ("timeout", "timeout : +1900000"),
                       4: ("paid", "payed successfully")}
+
+
+def _hot_pages_by_micro_batch_sql(cuts: list) -> str:
+    """Hot pages where each row meets the watermark of its micro-batch: the
+    highest time of earlier micro-batches (split by seq at ``cuts``) minus 1 s."""
+    case = " ".join(f"WHEN seq <= {int(c)} THEN {i}" for i, c in enumerate(cuts))
+    return f"""
+WITH parsed AS ({pages.INGEST_ACCESS_LOG_SQL}),
+b AS (SELECT *, CASE {case} ELSE {len(cuts)} END AS mb, epoch(ts)::BIGINT AS t FROM parsed),
+hi AS (SELECT mb, max(t) AS m FROM b GROUP BY mb),
+wm AS (SELECT d.mb, (SELECT max(m) FROM hi WHERE hi.mb < d.mb) * 1000 - 1000 AS wm_ms
+       FROM (SELECT DISTINCT mb FROM b) d),
+g AS (SELECT b.url, b.t, wm.wm_ms FROM b JOIN wm USING (mb) WHERE b.method = 'GET'),
+e AS (SELECT url, (floor(t / 5)::BIGINT + k) * 5 AS end_s, wm_ms FROM g, range(1, 121) AS r(k)),
+c AS (SELECT end_s, url, count(*) AS cnt FROM e
+      WHERE wm_ms IS NULL OR end_s * 1000 + 60000 - 1 > wm_ms GROUP BY end_s, url),
+r AS (SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY cnt DESC, url) AS rk FROM c)
+SELECT make_timestamp(end_s * 1000000) AS window_end, rk::INTEGER AS rank, url, cnt
+FROM r WHERE rk <= 3
+"""
+
+
+def test_hot_pages_stream_last_ranking_per_micro_batch_watermark(spark, sf_tiny):
+    table = read_table(spark, sf_tiny, "access_log_lines")
+    cuts = table.approxQuantile("seq", [1 / 3, 2 / 3], 0.0)
+    folder = new_run_dir(spark, "pages-exact-input")
+    bounds = [None, *cuts, None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("seq") > F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col("seq") <= F.lit(hi))
+        _land(table.filter(cond), folder, "access_log_lines")
+    sinks = page_stream.hot_pages_stream_to(spark, folder, new_run_dir(spark, "pages-exact"),
+                                            files_per_trigger=1)
+    assert assert_same(page_stream.final_rankings(spark, sinks["rankings"]), sf_tiny,
+                       _hot_pages_by_micro_batch_sql(cuts)) > 0
