@@ -72,28 +72,45 @@ def unique_visitors_stream_to(spark: SparkSession, tables_dir: str, run_dir: str
     return spark.read.parquet(sink)
 
 
-def hot_items_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
-                        files_per_trigger: int | None = None, n: int = 5) -> DataFrame:
-    """Top n viewed items per 1-hour window sliding every 5 minutes."""
-    sink = os.path.join(run_dir, "hot_items")
+def _hot_keys_stream_to(spark: SparkSession, tables_dir: str, run_dir: str, key: str,
+                        files_per_trigger: int | None, n: int) -> DataFrame:
+    """Top n viewed values of ``key`` per 1-hour window sliding every 5
+    minutes; rows with a null key are left out."""
+    sink = os.path.join(run_dir, f"hot_{key}")
 
     def rank_closed_windows(counts: DataFrame, batch_id: int) -> None:
-        ranked = top_n(counts, ["window_end"], [F.desc("cnt"), F.asc("item_id")], n)
-        write_batch(ranked.select("window_end", F.col("rank").cast("int"), "item_id", "cnt"),
+        # Null keys are dropped here, after the aggregation: a filter before
+        # it would be pushed below the watermark and hide the end-of-input
+        # heartbeat, whose key is null, from the event-time clock.
+        known = counts.filter(F.col(key).isNotNull())
+        ranked = top_n(known, ["window_end"], [F.desc("cnt"), F.asc(key)], n)
+        write_batch(ranked.select("window_end", F.col("rank").cast("int"), key, "cnt"),
                     sink, batch_id)
 
     def start():
         counts = (_page_view_stream(spark, tables_dir, run_dir, files_per_trigger)
-                  .groupBy(F.window("ts", "1 hour", "5 minutes"), "item_id")
+                  .groupBy(F.window("ts", "1 hour", "5 minutes"), key)
                   .agg(F.count(F.lit(1)).alias("cnt"))
-                  .select(F.col("window.end").alias("window_end"), "item_id", "cnt"))
+                  .select(F.col("window.end").alias("window_end"), key, "cnt"))
         return counts.writeStream.outputMode("append").foreachBatch(rank_closed_windows)
 
     _run_to_end(spark, run_dir, start)
-    return read_batches(spark, sink, _HOT_ITEMS_SCHEMA)
+    key_type = "bigint" if key == "item_id" else "int"
+    return read_batches(spark, sink,
+                        f"window_end timestamp, rank int, {key} {key_type}, cnt bigint")
 
 
-_HOT_ITEMS_SCHEMA = "window_end timestamp, rank int, item_id bigint, cnt bigint"
+def hot_items_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
+                        files_per_trigger: int | None = None, n: int = 5) -> DataFrame:
+    """Top n viewed items per 1-hour window sliding every 5 minutes."""
+    return _hot_keys_stream_to(spark, tables_dir, run_dir, "item_id", files_per_trigger, n)
+
+
+def hot_categories_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
+                             files_per_trigger: int | None = None, n: int = 5) -> DataFrame:
+    """Top n viewed categories per 1-hour window sliding every 5 minutes;
+    unknown categories are left out."""
+    return _hot_keys_stream_to(spark, tables_dir, run_dir, "category_id", files_per_trigger, n)
 
 
 def page_views_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,3 +130,10 @@ def hot_items_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hot items per sliding hour, computed as a stream in a fresh run folder."""
     ensure_utc(spark)
     return hot_items_stream_to(spark, tables_dir, new_run_dir(spark, "hot_items_stream"))
+
+
+def hot_categories_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot categories per sliding hour, computed as a stream in a fresh run folder."""
+    ensure_utc(spark)
+    return hot_categories_stream_to(spark, tables_dir,
+                                    new_run_dir(spark, "hot_categories_stream"))
