@@ -37,20 +37,23 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_local_roots: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to shared storage; it is read from the
-    session. Only when it is unset (tests, a laptop) is a fresh local folder
-    made and recorded in the session.
+    session. Only when it is unset in a local session (tests, a laptop) is a
+    fresh local folder made, one for each application.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="eventlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        app = spark.sparkContext.applicationId
+        root = _local_roots.get(app) or tempfile.mkdtemp(prefix="eventlens-ckpt-")
+        _local_roots[app] = root
     return root
 
 
