@@ -18,6 +18,8 @@ _BLOCK_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# All of ASCII but letters and digits, for words without their punctuation.
+IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -30,15 +32,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_values(fold_case: bool) -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64))
-    if fold_case:
-        values[65:91] = values[97:123]
-    values[IS_SPACE] = 0
-    return values
-
-
-_VALUES = {fold: _byte_values(fold) for fold in (False, True)}
+# One number for each byte, the same for both cases of an ASCII letter.
+_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+_VALUES[65:91] = _VALUES[97:123]
 
 
 class _Powers:
@@ -86,14 +82,14 @@ def blocks(offsets: np.ndarray, size: int = _BLOCK_BYTES) -> Iterator[tuple[int,
         row = end
 
 
-def word_hashes(texts: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and the number of words before each row.
 
-    The second array has one entry more than there are rows: the words of row
+    ``between`` marks the bytes that part words; A-Z count as a-z. The second array has one entry more than there are rows: the words of row
     ``i`` are ``hashes[firsts[i]:firsts[i + 1]]``.
     """
     data, offsets = text_buffers(texts)
-    values = _VALUES[fold_case]
+    values = np.where(between, np.uint64(0), _VALUES)
     hashes, counts = [], [np.zeros(1, np.int64)]
     for row, end in blocks(offsets):
         part = data[offsets[row]:offsets[end]]
@@ -101,7 +97,7 @@ def word_hashes(texts: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np
         if not len(part):
             counts.append(np.zeros(end - row, np.int64))
             continue
-        word = ~IS_SPACE[part]
+        word = ~between[part]
         begins = word.copy()
         begins[1:] &= ~word[:-1]
         inner = bounds[:-1][bounds[:-1] < len(part)]
