@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +31,8 @@ from eventlens.llm.words import blocks, mix, text_buffers, word_hashes
 
 RESOLUTION = 1 << 27
 UNSEEN = 0.1       # added to every word's count
-_BLOCK = 16 << 20  # bytes of text packed together
+_BLOCK = 8 << 20   # bytes of text packed together
+_BUCKET_TOKENS = 4 << 20
 _END = np.uint64(0x632BE59BD9B4E019)
 
 _PACKED = ("bucket long, block long, held boolean, words binary, spread binary, docs binary, "
@@ -183,11 +184,14 @@ def _add_up_block(table: pa.Table) -> pa.Table:
 
 
 class Model:
-    """Smoothed word probabilities read from the filter."""
+    """Smoothed word probabilities read from the filter.
 
-    def __init__(self, counts: NgramFilter, tokens: int, distinct_words: int) -> None:
-        self.counts, self.total = counts, tokens + UNSEEN * (distinct_words + 1)
-        self.own_weight = np.ones(len(LEVEL_COUNTS))  # by the level of the word before
+    ``total`` is what word counts are divided by; ``own_weight`` is the weight
+    of a word's own frequency, by the level of the word before.
+    """
+
+    def __init__(self, counts: NgramFilter, total: float = 1.0, own_weight: np.ndarray | None = None) -> None:
+        self.counts, self.total, self.own_weight = counts, total, own_weight
 
     def _levels(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Where texts start; levels of each token, of the one before and of both."""
@@ -226,13 +230,12 @@ class Model:
         return np.concatenate(sizes), np.concatenate(scores)
 
 
-def _weigh_contexts(trained: DataFrame, model: Model) -> np.ndarray:
+def _weigh_contexts(trained: DataFrame, counts: Broadcast) -> np.ndarray:
     """Weight of a word's own frequency behind words of each level."""
-    shared = tables.broadcast_value(trained.sparkSession, model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, unique = shared.value.contexts(batch["text"])
+            seen, unique = Model(counts.value).contexts(batch["text"])
             yield pa.RecordBatch.from_pydict({"level": np.arange(len(seen)), "seen": seen, "once": unique})
 
     sums = (trained.select("text").mapInArrow(count, "level long, seen long, once long")
@@ -240,7 +243,6 @@ def _weigh_contexts(trained: DataFrame, model: Model) -> np.ndarray:
     weights = np.ones(len(LEVEL_COUNTS))
     seen, once = sums["seen"].to_numpy(), sums["once"].to_numpy()
     weights[sums["level"].to_numpy()] = (once + 1.0) / (seen + 1.0)
-    shared.destroy()
     return weights
 
 
@@ -262,7 +264,7 @@ def score(docs: DataFrame, folds: int = 10, resolution: int = RESOLUTION,
     count = F.arrow_udf(lambda t: pa.array(np.diff(_tokens(t)[1])), "bigint")
     total = rows.where("not held").select(F.sum(count("text"))).first()[0] or 0
     least = max(1, -(-total // resolution))
-    buckets = max(1, rows.rdd.getNumPartitions())
+    buckets = 1 + total // _BUCKET_TOKENS
     packed = rows.select("held", "row_key", "text").mapInArrow(lambda b: _packed(b, buckets), _PACKED)
     counted = tables.store(packed.groupBy("bucket").applyInArrow(
         lambda t: _count_bucket(t, least), _COUNTED), "word-counts")
@@ -270,14 +272,14 @@ def score(docs: DataFrame, folds: int = 10, resolution: int = RESOLUTION,
     segments = dict(zip(made["bucket"].to_pylist(), made["segment"].to_pylist()))
     empty = build_segment(np.zeros(0, np.uint64), np.zeros(0, np.int64))
     distinct = sum(made["distinct_words"].to_pylist())
-    model = Model(NgramFilter([segments.get(b, empty) for b in range(buckets)]), total, distinct)
-    model.own_weight = _weigh_contexts(rows.where("not held"), model)
-    offset = float(np.log10(model.total))
-    shared = tables.broadcast_value(spark, model)
-    del made, segments, model
+    counts = tables.broadcast_value(spark, NgramFilter([segments.pop(b, empty) for b in range(buckets)]))
+    del made
+    whole = total + UNSEEN * (distinct + 1)
+    weights = _weigh_contexts(rows.where("not held"), counts)
+    offset = float(np.log10(whole))
 
     def scores(texts: pa.Array) -> pa.Array:
-        sizes, values = shared.value.score(texts)
+        sizes, values = Model(counts.value, whole, weights).score(texts)
         return pa.StructArray.from_arrays([pa.array(sizes), pa.array(values)], ["n_tokens", "score"])
 
     # Rows alike in id and text share a key; the mean over them is the value of each.

@@ -2,7 +2,8 @@
 
 An n-gram with count ``c`` is stored with every level from 1 to
 ``1 + floor(log(c))``; its count is read back by asking for level after level
-until one is missing. The filter is built in independent segments.
+until one is missing. All bits of an entry lie in one 64-bit word, so a probe reads
+memory once. The filter is built in independent segments.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ import numpy as np
 
 from eventlens.llm.words import mix
 
-LOG_BASE = 1.2
-BITS_PER_ENTRY = 10
-PROBES = 7
+LOG_BASE = 1.35
+BITS_PER_ENTRY = 10  # with four bits set for each, about 2% of absent entries seem present
 KEY_BITS = 40  # of a hash within its segment
 _KEY_MASK = np.uint64((1 << KEY_BITS) - 1)
 _LOW = np.uint64(0xFFFFFFFF)
+_BIT_SHIFTS = (32, 38, 44, 50)
 _STARTS = np.unique(np.floor(LOG_BASE ** np.arange(150)).astype(np.float64))  # of each level
 
 
@@ -33,50 +34,46 @@ def split_hashes(hashes: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndar
     return ((hashes >> np.uint64(KEY_BITS)) % np.uint64(segments)).astype(np.int64), hashes & _KEY_MASK
 
 
-def _places(keys: np.ndarray, level: np.ndarray | int, sizes: np.ndarray | int):
-    """Bit places of one key and level after another, lazily for each probe."""
-    hashed = mix(keys | (np.asarray(level, dtype=np.uint64) << np.uint64(KEY_BITS)))
-    first, step = hashed & _LOW, (hashed >> np.uint64(32)) | np.uint64(1)
-    sizes = np.asarray(sizes, dtype=np.uint64)
-    return lambda probe, of=slice(None): ((((first[of] + np.uint64(probe) * step[of]) & _LOW)
-                                           * (sizes[of] if sizes.ndim else sizes)) >> np.uint64(32))
+def _place(keys: np.ndarray, level: int, sizes: np.ndarray | np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """Word and bits of one level of each key in segments of the given sizes."""
+    hashed = mix(keys | np.uint64(level << KEY_BITS))
+    bits = np.zeros(len(keys), np.uint64)
+    for shift in _BIT_SHIFTS:
+        bits |= np.uint64(1) << ((hashed >> np.uint64(shift)) & np.uint64(63))
+    return ((hashed & _LOW) * sizes) >> np.uint64(32), bits
 
 
 def build_segment(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Filter bits that hold ``counts`` for distinct ``keys``."""
+    """Filter words that hold ``counts`` for distinct ``keys``."""
     levels = levels_of(counts)
-    bits = np.zeros(max(64, -(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8), np.uint8)
+    words = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        place = _places(keys[levels >= level], level, len(bits))
-        for probe in range(PROBES):
-            bits[place(probe)] = 1
-    return np.packbits(bits, bitorder="little").tobytes()
+        place, bits = _place(keys[levels >= level], level, np.uint64(len(words)))
+        np.bitwise_or.at(words, place, bits)
+    return words.tobytes()
 
 
 class NgramFilter:
     """Read access to all segments at once."""
 
     def __init__(self, segments: list[bytes]) -> None:
-        self.bits = np.frombuffer(b"".join(segments), np.uint8)
-        lengths = np.array([len(s) for s in segments], dtype=np.uint64)
-        self.sizes = lengths * np.uint64(8)
-        self.starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.uint64)
+        self.sizes = np.array([len(s) // 8 for s in segments], dtype=np.uint64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.words = np.empty(int(self.sizes.sum()), np.uint64)
+        for start, segment in zip(self.starts.tolist(), segments):
+            self.words[start:start + len(segment) // 8] = np.frombuffer(segment, np.uint64)
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         """Highest level stored for each hash, 0 for n-grams never stored."""
         segment, keys = split_hashes(hashes, len(self.sizes))
         starts, sizes = self.starts[segment], self.sizes[segment]
-        found = np.zeros(len(hashes), np.int64)
+        found = np.zeros(len(hashes), np.uint8)
         left = np.arange(len(hashes))
         for level in range(1, len(_STARTS)):
-            place = _places(keys[left], level, sizes[left])
-            on = np.arange(len(left))
-            for probe in range(PROBES):
-                bit = place(probe, on)
-                byte = self.bits[starts[left[on]] + (bit >> np.uint64(3))]
-                on = on[(byte >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-                if not len(on):
-                    return found
-            left = left[on]
+            place, bits = _place(keys, level, sizes)
+            on = (self.words[starts + place] & bits) == bits
+            left, keys, starts, sizes = left[on], keys[on], starts[on], sizes[on]
+            if not len(left):
+                break
             found[left] = level
         return found
