@@ -32,7 +32,7 @@ from eventlens.llm.words import blocks, mix, text_buffers, word_hashes
 RESOLUTION = 1 << 27
 UNSEEN = 0.1       # added to every word's count
 _BLOCK = 8 << 20   # bytes of text packed together
-_BUCKET_TOKENS = 4 << 20
+_BUCKET_TOKENS = 1 << 20
 _END = np.uint64(0x632BE59BD9B4E019)
 
 _PACKED = ("bucket long, block long, held boolean, words binary, spread binary, docs binary, "
