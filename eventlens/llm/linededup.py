@@ -78,7 +78,9 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
             at = cut["last"]
         kept.append(raw[at:])
         whole = b"".join(kept).decode()
-        made.append(whole if cuts[-1]["last"] < len(raw) else whole.removesuffix("\n"))
+        # A text that had no line end at its end gets none from the lines before a cut.
+        ended = cuts[-1]["last"] < len(raw) or raw.endswith(b"\n")
+        made.append(whole if ended else whole.removesuffix("\n"))
     return pa.array(made, pa.string())
 
 
