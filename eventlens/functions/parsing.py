@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign followed by decimal digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# An optional sign followed by decimal digits only; unlike $, \z allows no line end.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC.
 MIN_EPOCH_S = -62_135_596_800
 MAX_EPOCH_S = 253_402_300_799
 # The access log's time layout: two-digit day and month, four-digit year.
-ACCESS_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ACCESS_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 ACCESS_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
 
 

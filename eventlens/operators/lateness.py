@@ -13,28 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.timecols import ts_micros
-from eventlens.operators.ordering import BUCKET, ROWS_PER_BUCKET, plan_buckets
-
-# The per-range table has one row per range; broadcast it up to this many.
-BROADCAST_RANGES = 1_000_000
+from eventlens.functions.timecols import floor_div, ts_micros
+from eventlens.operators.ordering import ARRIVAL_RANGE, BUCKET
 
 
 def with_arrival_watermark(df: DataFrame, seq: str, ts: str, delay_us: int, out: str,
-                           rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                           width: int = ARRIVAL_RANGE) -> DataFrame:
     """Adds ``out``: epoch microseconds of the watermark seen by each row, or
     null for rows with no earlier arrival."""
-    rows = df.withColumn("_t", ts_micros(ts))
-    buckets = plan_buckets(rows, F.col(seq), rows_per_bucket)
-    rows = rows.withColumn(BUCKET, buckets.of(F.col(seq)))
+    rows = df.withColumn("_t", ts_micros(ts)).withColumn(BUCKET, floor_div(F.col(seq), width))
     per_range = rows.groupBy(BUCKET).agg(F.max("_t").alias("_m"))
-    # One row per range: bounded by the input size over rows_per_bucket.
+    # One row per range, a millionth of the input.
     earlier = per_range.select(
         F.col(BUCKET).alias("_b"),
         F.max("_m").over(Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1))
         .alias("_before"))
-    if buckets.count <= BROADCAST_RANGES:
-        earlier = F.broadcast(earlier)
     joined = rows.join(earlier, rows[BUCKET] == earlier["_b"], "inner")
     in_range = Window.partitionBy(BUCKET).orderBy(seq) \
         .rangeBetween(Window.unboundedPreceding, -1)

@@ -3,154 +3,112 @@
 Numbering rows, looking at earlier rows and finding the next matching row all
 need a key's rows in order. A plain window puts every row of a key in one
 task, which breaks down when one key (an attacked account, a crawler, a bot)
-holds a large share of the data. Here the order column's range is cut into
-buckets of about ``rows_per_bucket`` rows overall; work runs per (key,
-bucket), and small per-bucket summaries (row counts, first matches) carry
-what earlier or later buckets contribute. A bucket holds a bounded slice of
-the order range, so no task sees more than its slice of a hot key.
-
-When the whole input fits in one bucket the split is skipped and a plain
-window is used.
+holds a large share of the data. Here the order column is cut into ranges of
+fixed width, such as an hour of event time; work runs per (key, range), and
+small per-range summaries (row counts, first matches, last rows) carry what
+neighbouring ranges contribute. The ranges do not depend on the data, so one
+wrong clock adds a range of its own and changes no other.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import floor_div
 
-ROWS_PER_BUCKET = 1_000_000
+HOUR_S = 3600            # width for event time in epoch seconds
+ARRIVAL_RANGE = 1_000_000  # width for arrival offsets
 BUCKET = "_bkt"
 
 
-@dataclass(frozen=True)
-class Buckets:
-    low: int
-    width: int
-    count: int
-
-    def of(self, col: Column) -> Column:
-        return floor_div(col - F.lit(self.low), self.width)
-
-
-def plan_buckets(df: DataFrame, order_value: Column,
-                 rows_per_bucket: int = ROWS_PER_BUCKET) -> Buckets:
-    """Equal-width buckets over the range of a numeric order value.
-
-    One small aggregate (min, max, count) sizes the buckets.
-    """
-    stats = df.agg(F.min(order_value).alias("lo"), F.max(order_value).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats.n == 0 or stats.lo is None:
-        return Buckets(0, 1, 1)
-    count = max(1, math.ceil(stats.n / rows_per_bucket))
-    width = max(1, math.ceil((stats.hi - stats.lo + 1) / count))
-    return Buckets(int(stats.lo), width, count)
+def _same_bucket(rows: DataFrame, summary: DataFrame, keys: Sequence[str], prefix: str) -> Column:
+    cond = rows[BUCKET] == summary[f"{prefix}{BUCKET}"]
+    for k in keys:
+        cond = cond & rows[k].eqNullSafe(summary[f"{prefix}{k}"])
+    return cond
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str,
-                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                width: int) -> DataFrame:
     """Number each key's rows 1, 2, 3 in ``order``; ties get consecutive numbers.
 
-    The first order column must be an integer and is used to cut buckets
-    (order by epoch microseconds rather than a timestamp). Split path: count rows per (key, bucket), turn counts into
-    offsets by a running sum over each key's buckets (at most one row per
-    bucket), join the offsets back and number within (key, bucket).
+    The first order column must be an integer; ``width`` is the size of its
+    ranges. A running sum over each key's range counts gives the number that a
+    range starts at.
     """
     keys, order = list(keys), list(order)
-    lead_value = F.col(order[0])
-    buckets = plan_buckets(df, lead_value, rows_per_bucket)
-    if buckets.count == 1:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.withColumn(out, F.row_number().over(w).cast("long"))
-    rows = df.withColumn(BUCKET, buckets.of(lead_value))
+    rows = df.withColumn(BUCKET, floor_div(F.col(order[0]), width))
     counts = rows.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(BUCKET) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*[F.col(k).alias(f"_o_{k}") for k in keys],
-                            F.col(BUCKET).alias("_o_bkt"),
+    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*[F.col(k).alias(f"_o{k}") for k in [*keys, BUCKET]],
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    cond = rows[BUCKET] == offsets["_o_bkt"]
-    for k in keys:
-        cond = cond & rows[k].eqNullSafe(offsets[f"_o_{k}"])
-    joined = rows.join(offsets, cond, "inner")
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    joined = rows.join(offsets, _same_bucket(rows, offsets, keys, "_o"), "inner")
+    w = Window.partitionBy(*[rows[k] for k in keys], rows[BUCKET]).orderBy(*order)
     numbered = joined.withColumn(out, (F.row_number().over(w) + F.col("_off")).cast("long"))
-    return numbered.drop(BUCKET, "_off", "_o_bkt", *[f"_o_{k}" for k in keys])
+    return numbered.drop(BUCKET, "_off", *[f"_o{k}" for k in [*keys, BUCKET]])
 
 
 def consecutive_hits(df: DataFrame, keys: Sequence[str], order: Sequence[str], hit: Column,
-                     length: int, carry: Sequence[str],
-                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                     length: int, carry: Sequence[str], width: int) -> DataFrame:
     """Every run of ``length`` successive rows of a key (in ``order``) that are all hits.
 
     Returns ``keys`` and ``run``: an array of ``length`` structs of the
     ``carry`` columns, first row first. Runs overlap. Rows that are not hits
-    break runs wherever they fall in the order.
+    break runs wherever they fall in the order. The last ``length - 1`` rows
+    before a range are put in front of it, so runs that cross ranges are found
+    by the same look back as all others.
     """
-    keys, order, carry = list(keys), list(order), list(carry)
-    payload = F.struct(*[F.col(c) for c in carry])
-    lead_value = F.col(order[0])
-    buckets = plan_buckets(df, lead_value, rows_per_bucket)
-    if buckets.count == 1:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        marked = df.select(*keys, *[c for c in order if c not in keys],
-                           hit.alias("_hit"), payload.alias("_row"))
-        prev = [F.lag(F.struct("_hit", "_row"), i).over(w) for i in range(length - 1, 0, -1)]
-        steps = marked.select(*keys, F.array(*prev, F.struct("_hit", "_row")).alias("_steps"))
-        all_hits = F.forall("_steps", lambda s: s.isNotNull() & s["_hit"])
-        return steps.filter(all_hits) \
-            .select(*keys, F.transform("_steps", lambda s: s["_row"]).alias("run"))
-    numbered = number_rows(df.select(*set(keys + order + carry), hit.alias("_hit")),
-                           keys, order, "_pos", rows_per_bucket)
-    hits = numbered.filter("_hit").select(*keys, "_pos", payload.alias("_row"))
-    run = hits.select(*keys, "_pos", F.col("_row").alias("_r0"))
-    for i in range(1, length):
-        nxt = hits.select(*[F.col(k).alias(f"_k{i}_{k}") for k in keys],
-                          (F.col("_pos") - F.lit(i)).alias(f"_p{i}"),
-                          F.col("_row").alias(f"_r{i}"))
-        cond = run["_pos"] == nxt[f"_p{i}"]
-        for k in keys:
-            cond = cond & run[k].eqNullSafe(nxt[f"_k{i}_{k}"])
-        run = run.join(nxt, cond, "inner").drop(f"_p{i}", *[f"_k{i}_{k}" for k in keys])
-    return run.select(*keys, F.array(*[F.col(f"_r{i}") for i in range(length)]).alias("run"))
+    keys, order = list(keys), list(order)
+    back = length - 1
+    rows = df.select(*keys, floor_div(F.col(order[0]), width).alias(BUCKET),
+                     F.struct(*[F.col(c) for c in order], hit.alias("_hit"),
+                              F.struct(*[F.col(c) for c in carry]).alias("_row")).alias("_step"))
+    by_order = [F.col(f"_step.{c}") for c in order]
+    latest = Window.partitionBy(*keys, BUCKET).orderBy(*[c.desc() for c in by_order])
+    tails = (rows.withColumn("_place", F.row_number().over(latest)).filter(F.col("_place") <= back)
+             .groupBy(*keys, BUCKET).agg(F.sort_array(F.collect_list(F.struct((-F.col("_place")).alias("_back"), "_step")))
+                  .alias("_tail")))
+    # Each range with rows has one at least, so this many ranges before it are enough.
+    ranges = Window.partitionBy(*keys).orderBy(BUCKET)
+    none = F.array().cast(tails.schema["_tail"].dataType)
+    earlier = F.concat(*[F.coalesce(F.lag("_tail", i).over(ranges), none) for i in range(back, 0, -1)])
+    carried = (tails.select(*keys, BUCKET, earlier.alias("_earlier"))
+               .select(*keys, BUCKET, F.explode(F.slice("_earlier", F.greatest(
+                   F.lit(1), F.size("_earlier") - (back - 1)), back)["_step"]).alias("_step")))
+    every = rows.withColumn("_own", F.lit(True)).union(carried.withColumn("_own", F.lit(False)))
+    # Carried rows come first whatever ties there are.
+    w = Window.partitionBy(*keys, BUCKET).orderBy("_own", *by_order)
+    steps = every.select(*keys, "_own", F.array(*[F.lag("_step", i).over(w) for i in range(back, 0, -1)],
+                                                F.col("_step")).alias("_steps"))
+    all_hits = F.forall("_steps", lambda s: s.isNotNull() & F.coalesce(s["_hit"], F.lit(False)))
+    return steps.filter(F.col("_own") & all_hits).select(
+        *keys, F.transform("_steps", lambda s: s["_row"]).alias("run"))
 
 
 def next_match(df: DataFrame, keys: Sequence[str], order: Sequence[str], is_match: Column,
-               value: Column, out: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+               value: Column, out: str, width: int) -> DataFrame:
     """For each row, ``value`` of the first later row of its key that matches.
 
-    "Later" is strictly after in ``order``; null when there is none. Split
-    path: per (key, bucket) the first match forms a small table; a reversed
-    running ``last`` over each key's buckets gives the first match in any
-    later bucket, used when the row's own bucket has none after it.
+    "Later" is strictly after in ``order``; null when there is none. Per (key,
+    range) the first match forms a small table; a reversed running ``last``
+    over each key's ranges gives the first match in any later range, used when
+    the row's own range has none after it.
     """
     keys, order = list(keys), list(order)
-    rev = [F.col(c).desc() for c in order]
     candidate = F.when(is_match, value)
-    buckets = plan_buckets(df, F.col(order[0]), rows_per_bucket)
-    if buckets.count == 1:
-        w = Window.partitionBy(*keys).orderBy(*rev).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.last(candidate, ignorenulls=True).over(w))
-    rows = df.withColumn(BUCKET, buckets.of(F.col(order[0])))
-    w_in = Window.partitionBy(*keys, BUCKET).orderBy(*rev) \
-        .rowsBetween(Window.unboundedPreceding, -1)
+    rows = df.withColumn(BUCKET, floor_div(F.col(order[0]), width))
+    w_in = (Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(c).desc() for c in order])
+            .rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("_in", F.last(candidate, ignorenulls=True).over(w_in))
     first_in_bucket = F.min_by(candidate, F.when(is_match, F.struct(*[F.col(c) for c in order])))
     per_bucket = rows.groupBy(*keys, BUCKET).agg(first_in_bucket.alias("_first"))
-    w_after = Window.partitionBy(*keys).orderBy(F.col(BUCKET).desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    after = per_bucket.select(*[F.col(k).alias(f"_a_{k}") for k in keys],
-                              F.col(BUCKET).alias("_a_bkt"),
+    w_after = (Window.partitionBy(*keys).orderBy(F.col(BUCKET).desc())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    after = per_bucket.select(*[F.col(k).alias(f"_a{k}") for k in [*keys, BUCKET]],
                               F.last("_first", ignorenulls=True).over(w_after).alias("_after"))
-    cond = rows[BUCKET] == after["_a_bkt"]
-    for k in keys:
-        cond = cond & rows[k].eqNullSafe(after[f"_a_{k}"])
-    joined = rows.join(after, cond, "inner")
+    joined = rows.join(after, _same_bucket(rows, after, keys, "_a"), "inner")
     return joined.withColumn(out, F.coalesce(F.col("_in"), F.col("_after"))) \
-        .drop(BUCKET, "_in", "_after", "_a_bkt", *[f"_a_{k}" for k in keys])
+        .drop(BUCKET, "_in", "_after", *[f"_a{k}" for k in [*keys, BUCKET]])

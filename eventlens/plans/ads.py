@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import CLICK_WARNING_MSG
 from eventlens.functions.timecols import epoch_to_ts, local_day
-from eventlens.operators.ordering import ROWS_PER_BUCKET, number_rows
+from eventlens.operators.ordering import ARRIVAL_RANGE, number_rows
 from eventlens.operators.windows import sliding_counts
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import read_table
@@ -26,12 +26,12 @@ DAY_OFFSET_HOURS = 8
 
 def classify_clicks(clicks: DataFrame, cap: int = CAP,
                     day_offset_hours: int = DAY_OFFSET_HOURS,
-                    rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                    width: int = ARRIVAL_RANGE) -> DataFrame:
     """Adds ``ts, day, click_no, status`` ('pass', 'warn' or 'drop') to each click."""
     dated = (clicks.withColumn("ts", epoch_to_ts("epoch_s", "s"))
              .withColumn("day", local_day("ts", day_offset_hours)))
     numbered = number_rows(dated, ["user_id", "ad_id", "day"], ["seq"], "click_no",
-                           rows_per_bucket)
+                           width)
     status = (F.when(F.col("click_no") <= cap, F.lit("pass"))
               .when(F.col("click_no") == cap + 1, F.lit("warn"))
               .otherwise(F.lit("drop")))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import LOGIN_PAIR_MSG, LOGIN_STREAK_MSG
 from eventlens.functions.timecols import epoch_to_ts
-from eventlens.operators.ordering import ROWS_PER_BUCKET, consecutive_hits
+from eventlens.operators.ordering import ARRIVAL_RANGE, HOUR_S, consecutive_hits
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import read_table
 
@@ -31,9 +31,9 @@ def _is_fail() -> F.Column:
 
 
 def _runs(logins: DataFrame, keys: list[str], order: list[str], times: int, within_s: int,
-          carry: list[str], rows_per_bucket: int) -> DataFrame:
+          carry: list[str], width: int) -> DataFrame:
     timed = logins.withColumn("ts", epoch_to_ts("epoch_s", "s"))
-    runs = consecutive_hits(timed, keys, order, _is_fail(), times, carry, rows_per_bucket)
+    runs = consecutive_hits(timed, keys, order, _is_fail(), times, carry, width)
     first, last = F.col("run")[0], F.col("run")[times - 1]
     return runs.filter(last["epoch_s"] < first["epoch_s"] + F.lit(within_s)).select(
         *keys, first["ts"].alias("first_fail_ts"), last["ts"].alias("last_fail_ts"),
@@ -41,26 +41,26 @@ def _runs(logins: DataFrame, keys: list[str], order: list[str], times: int, with
 
 
 def login_fail_pairs_of(logins: DataFrame, within_s: int = 2,
-                        rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                        width: int = ARRIVAL_RANGE) -> DataFrame:
     runs = _runs(logins, ["user_id"], ["seq"], 2, within_s, ["epoch_s", "ts", "seq"],
-                 rows_per_bucket)
+                 width)
     return runs.select("user_id", "first_fail_ts", "last_fail_ts", "first_seq", "last_seq",
                        F.lit(LOGIN_PAIR_MSG.format(within=within_s)).alias("msg"))
 
 
 def login_fail_streaks_of(logins: DataFrame, times: int = 3, within_s: int = 5,
-                          rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                          width: int = HOUR_S) -> DataFrame:
     runs = _runs(logins, ["user_id"], ["epoch_s", "seq"], times, within_s,
-                 ["epoch_s", "ts", "seq"], rows_per_bucket)
+                 ["epoch_s", "ts", "seq"], width)
     return runs.select("user_id", "first_fail_ts", "last_fail_ts", "first_seq", "last_seq",
                        F.lit(LOGIN_STREAK_MSG).alias("msg"))
 
 
 def login_fail_streaks_by_ip_of(logins: DataFrame, times: int = 3, within_s: int = 5,
-                                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                                width: int = HOUR_S) -> DataFrame:
     with_ip = logins.filter(F.col("ip").isNotNull())
     runs = _runs(with_ip, ["ip"], ["epoch_s", "seq"], times, within_s,
-                 ["epoch_s", "ts", "seq", "user_id"], rows_per_bucket)
+                 ["epoch_s", "ts", "seq", "user_id"], width)
     users = F.size(F.array_distinct(F.transform("run", lambda r: r["user_id"])))
     return runs.select("ip", "first_fail_ts", "last_fail_ts", "first_seq", "last_seq",
                        users.cast("long").alias("users"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import PAID_MSG, TIMEOUT_MSG_PREFIX
 from eventlens.functions.timecols import epoch_to_ts, local_day
 from eventlens.operators.windows import tumbling_bounds
-from eventlens.operators.ordering import ROWS_PER_BUCKET, next_match
+from eventlens.operators.ordering import HOUR_S, next_match
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import read_table
 
@@ -30,11 +30,11 @@ def order_rows(events: DataFrame) -> DataFrame:
 
 
 def pay_status_of(events: DataFrame, within_s: int = WITHIN_S,
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                  width: int = HOUR_S) -> DataFrame:
     """One row per create row: order_id, create_ts, create_seq, status, pay_ts, deadline_ts, msg."""
     rows = order_rows(events).select("order_id", "event_type", "epoch_s", "seq")
     matched = next_match(rows, ["order_id"], ["epoch_s", "seq"],
-                         F.col("event_type") == PAY, F.col("epoch_s"), "pay_s", rows_per_bucket)
+                         F.col("event_type") == PAY, F.col("epoch_s"), "pay_s", width)
     creates = matched.filter(F.col("event_type") == CREATE)
     deadline = F.col("epoch_s") + F.lit(within_s)
     paid = F.col("pay_s").isNotNull() & (F.col("pay_s") < deadline)
