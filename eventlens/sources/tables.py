@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens import storage
 from eventlens.schemas import RAW_TABLES
 
 
@@ -31,7 +32,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(base_dir, name)
-    if os.path.isfile(path):
+    if storage.is_file(spark, path):
         path = path[:-1] + "[" + path[-1] + "]"
     return reader.parquet(path)
 

@@ -23,9 +23,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens import storage
 from eventlens.functions.text import CLICK_WARNING_MSG
 from eventlens.functions.timecols import epoch_to_ts, local_day
-from eventlens.operators.ordering import number_rows
+from eventlens.operators.ordering import ARRIVAL_RANGE, number_rows
 from eventlens.plans.ads import CAP, DAY_OFFSET_HOURS
 from eventlens.schemas import AD_CLICKS
 from eventlens.session import ensure_utc
@@ -33,7 +34,7 @@ from eventlens.sources.tables import stream_table
 from eventlens.streaming.panes import (PaneStore, emit_final_windows, highest_micros,
                                        mark_clock, split_clock)
 from eventlens.streaming.runner import (END_OF_TIME_S, batch_folder, clock_stream, new_run_dir,
-                                        read_batches, run_to_end, write_batch)
+                                        read_batches, run_stream, write_batch)
 
 COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, province string, cnt bigint"
 WARNINGS_SCHEMA = "user_id bigint, ad_id bigint, day date, ts timestamp, seq bigint, msg string"
@@ -51,17 +52,18 @@ def _day_end_micros(day: str) -> F.Column:
 def ad_clicks_by_province_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
                                     cap: int = CAP, size: str = "1 hour",
                                     slide: str = "5 seconds", delay: str = "1 millisecond",
-                                    files_per_trigger: int | None = None
+                                    files_per_trigger: int | None = None, close: bool = False
                                     ) -> tuple[DataFrame, DataFrame]:
     """Run the stream to the end of its input; returns (counts, warnings)."""
-    store = PaneStore(spark, os.path.join(run_dir, "state"), ["province"], size, slide, delay)
+    store = PaneStore(spark, os.path.join(run_dir, "state"), {"province": "string"},
+                      size, slide, delay)
     counts_sink = os.path.join(run_dir, "province_counts")
     warnings_sink = os.path.join(run_dir, "warnings")
     quota_root = os.path.join(run_dir, "quota")
 
     def prior_quota(batch_id: int) -> DataFrame:
         path = batch_folder(quota_root, batch_id - 1)
-        if batch_id == 0 or ("://" not in path and not os.path.isdir(path)):
+        if batch_id == 0 or not storage.exists(spark, path):
             return spark.createDataFrame([], QUOTA_SCHEMA)
         return spark.read.schema(QUOTA_SCHEMA).parquet(path)
 
@@ -73,7 +75,7 @@ def ad_clicks_by_province_stream_to(spark: SparkSession, tables_dir: str, run_di
         dated = clicks.withColumn("day", local_day("ts", DAY_OFFSET_HOURS))
         # Quotas of days already over were dropped: such clicks start afresh.
         taken = prior_quota(batch_id)
-        numbered = number_rows(dated, QUOTA_KEYS, ["seq"], "_local")
+        numbered = number_rows(dated, QUOTA_KEYS, ["seq"], "_local", ARRIVAL_RANGE)
         numbered = numbered.join(taken, QUOTA_KEYS, "left") \
             .withColumn("click_no", F.col("_local") + F.coalesce(F.col("taken"), F.lit(0)))
         numbered = numbered.persist()
@@ -104,7 +106,7 @@ def ad_clicks_by_province_stream_to(spark: SparkSession, tables_dir: str, run_di
             .select("user_id", "ad_id", "province", "seq", "ts", "_clock")
         return rows.writeStream.foreachBatch(process)
 
-    run_to_end(spark, run_dir, start, AD_CLICKS, user_id=-1, ad_id=-1, seq=-1,
+    run_stream(spark, run_dir, start, AD_CLICKS, close, user_id=-1, ad_id=-1, seq=-1,
                epoch_s=END_OF_TIME_S)
     return (read_batches(spark, counts_sink, COUNTS_SCHEMA),
             read_batches(spark, warnings_sink, WARNINGS_SCHEMA))
@@ -115,5 +117,5 @@ def ad_clicks_by_province_stream(spark: SparkSession, tables_dir: str) -> DataFr
     fresh run folder; warnings are written beside the counts."""
     ensure_utc(spark)
     counts, _ = ad_clicks_by_province_stream_to(
-        spark, tables_dir, new_run_dir(spark, "ad_clicks_by_province_stream"))
+        spark, tables_dir, new_run_dir(spark, "ad_clicks_by_province_stream"), close=True)
     return counts

@@ -1,139 +1,134 @@
-"""Behaviour-log jobs as Structured Streaming queries.
-
-Page views are counted with Spark's own event-time machinery: a watermark
-1 ms behind the highest event time seen, window aggregation in append mode
-(a window is emitted once, when the watermark passes its end, and rows for
-windows already closed are dropped), and an exactly-once file sink. Hot items
-rank each closed window inside ``foreachBatch``: all counts of a window are
-emitted in the same micro-batch, so ranking per micro-batch is exact.
+"""Shop behaviour as streams: page views, unique visitors, hot items and categories.
+
+Each micro-batch stores counts per key and slide of event time; a window is
+written once, when event time has passed its end. Event time is the highest time
+of any row in earlier micro-batches, page view or not, and a page view counts in
+those of its windows that end after it.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.timecols import epoch_to_ts
+from eventlens.operators.filters import keep_events
 from eventlens.operators.ranking import top_n
-from eventlens.plans.behavior import PAGE_VIEW, page_view_rows
+from eventlens.plans.behavior import PAGE_VIEW
 from eventlens.schemas import BEHAVIOR_LOG
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import stream_table
+from eventlens.streaming.panes import (PaneStore, emit_final_windows, highest_micros, mark_clock,
+                                       split_clock)
 from eventlens.streaming.runner import (END_OF_TIME_S, clock_stream, new_run_dir, read_batches,
-                                        run_to_end, write_batch)
+                                        run_stream, write_batch)
 
 DELAY = "1 millisecond"
 
 
-def _page_view_stream(spark: SparkSession, tables_dir: str, run_dir: str,
-                      files_per_trigger: int | None) -> DataFrame:
-    rows = stream_table(spark, tables_dir, "behavior_log", files_per_trigger) \
-        .unionByName(clock_stream(spark, run_dir, BEHAVIOR_LOG))
-    return page_view_rows(rows).withWatermark("ts", DELAY)
-
-
-def _run_to_end(spark: SparkSession, run_dir: str, start) -> None:
-    run_to_end(spark, run_dir, start, BEHAVIOR_LOG, behavior=PAGE_VIEW, epoch_s=END_OF_TIME_S)
+def _window_stream(spark: SparkSession, tables_dir: str, run_dir: str, key: dict[str, str],
+                   slide: str, result: Callable[[DataFrame], DataFrame], schema: str,
+                   files_per_trigger: int | None, close: bool) -> DataFrame:
+    """``result`` of the final hour windows' page views per ``key``."""
+    store = PaneStore(spark, os.path.join(run_dir, "state"), key, "1 hour", slide, DELAY)
+    sink = os.path.join(run_dir, "result")
 
-
-def page_views_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
-                         files_per_trigger: int | None = None) -> DataFrame:
-    """Page views per UTC hour, appended once per closed hour to a parquet sink."""
-    sink = os.path.join(run_dir, "page_views")
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        everything, rows = split_clock(batch)
+        watermark = store.watermark_before(batch_id)
+        store.record_progress(batch_id, highest_micros(everything, "ts"))
+        views = keep_events(rows, "behavior", PAGE_VIEW)
+        store.store(store.ranges(views, "ts", watermark), batch_id)
+        write_batch(result(emit_final_windows(store, batch_id, watermark)), sink, batch_id)
+        batch.unpersist()
 
     def start():
-        counts = (_page_view_stream(spark, tables_dir, run_dir, files_per_trigger)
-                  .groupBy(F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("pv"))
-                  .select(F.col("window.end").alias("window_end"), "pv"))
-        return counts.writeStream.format("parquet").outputMode("append").option("path", sink)
+        data = mark_clock(stream_table(spark, tables_dir, "behavior_log", files_per_trigger), False)
+        clock = mark_clock(clock_stream(spark, run_dir, BEHAVIOR_LOG), True)
+        rows = data.unionByName(clock).select(*sorted({*key, "behavior"}),
+                                              epoch_to_ts("epoch_s").alias("ts"), "_clock")
+        return rows.writeStream.foreachBatch(process)
 
-    _run_to_end(spark, run_dir, start)
-    return spark.read.parquet(sink)
+    run_stream(spark, run_dir, start, BEHAVIOR_LOG, close, epoch_s=END_OF_TIME_S)
+    return read_batches(spark, sink, schema)
 
 
-def unique_visitors_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
-                              files_per_trigger: int | None = None) -> DataFrame:
-    """Exact distinct visitors per UTC hour.
+def page_views_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
+                         files_per_trigger: int | None = None, close: bool = False) -> DataFrame:
+    """Page views per UTC hour, written once per closed hour."""
+    return _window_stream(spark, tables_dir, run_dir, {"behavior": "string"}, "1 hour",
+                          lambda counts: counts.select("window_end", F.col("cnt").alias("pv")),
+                          "window_end timestamp, pv bigint", files_per_trigger, close)
 
-    Two chained stateful aggregations: one row per (hour, user), then the
-    number of users per hour. State holds each open hour's users once.
-    """
-    sink = os.path.join(run_dir, "unique_visitors")
 
-    def start():
-        per_user = (_page_view_stream(spark, tables_dir, run_dir, files_per_trigger)
-                    .groupBy(F.window("ts", "1 hour"), "user_id").agg(F.count(F.lit(1)).alias("n")))
-        counts = (per_user.groupBy("window").agg(F.count(F.lit(1)).alias("uv"))
-                  .select(F.col("window.end").alias("window_end"), "uv"))
-        return counts.writeStream.format("parquet").outputMode("append").option("path", sink)
+def unique_visitors_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
+                              files_per_trigger: int | None = None,
+                              close: bool = False) -> DataFrame:
+    """Exact distinct visitors per UTC hour, from one stored count per visitor and hour."""
+    def visitors(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_end").agg(F.count(F.lit(1)).alias("uv"))
 
-    _run_to_end(spark, run_dir, start)
-    return spark.read.parquet(sink)
+    return _window_stream(spark, tables_dir, run_dir, {"user_id": "bigint"}, "1 hour", visitors,
+                          "window_end timestamp, uv bigint", files_per_trigger, close)
 
 
 def _hot_keys_stream_to(spark: SparkSession, tables_dir: str, run_dir: str, key: str,
-                        files_per_trigger: int | None, n: int) -> DataFrame:
+                        key_type: str, files_per_trigger: int | None, n: int,
+                        close: bool) -> DataFrame:
     """Top n viewed values of ``key`` per 1-hour window sliding every 5
     minutes; rows with a null key are left out."""
-    sink = os.path.join(run_dir, f"hot_{key}")
-
-    def rank_closed_windows(counts: DataFrame, batch_id: int) -> None:
-        # Null keys are dropped here, after the aggregation: a filter before
-        # it would be pushed below the watermark and hide the end-of-input
-        # heartbeat, whose key is null, from the event-time clock.
-        known = counts.filter(F.col(key).isNotNull())
-        ranked = top_n(known, ["window_end"], [F.desc("cnt"), F.asc(key)], n)
-        write_batch(ranked.select("window_end", F.col("rank").cast("int"), key, "cnt"),
-                    sink, batch_id)
-
-    def start():
-        counts = (_page_view_stream(spark, tables_dir, run_dir, files_per_trigger)
-                  .groupBy(F.window("ts", "1 hour", "5 minutes"), key)
-                  .agg(F.count(F.lit(1)).alias("cnt"))
-                  .select(F.col("window.end").alias("window_end"), key, "cnt"))
-        return counts.writeStream.outputMode("append").foreachBatch(rank_closed_windows)
+    def ranked(counts: DataFrame) -> DataFrame:
+        best = top_n(counts.filter(F.col(key).isNotNull()), ["window_end"],
+                     [F.desc("cnt"), F.asc(key)], n)
+        return best.select("window_end", F.col("rank").cast("int"), key, "cnt")
 
-    _run_to_end(spark, run_dir, start)
-    key_type = "bigint" if key == "item_id" else "int"
-    return read_batches(spark, sink,
-                        f"window_end timestamp, rank int, {key} {key_type}, cnt bigint")
+    return _window_stream(spark, tables_dir, run_dir, {key: key_type}, "5 minutes", ranked,
+                          f"window_end timestamp, rank int, {key} {key_type}, cnt bigint",
+                          files_per_trigger, close)
 
 
 def hot_items_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
-                        files_per_trigger: int | None = None, n: int = 5) -> DataFrame:
+                        files_per_trigger: int | None = None, n: int = 5,
+                        close: bool = False) -> DataFrame:
     """Top n viewed items per 1-hour window sliding every 5 minutes."""
-    return _hot_keys_stream_to(spark, tables_dir, run_dir, "item_id", files_per_trigger, n)
+    return _hot_keys_stream_to(spark, tables_dir, run_dir, "item_id", "bigint",
+                               files_per_trigger, n, close)
 
 
 def hot_categories_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
-                             files_per_trigger: int | None = None, n: int = 5) -> DataFrame:
+                             files_per_trigger: int | None = None, n: int = 5,
+                             close: bool = False) -> DataFrame:
     """Top n viewed categories per 1-hour window sliding every 5 minutes;
     unknown categories are left out."""
-    return _hot_keys_stream_to(spark, tables_dir, run_dir, "category_id", files_per_trigger, n)
+    return _hot_keys_stream_to(spark, tables_dir, run_dir, "category_id", "int",
+                               files_per_trigger, n, close)
 
 
 def page_views_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page views per hour, computed as a stream in a fresh run folder."""
     ensure_utc(spark)
-    return page_views_stream_to(spark, tables_dir, new_run_dir(spark, "page_views_stream"))
+    return page_views_stream_to(spark, tables_dir, new_run_dir(spark, "page_views_stream"), close=True)
 
 
 def unique_visitors_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct visitors per hour, computed as a stream in a fresh run folder."""
     ensure_utc(spark)
     return unique_visitors_stream_to(spark, tables_dir,
-                                     new_run_dir(spark, "unique_visitors_stream"))
+                                     new_run_dir(spark, "unique_visitors_stream"), close=True)
 
 
 def hot_items_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hot items per sliding hour, computed as a stream in a fresh run folder."""
     ensure_utc(spark)
-    return hot_items_stream_to(spark, tables_dir, new_run_dir(spark, "hot_items_stream"))
+    return hot_items_stream_to(spark, tables_dir, new_run_dir(spark, "hot_items_stream"), close=True)
 
 
 def hot_categories_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hot categories per sliding hour, computed as a stream in a fresh run folder."""
     ensure_utc(spark)
     return hot_categories_stream_to(spark, tables_dir,
-                                    new_run_dir(spark, "hot_categories_stream"))
+                                    new_run_dir(spark, "hot_categories_stream"), close=True)

@@ -37,7 +37,7 @@ from eventlens.schemas import LOGIN_EVENTS
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import stream_table
 from eventlens.streaming.runner import (END_OF_TIME_S, clock_stream, new_run_dir,
-                                        run_available_now, run_to_end, strictly_late_mark)
+                                        run_available_now, run_stream, strictly_late_mark)
 
 ALERT_SCHEMA = ("user_id long, first_fail_ts timestamp, last_fail_ts timestamp, "
                 "first_seq long, last_seq long, msg string")
@@ -168,7 +168,7 @@ _STREAK_STATE = ("tail_epoch_s array<long>, tail_seq array<long>, tail_fail arra
 
 def login_fail_streaks_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
                                  times: int = 3, within_s: int = 5, delay: str = "3 seconds",
-                                 files_per_trigger: int | None = None) -> DataFrame:
+                                 files_per_trigger: int | None = None, close: bool = False) -> DataFrame:
     """``times`` successive failures of a user in event-time order, the last
     less than ``within_s`` after the first; each alert appended once."""
     sink = os.path.join(run_dir, "login_fail_streaks")
@@ -183,7 +183,7 @@ def login_fail_streaks_stream_to(spark: SparkSession, tables_dir: str, run_dir:
                                     "append", GroupStateTimeout.EventTimeTimeout)
         return alerts.writeStream.format("parquet").outputMode("append").option("path", sink)
 
-    run_to_end(spark, run_dir, start, LOGIN_EVENTS, epoch_s=END_OF_TIME_S, seq=-1)
+    run_stream(spark, run_dir, start, LOGIN_EVENTS, close, epoch_s=END_OF_TIME_S, seq=-1)
     return spark.read.parquet(sink).filter(F.col("user_id").isNotNull())
 
 
@@ -198,4 +198,4 @@ def login_fail_streaks_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     """Login failure streaks, computed as a stream in a fresh run folder."""
     ensure_utc(spark)
     return login_fail_streaks_stream_to(spark, tables_dir,
-                                        new_run_dir(spark, "login_fail_streaks_stream"))
+                                        new_run_dir(spark, "login_fail_streaks_stream"), close=True)

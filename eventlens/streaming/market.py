@@ -23,7 +23,7 @@ from eventlens.sources.tables import stream_table
 from eventlens.streaming.panes import (PaneStore, emit_final_windows, highest_micros,
                                        mark_clock, split_clock)
 from eventlens.streaming.runner import (END_OF_TIME_S, clock_stream, new_run_dir, read_batches,
-                                        run_to_end, write_batch)
+                                        run_stream, write_batch)
 
 COUNTS_SCHEMA = ("window_start timestamp, window_end timestamp, channel string, "
                  "behavior string, cnt bigint")
@@ -32,10 +32,10 @@ COUNTS_SCHEMA = ("window_start timestamp, window_end timestamp, channel string,
 def channel_counts_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
                              size: str = "1 day", slide: str = "5 seconds",
                              delay: str = "1 millisecond",
-                             files_per_trigger: int | None = None) -> DataFrame:
+                             files_per_trigger: int | None = None, close: bool = False) -> DataFrame:
     """Non-uninstall events per channel and behaviour per sliding window,
     each final window appended once."""
-    store = PaneStore(spark, os.path.join(run_dir, "state"), ["channel", "behavior"],
+    store = PaneStore(spark, os.path.join(run_dir, "state"), {"channel": "string", "behavior": "string"},
                       size, slide, delay)
     sink = os.path.join(run_dir, "channel_counts")
 
@@ -59,7 +59,7 @@ def channel_counts_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
             "channel", "behavior", epoch_to_ts("epoch_ms", "ms").alias("ts"), "_clock")
         return rows.writeStream.foreachBatch(process)
 
-    run_to_end(spark, run_dir, start, MARKET_EVENTS, epoch_ms=END_OF_TIME_S * 1000)
+    run_stream(spark, run_dir, start, MARKET_EVENTS, close, epoch_ms=END_OF_TIME_S * 1000)
     return read_batches(spark, sink, COUNTS_SCHEMA)
 
 
@@ -67,4 +67,4 @@ def channel_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Channel counts, computed as a stream in a fresh run folder."""
     ensure_utc(spark)
     return channel_counts_stream_to(spark, tables_dir,
-                                    new_run_dir(spark, "channel_counts_stream"))
+                                    new_run_dir(spark, "channel_counts_stream"), close=True)

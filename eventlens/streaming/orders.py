@@ -33,15 +33,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens import storage
 from eventlens.functions.text import PAID_MSG, TIMEOUT_MSG_PREFIX
 from eventlens.functions.timecols import duration_us, epoch_to_ts
-from eventlens.operators.ordering import next_match
+from eventlens.operators.ordering import HOUR_S, next_match
 from eventlens.plans.orders import CREATE, PAY, WITHIN_S
 from eventlens.schemas import ORDER_EVENTS
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import stream_table
 from eventlens.streaming.runner import (END_OF_TIME_S, EventClock, batch_folder, clock_stream,
-                                        new_run_dir, read_batches, run_to_end, write_batch)
+                                        new_run_dir, read_batches, run_stream, write_batch)
 
 STATUS_SCHEMA = ("order_id long, create_ts timestamp, create_seq long, status string, "
                  "pay_ts timestamp, deadline_ts timestamp, msg string")
@@ -55,7 +56,7 @@ def _micros(epoch_s: F.Column) -> F.Column:
 
 def order_pay_status_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
                                within_s: int = WITHIN_S, delay: str = "1 millisecond",
-                               files_per_trigger: int | None = None) -> DataFrame:
+                               files_per_trigger: int | None = None, close: bool = False) -> DataFrame:
     """One row per create: paid once its pay is matched, timeout once the
     watermark reaches its deadline. Paid rows and timeouts go to separate
     sinks; the result reads both."""
@@ -66,7 +67,7 @@ def order_pay_status_stream_to(spark: SparkSession, tables_dir: str, run_dir: st
 
     def prior_state(batch_id: int) -> DataFrame:
         path = batch_folder(state_root, batch_id - 1)
-        if batch_id == 0 or ("://" not in path and not os.path.isdir(path)):
+        if batch_id == 0 or not storage.exists(spark, path):
             return spark.createDataFrame([], STATE_SCHEMA)
         return spark.read.schema(STATE_SCHEMA).parquet(path)
 
@@ -91,7 +92,7 @@ def order_pay_status_stream_to(spark: SparkSession, tables_dir: str, run_dir: st
         pool = pool.withColumn("_ready", ready).persist(StorageLevel.MEMORY_AND_DISK)
 
         matched = next_match(pool.filter("_ready"), ["order_id"], ["epoch_s", "seq"],
-                             F.col("event_type") == PAY, F.col("epoch_s"), "pay_s")
+                             F.col("event_type") == PAY, F.col("epoch_s"), "pay_s", HOUR_S)
         deadline = F.col("epoch_s") + F.lit(within_s)
         closed = F.col("pay_s").isNotNull()
         if passed is not None:
@@ -126,7 +127,7 @@ def order_pay_status_stream_to(spark: SparkSession, tables_dir: str, run_dir: st
         return rows.select("order_id", "event_type", "epoch_s", "seq") \
             .writeStream.foreachBatch(process)
 
-    run_to_end(spark, run_dir, start, ORDER_EVENTS, epoch_s=END_OF_TIME_S, seq=-1)
+    run_stream(spark, run_dir, start, ORDER_EVENTS, close, epoch_s=END_OF_TIME_S, seq=-1)
     return read_batches(spark, paid_sink, STATUS_SCHEMA) \
         .unionByName(read_batches(spark, timeout_sink, STATUS_SCHEMA))
 
@@ -135,4 +136,4 @@ def order_pay_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order payment status, computed as a stream in a fresh run folder."""
     ensure_utc(spark)
     return order_pay_status_stream_to(spark, tables_dir,
-                                      new_run_dir(spark, "order_pay_status_stream"))
+                                      new_run_dir(spark, "order_pay_status_stream"), close=True)

@@ -20,6 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens import storage
 from eventlens.operators.ranking import top_n
 from eventlens.plans import pages as batch_pages
 from eventlens.plans.pages import DELAY, GET, LATENESS, SIZE, SLIDE, TOP, parse_access_lines
@@ -36,7 +37,7 @@ QUARANTINE_SCHEMA = "source string, seq bigint, line string, reason string"
 def hot_pages_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
                         n: int = TOP, files_per_trigger: int | None = None) -> dict[str, str]:
     """Run the stream over the lines present now; returns the sink folders."""
-    store = PaneStore(spark, os.path.join(run_dir, "state"), ["url"], SIZE, SLIDE, DELAY,
+    store = PaneStore(spark, os.path.join(run_dir, "state"), {"url": "string"}, SIZE, SLIDE, DELAY,
                       LATENESS)
     sinks = {name: os.path.join(run_dir, name) for name in ("rankings", "late", "quarantine")}
 
@@ -71,7 +72,7 @@ def hot_pages_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
 
 def final_rankings(spark: SparkSession, rankings_dir: str) -> DataFrame:
     """Per window, the ranking of the last micro-batch that emitted it."""
-    if "://" not in rankings_dir and not os.path.isdir(rankings_dir):
+    if not storage.exists(spark, rankings_dir):
         return spark.createDataFrame([], RANKING_SCHEMA).drop("batch")
     emitted = spark.read.schema(RANKING_SCHEMA).parquet(rankings_dir)
     last = F.max("batch").over(Window.partitionBy("window_end"))

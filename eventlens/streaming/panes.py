@@ -46,7 +46,7 @@ class PaneStore:
 
     spark: SparkSession
     root: str
-    keys: list[str]
+    keys: dict[str, str]  # names and types
     size: str
     slide: str
     delay: str
@@ -100,7 +100,10 @@ class PaneStore:
 
     def records(self, up_to_batch: int, lo_end: int | None, hi_end: int | None) -> DataFrame:
         """Stored records of batches ``<= up_to_batch`` clipped to ends ``lo_end..hi_end``."""
-        recs = self.spark.read.parquet(self._path("panes")).filter(F.col("batch") <= up_to_batch)
+        schema = ", ".join([*(f"{k} {t}" for k, t in self.keys.items()),
+                            "_e0 long, _e1 long, _n long, batch int, bucket long"])
+        recs = self.spark.read.schema(schema).parquet(self._path("panes")) \
+            .filter(F.col("batch") <= up_to_batch)
         if lo_end is not None:
             # A record reaching lo_end has _e1 >= lo_end, so its bucket is at
             # least lo_end // per_pane: older buckets are skipped unread.
@@ -112,7 +115,7 @@ class PaneStore:
 
     def window_counts(self, records: DataFrame, count_col: str = "cnt") -> DataFrame:
         """``window_start, window_end, keys, cnt`` from (clipped) records."""
-        counts = counts_from_ranges(records, self.keys, self.per_pane, "_n")
+        counts = counts_from_ranges(records, list(self.keys), self.per_pane, "_n")
         return counts.select(
             F.timestamp_micros((F.col("_e") - F.lit(self.per_pane)) * F.lit(self.slide_us))
             .alias("window_start"),

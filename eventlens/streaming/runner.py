@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from eventlens import storage
 from eventlens.session import scratch_path
 
 # Event time of the end-of-input heartbeat: later than any real event, and
@@ -64,8 +65,7 @@ def clock_dir(run_dir: str) -> str:
 def clock_stream(spark: SparkSession, run_dir: str, schema: StructType) -> DataFrame:
     """A stream of heartbeat rows, empty until :func:`close_input` is called."""
     path = clock_dir(run_dir)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    storage.make_folder(spark, path)
     return spark.readStream.schema(schema).parquet(path)
 
 
@@ -78,16 +78,19 @@ def close_input(spark: SparkSession, run_dir: str, schema: StructType, **values)
         .parquet(clock_dir(run_dir))
 
 
-def run_to_end(spark: SparkSession, run_dir: str, start, schema: StructType,
+def run_stream(spark: SparkSession, run_dir: str, start, schema: StructType, close: bool,
                **heartbeat) -> None:
-    """Process the input present now, then close it and drain what is open.
+    """Process the input present now; with ``close``, also drain what is open.
 
-    ``start()`` builds the stream writer. The second run resumes from the
-    first run's checkpoint, exactly as a restart after a stop does.
+    ``start()`` builds the stream writer. Without ``close`` the windows that
+    event time has not passed stay open, and files that land later are picked
+    up by the next run on the same folder. Close an input only when it is
+    complete: what lands afterwards is late.
     """
     run_available_now(start(), run_dir)
-    close_input(spark, run_dir, schema, **heartbeat)
-    run_available_now(start(), run_dir)
+    if close:
+        close_input(spark, run_dir, schema, **heartbeat)
+        run_available_now(start(), run_dir)
 
 
 class EventClock:
@@ -107,7 +110,7 @@ class EventClock:
 
     def watermark_before(self, batch_id: int) -> int | None:
         """Watermark (epoch µs) of micro-batch ``batch_id``; None before any event."""
-        if "://" not in self.root and not os.path.isdir(self.root):
+        if not storage.exists(self.spark, self.root):
             return None
         highest = (self.spark.read.parquet(self.root).filter(F.col("batch") < batch_id)
                    .agg(F.max("highest_us")).first()[0])
@@ -137,6 +140,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All micro-batch folders written by :func:`write_batch` under ``root``."""
-    if "://" not in root and not os.path.isdir(root):
+    if not storage.exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(root).drop("batch")

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
+from eventlens import storage
 from eventlens.functions.timecols import epoch_to_ts
 from eventlens.plans import behavior as behavior_jobs
 from eventlens.plans import orders as order_jobs
@@ -49,10 +50,6 @@ COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, item_id bigint, c
                 "v int, day date"
 
 
-def _exists(path: str) -> bool:
-    return "://" in path or os.path.isdir(path)
-
-
 def _day_of(ts: str | Column) -> Column:
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
 
@@ -61,7 +58,7 @@ def _day_of(ts: str | Column) -> Column:
 
 def _commits(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(root, "commits")
-    if not _exists(path):
+    if not storage.exists(spark, path):
         return spark.createDataFrame([], COMMITS_SCHEMA)
     return spark.read.schema(COMMITS_SCHEMA).parquet(path)
 
@@ -74,7 +71,7 @@ def item_counts_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored item window counts: per day, its highest committed version."""
     commits = _commits(spark, root)
     latest = commits.groupBy("day").agg(F.max("v").alias("v"))
-    if not _exists(os.path.join(root, "counts")):
+    if not storage.exists(spark, os.path.join(root, "counts")):
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, "
                                          "item_id bigint, cnt bigint")
     return _stored_counts(spark, root).join(latest, ["day", "v"], "left_semi") \
@@ -156,18 +153,30 @@ PENDING = "pending"
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(root, "events")
-    if not _exists(path):
+    if not storage.exists(spark, path):
         return spark.createDataFrame([], EVENTS_SCHEMA)
     return spark.read.schema(EVENTS_SCHEMA).parquet(path)
 
 
 def _clock(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(root, "clock")
-    if not _exists(path):
+    if not storage.exists(spark, path):
         return spark.createDataFrame([], "epoch_s bigint")
     return spark.read.schema("epoch_s bigint").parquet(path)
 
 
+def _refreshed_to(spark: SparkSession, root: str) -> int | None:
+    """Event time (epoch s) up to which the stored status was last brought.
+
+    It is recorded after a refresh, so a load that stops between storing its
+    events and refreshing the status leaves the gap to the next one.
+    """
+    path = os.path.join(root, "refreshed")
+    if not storage.exists(spark, path):
+        return None
+    return spark.read.schema("epoch_s bigint").parquet(path).agg(F.max("epoch_s")).first()[0]
+
+
 def _event_time(spark: SparkSession, root: str) -> int | None:
     """Highest event time (epoch s) seen: stored events and clock ticks."""
     return (_events(spark, root).select("epoch_s").unionByName(_clock(spark, root))
@@ -177,7 +186,7 @@ def _event_time(spark: SparkSession, root: str) -> int | None:
 def order_status_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored order status, one row per distinct create."""
     path = os.path.join(root, "status")
-    if not _exists(path):
+    if not storage.exists(spark, path):
         return spark.createDataFrame([], STATUS_SCHEMA).select(*STATUS_COLS)
     return spark.read.schema(STATUS_SCHEMA).parquet(path).select(*STATUS_COLS)
 
@@ -214,27 +223,28 @@ def load_order_events(spark: SparkSession, root: str, events: DataFrame) -> None
     days = sorted(r[0] for r in rows.select("day").distinct().collect())
     if not days:
         return
-    before = _event_time(spark, root)
     stored = _events(spark, root).filter(F.col("day").isin(days)).select("seq")
     rows.join(stored, "seq", "left_anti").select(*EVENTS_SCHEMA.fieldNames()) \
         .write.mode("append").partitionBy("day").parquet(os.path.join(root, "events"))
-    _refresh_after(spark, root, days, before)
+    _refresh_after(spark, root, days)
 
 
 def advance_event_time(spark: SparkSession, root: str, epoch_s: int) -> None:
     """Move event time forward without events (end of input, or a clock
     tick), timing out the pending creates whose deadline it passes."""
-    before = _event_time(spark, root)
     spark.createDataFrame([(epoch_s,)], "epoch_s bigint").coalesce(1).write.mode("append") \
         .parquet(os.path.join(root, "clock"))
-    _refresh_after(spark, root, [], before)
+    _refresh_after(spark, root, [])
 
 
-def _refresh_after(spark: SparkSession, root: str, days: list, before: int | None) -> None:
-    now = _event_time(spark, root)
+def _refresh_after(spark: SparkSession, root: str, days: list) -> None:
+    before, now = _refreshed_to(spark, root), _event_time(spark, root)
     chosen = sorted(set(days) | {d - datetime.timedelta(days=1) for d in days})
     since = None
-    if before is not None and now is not None and now > before:
+    if before is None:
+        # No refresh has finished yet: take every stored day.
+        chosen = [r[0] for r in _events(spark, root).select("day").distinct().collect()]
+    elif now > before:
         # Creates still pending under the old event time are younger than
         # the payment window; they may time out now.
         lo = datetime.datetime.fromtimestamp(before - WITHIN_S, datetime.UTC).date()
@@ -248,6 +258,9 @@ def _refresh_after(spark: SparkSession, root: str, days: list, before: int | Non
         return cond
 
     _refresh_status(spark, root, pick, now)
+    if before is None or now > before:
+        spark.createDataFrame([(now,)], "epoch_s bigint").coalesce(1).write.mode("append") \
+            .parquet(os.path.join(root, "refreshed"))
 
 
 def order_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

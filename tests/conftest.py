@@ -15,7 +15,8 @@ from eventlens.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="eventlens-test-ckpt-")
+    # A URI, as on a cluster, so that every stored folder goes through Spark's file systems.
+    ckpt = "file://" + tempfile.mkdtemp(prefix="eventlens-test-ckpt-")
     session = build_session("local[*]", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": ckpt,
                                    "spark.driver.memory": "8g"})

@@ -57,7 +57,7 @@ def test_ad_quota_carries_across_micro_batches(spark, sf_tiny):
     for piece in pieces:
         _land(piece, folder, "ad_clicks")
     counts, warnings = ad_stream.ad_clicks_by_province_stream_to(
-        spark, folder, new_run_dir(spark, "ads-multi"), files_per_trigger=1)
+        spark, folder, new_run_dir(spark, "ads-multi"), files_per_trigger=1, close=True)
     # Arrival order is seq order across the files, so the quota numbering and
     # the warnings equal the batch job's.
     assert assert_same(warnings, sf_tiny, ad_jobs.AD_BLACKLIST_WARNINGS_SQL) >= 0
@@ -73,7 +73,7 @@ def test_ad_quota_carries_across_micro_batches(spark, sf_tiny):
 
 def test_ad_stream_one_batch_equals_batch_job(spark, sf_tiny):
     counts, warnings = ad_stream.ad_clicks_by_province_stream_to(
-        spark, sf_tiny, new_run_dir(spark, "ads-one"))
+        spark, sf_tiny, new_run_dir(spark, "ads-one"), close=True)
     assert assert_same(counts, sf_tiny, ad_jobs.AD_CLICKS_BY_PROVINCE_SQL) > 0
     assert assert_same(warnings, sf_tiny, ad_jobs.AD_BLACKLIST_WARNINGS_SQL) >= 0
 
@@ -117,7 +117,7 @@ def test_order_status_stream_across_micro_batches(spark):
     for rows in files:
         _land(spark.createDataFrame(rows, ORDER_EVENTS), folder, "order_events")
     got = order_stream.order_pay_status_stream_to(
-        spark, folder, new_run_dir(spark, "orders-multi"), files_per_trigger=1)
+        spark, folder, new_run_dir(spark, "orders-multi"), files_per_trigger=1, close=True)
     status = {r.create_seq: (r.status, r.msg) for r in got.collect()}
     assert status == {1: ("paid", "payed successfully"),
                       3: ("timeout", "timeout : +1900000"),
