@@ -1,14 +1,15 @@
 """Web archives: write pages as WARC/1.1 records, read them back, merge the index.
 
 Records go through Spark's text writer with the blank line that ends a record as
-line separator, so archive files land in any storage that Spark writes to. The
-reader follows the content lengths. Each file gives a run of index entries in
+line separator, so archive files, compressed with gzip as a whole, land in any
+storage that Spark writes to. The reader follows the content lengths. Each file gives a run of index entries in
 order of URL key and time; ranges of keys are dealt over tasks, and each merges
 its parts of all runs with a loser tree into globally ordered histories.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterable, Iterator
 from urllib.parse import urlsplit
@@ -64,7 +65,7 @@ def write(pages: DataFrame, path: str, captured: str | None = None, page_id: str
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         _header("Content-Length", F.octet_length(block)), F.lit("\r\n"), block)
     (rows.select(record.alias("value")).write.option("lineSep", _END)
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path))
 
 
 def url_key(url: str) -> str:
@@ -111,7 +112,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index entries of each archive file, in order."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            run, data = [], content.as_py()
+            run, data = [], gzip.decompress(content.as_py())
             for offset, headers, payload in records(data):
                 stored = headers["WARC-Type"] == "response"
                 refers = headers.get("Refers-To-Page-ID")
