@@ -258,6 +258,7 @@ def score(docs: DataFrame, folds: int = 10, resolution: int = RESOLUTION,
     word is unseen.
     """
     spark = docs.sparkSession
+    tables.limit_batches(spark)
     rows = docs.select(F.col(doc_id).alias("doc_id"), tables.text_of(text).alias("text"),
                        (tables.remainder(doc_id, folds) == 0).alias("held"))
     rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
@@ -287,8 +288,10 @@ def score(docs: DataFrame, folds: int = 10, resolution: int = RESOLUTION,
             .groupBy("block").applyInArrow(_add_up_block, "row_key long, log_counts double, n_known long")
             .groupBy("row_key").agg(F.avg("log_counts").alias("log_counts"), F.max("n_known").alias("n_known")))
     scored = F.arrow_udf(scores, "struct<n_tokens: bigint, score: double>")
-    return (rows.withColumn("s", scored("text")).select("doc_id", "held", "row_key", "s.*")
-            .join(base, "row_key")
+    chances = tables.store(rows.withColumn("s", scored("text")).select("doc_id", "held", "row_key", "s.*"),
+                           "text-scores")
+    counts.destroy()
+    return (chances.join(base, "row_key")
             .select("doc_id", F.col("held").alias("held_out"), "n_tokens", "n_known",
                     F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("log_counts") - F.col("n_tokens") * offset).alias("base_score"), "score"))

@@ -13,7 +13,19 @@ from eventlens.session import scratch_path
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
+# Texts can be long; this many at most go to a Python task at once.
+TEXTS_PER_BATCH = 2000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the rows that Spark hands to Python code together in this session."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= TEXTS_PER_BATCH:
+        spark.conf.set(name, str(TEXTS_PER_BATCH))
+
+
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
