@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from eventlens.llm.words import blocks, mix, text_buffers, word_hashes
+from eventlens.llm.words import mix, word_hashes
 
 BASE = 1.001
 _LIMIT = (1 << 16) - 1
