@@ -112,3 +112,30 @@ def next_match(df: DataFrame, keys: Sequence[str], order: Sequence[str], is_matc
     joined = rows.join(after, _same_bucket(rows, after, keys, "_a"), "inner")
     return joined.withColumn(out, F.coalesce(F.col("_in"), F.col("_after"))) \
         .drop(BUCKET, "_in", "_after", *[f"_a{k}" for k in [*keys, BUCKET]])
+
+
+def session_starts(df: DataFrame, keys: Sequence[str], time: str, gap: int, out: str,
+                   width: int) -> DataFrame:
+    """Adds ``out``: the ``time`` at which the row's session began.
+
+    A key's session ends where its next row comes ``gap`` or more later. Within
+    a range, rows look at the row before them; whether a range continues the
+    session before it follows from the first and last times of the ranges.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(time)
+    rows = df.withColumn(BUCKET, floor_div(F.col(time), width))
+    rows = rows.withColumn("_new", F.when(F.col(time) - F.lag(time).over(w) >= gap, F.col(time)))
+    ranges = rows.groupBy(*keys, BUCKET).agg(F.min(time).alias("_first"), F.max(time).alias("_last"),
+                                             F.max("_new").alias("_inner"))
+    over = Window.partitionBy(*keys).orderBy(BUCKET)
+    idle = F.col("_first") - F.lag("_last").over(over)
+    ranges = ranges.withColumn("_opened", F.when(idle.isNull() | (idle >= gap), F.col("_first")))
+    running = F.max(F.coalesce("_inner", "_opened")).over(
+        over.rowsBetween(Window.unboundedPreceding, -1))
+    entered = ranges.select(*[F.col(k).alias(f"_e{k}") for k in [*keys, BUCKET]],
+                            F.coalesce(F.col("_opened"), running).alias("_entered"))
+    joined = rows.join(entered, _same_bucket(rows, entered, keys, "_e"), "inner")
+    begun = F.max("_new").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return joined.withColumn(out, F.coalesce(begun, F.col("_entered"))) \
+        .drop(BUCKET, "_new", "_entered", *[f"_e{k}" for k in [*keys, BUCKET]])

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import epoch_to_ts, local_day
 from eventlens.operators.filters import drop_events
+from eventlens.operators.ordering import HOUR_S, next_match
 from eventlens.operators.windows import sliding_counts
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import read_table
 
-UNINSTALL = "uninstall"
+VIEW, INSTALL, UNINSTALL = "view", "install", "uninstall"
 FUNNEL_STEPS = ["view", "download", "install", "uninstall"]
 
 
@@ -37,6 +38,24 @@ def channel_funnel_daily_of(market: DataFrame) -> DataFrame:
                  F.count_distinct("user_id").alias("users")))
 
 
+def install_attribution_of(market: DataFrame, width: int = HOUR_S * 1000) -> DataFrame:
+    """Each install with the device's latest view strictly before it.
+
+    Rows are read backwards in time, so that view is an install's next match.
+    At equal times installs come after views, and of several views the one
+    with the first channel in binary order counts, null last.
+    """
+    rows = market.filter(F.col("behavior").isin(VIEW, INSTALL)).select(
+        "user_id", "channel", "epoch_ms", (-F.col("epoch_ms")).alias("_back"),
+        (F.col("behavior") == INSTALL).alias("_install"), F.isnull("channel").alias("_no_channel"))
+    matched = next_match(rows, ["user_id"], ["_back", "_install", "_no_channel", "channel"],
+                         ~F.col("_install"), F.struct("epoch_ms", "channel"), "_view", width)
+    view = F.when(F.col("user_id").isNotNull(), F.col("_view"))
+    return matched.filter("_install").select(
+        "user_id", epoch_to_ts("epoch_ms", "ms").alias("install_ts"), "channel",
+        epoch_to_ts(view["epoch_ms"], "ms").alias("view_ts"), view["channel"].alias("view_channel"))
+
+
 def _market(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, tables_dir, "market_events")
@@ -52,6 +71,21 @@ def channel_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return channel_funnel_daily_of(_market(spark, tables_dir))
 
 
+def install_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every install credited to the channel that its device viewed last before."""
+    return install_attribution_of(_market(spark, tables_dir))
+
+
+INSTALL_ATTRIBUTION_SQL = """
+WITH i AS (SELECT row_number() OVER () AS n, * FROM market_events WHERE behavior = 'install'),
+v AS (SELECT * FROM market_events WHERE behavior = 'view')
+SELECT i.user_id, make_timestamp(i.epoch_ms * 1000) AS install_ts, i.channel,
+       make_timestamp(v.epoch_ms * 1000) AS view_ts, v.channel AS view_channel
+FROM i LEFT JOIN v ON v.user_id = i.user_id AND v.epoch_ms < i.epoch_ms
+QUALIFY row_number() OVER (PARTITION BY i.n ORDER BY v.epoch_ms DESC NULLS LAST,
+                                                   v.channel NULLS LAST) = 1
+"""
+
 CHANNEL_FUNNEL_DAILY_SQL = """
 SELECT CAST(make_timestamp(epoch_ms * 1000) AS DATE) AS day, channel,
        count(*) FILTER (WHERE behavior = 'view') AS views,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import PAID_MSG, TIMEOUT_MSG_PREFIX
-from eventlens.functions.timecols import epoch_to_ts, local_day
+from eventlens.functions.timecols import epoch_to_ts, floor_div, local_day
 from eventlens.operators.windows import tumbling_bounds
 from eventlens.operators.ordering import HOUR_S, next_match
 from eventlens.session import ensure_utc
@@ -87,6 +87,15 @@ def pay_delay_hourly_of(status: DataFrame) -> DataFrame:
                  F.max(F.when(paid, _delay_s())).cast("long").alias("max_delay_s")))
 
 
+def pay_delay_daily_of(status: DataFrame, within_s: int = WITHIN_S) -> DataFrame:
+    """Orders per UTC day of creation and whole minutes until payment; orders
+    that timed out count under the minutes of the limit itself."""
+    minutes = F.when(F.col("status") == "paid", floor_div(_delay_s(), 60)).otherwise(within_s // 60)
+    return (status.groupBy(local_day("create_ts", 0).alias("day"),
+                           minutes.cast("int").alias("delay_min"))
+            .agg(F.count(F.lit(1)).alias("orders")))
+
+
 def pay_delay_quantiles_of(status: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 99th percentile of payment delay per UTC day of creation.
 
@@ -131,6 +140,11 @@ def order_pay_delay_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pay_delay_hourly_of(pay_status_of(_events(spark, tables_dir)))
 
 
+def order_pay_delay_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of payment delay in minutes per creation day."""
+    return pay_delay_daily_of(pay_status_of(_events(spark, tables_dir)))
+
+
 def approx_pay_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and p99 payment delay per creation day."""
     return pay_delay_quantiles_of(pay_status_of(_events(spark, tables_dir)))
@@ -186,3 +200,10 @@ SELECT date_trunc('hour', create_ts) AS window_start, count(*) AS creates,
          AS max_delay_s
 FROM s GROUP BY 1
 """
+
+ORDER_PAY_DELAY_DAILY_SQL = _STATUS_SQL + """
+SELECT CAST(create_ts AS DATE) AS day,
+       CASE WHEN status = 'paid' THEN floor((epoch(pay_ts) - epoch(create_ts)) / 60)::INTEGER
+            ELSE 15 END AS delay_min, count(*) AS orders
+FROM s GROUP BY 1, 2
+"""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from eventlens.session import scratch_path
 
 
 def _at(spark: SparkSession, path: str):
@@ -23,3 +25,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def make_folder(spark: SparkSession, path: str) -> None:
     files, where = _at(spark, path)
     files.mkdirs(where)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Later steps start from the written rows, so a lost executor costs no
+    recomputation and rows keep whatever ids they were given.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
