@@ -30,40 +30,45 @@ def _is_fail() -> F.Column:
     return F.col("event_type") == F.lit(FAIL)
 
 
-def _runs(logins: DataFrame, keys: list[str], order: list[str], times: int, within_s: int,
-          carry: list[str], width: int) -> DataFrame:
+def failure_runs(logins: DataFrame, key: str, order: list[str], times: int, within_s: int,
+                 width: int, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every ``times`` failures of a key in a row with less than ``within_s``
+    from first to last; ``run`` holds their rows."""
     timed = logins.withColumn("ts", epoch_to_ts("epoch_s", "s"))
-    runs = consecutive_hits(timed, keys, order, _is_fail(), times, carry, width)
+    runs = consecutive_hits(timed, [key], order, _is_fail(), times, ["epoch_s", "ts", "seq", *carry], width)
     first, last = F.col("run")[0], F.col("run")[times - 1]
     return runs.filter(last["epoch_s"] < first["epoch_s"] + F.lit(within_s)).select(
-        *keys, first["ts"].alias("first_fail_ts"), last["ts"].alias("last_fail_ts"),
+        key, first["ts"].alias("first_fail_ts"), last["ts"].alias("last_fail_ts"),
         first["seq"].alias("first_seq"), last["seq"].alias("last_seq"), "run")
 
 
+def user_alerts(runs: DataFrame, msg: str) -> DataFrame:
+    return runs.drop("run").withColumn("msg", F.lit(msg))
+
+
+def address_alerts(runs: DataFrame) -> DataFrame:
+    """Alerts with the number of accounts tried; runs carry ``user_id``."""
+    users = F.size(F.array_distinct(F.transform("run", lambda r: r["user_id"])))
+    return runs.withColumn("users", users.cast("long")).drop("run")
+
+
 def login_fail_pairs_of(logins: DataFrame, within_s: int = 2,
                         width: int = ARRIVAL_RANGE) -> DataFrame:
-    runs = _runs(logins, ["user_id"], ["seq"], 2, within_s, ["epoch_s", "ts", "seq"],
-                 width)
-    return runs.select("user_id", "first_fail_ts", "last_fail_ts", "first_seq", "last_seq",
-                       F.lit(LOGIN_PAIR_MSG.format(within=within_s)).alias("msg"))
+    return user_alerts(failure_runs(logins, "user_id", ["seq"], 2, within_s, width),
+                       LOGIN_PAIR_MSG.format(within=within_s))
 
 
 def login_fail_streaks_of(logins: DataFrame, times: int = 3, within_s: int = 5,
                           width: int = HOUR_S) -> DataFrame:
-    runs = _runs(logins, ["user_id"], ["epoch_s", "seq"], times, within_s,
-                 ["epoch_s", "ts", "seq"], width)
-    return runs.select("user_id", "first_fail_ts", "last_fail_ts", "first_seq", "last_seq",
-                       F.lit(LOGIN_STREAK_MSG).alias("msg"))
+    return user_alerts(failure_runs(logins, "user_id", ["epoch_s", "seq"], times, within_s, width),
+                       LOGIN_STREAK_MSG)
 
 
 def login_fail_streaks_by_ip_of(logins: DataFrame, times: int = 3, within_s: int = 5,
                                 width: int = HOUR_S) -> DataFrame:
     with_ip = logins.filter(F.col("ip").isNotNull())
-    runs = _runs(with_ip, ["ip"], ["epoch_s", "seq"], times, within_s,
-                 ["epoch_s", "ts", "seq", "user_id"], width)
-    users = F.size(F.array_distinct(F.transform("run", lambda r: r["user_id"])))
-    return runs.select("ip", "first_fail_ts", "last_fail_ts", "first_seq", "last_seq",
-                       users.cast("long").alias("users"))
+    return address_alerts(failure_runs(with_ip, "ip", ["epoch_s", "seq"], times, within_s, width,
+                                       ("user_id",)))
 
 
 def _logins(spark: SparkSession, tables_dir: str) -> DataFrame:

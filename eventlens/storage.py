@@ -27,6 +27,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(where)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    files, where = _at(spark, path)
+    files.delete(where, True)
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 

@@ -23,9 +23,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens import storage
 from eventlens.functions.text import CLICK_WARNING_MSG
-from eventlens.functions.timecols import epoch_to_ts, local_day
+from eventlens.functions.timecols import duration_us, epoch_to_ts, local_day
 from eventlens.operators.ordering import ARRIVAL_RANGE, number_rows
 from eventlens.plans.ads import CAP, DAY_OFFSET_HOURS
 from eventlens.schemas import AD_CLICKS
@@ -33,8 +32,9 @@ from eventlens.session import ensure_utc
 from eventlens.sources.tables import stream_table
 from eventlens.streaming.panes import (PaneStore, emit_final_windows, highest_micros,
                                        mark_clock, split_clock)
-from eventlens.streaming.runner import (END_OF_TIME_S, batch_folder, clock_stream, new_run_dir,
-                                        read_batches, run_stream, write_batch)
+from eventlens.streaming.runner import (END_OF_TIME_S, EventClock, StoredState, clock_stream,
+                                        new_run_dir, read_batches, run_available_now,
+                                        run_stream, write_batch)
 
 COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, province string, cnt bigint"
 WARNINGS_SCHEMA = "user_id bigint, ad_id bigint, day date, ts timestamp, seq bigint, msg string"
@@ -49,6 +49,62 @@ def _day_end_micros(day: str) -> F.Column:
         - F.lit(DAY_OFFSET_HOURS * 3_600 * 1_000_000)
 
 
+class ClickQuota:
+    """Clicks taken per user, ad and day, until the day is over in event time."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.taken = StoredState(spark, root, QUOTA_SCHEMA)
+
+    def number(self, clicks: DataFrame, batch_id: int) -> DataFrame:
+        """Adds ``day`` and ``click_no``, which goes on from earlier micro-batches."""
+        dated = clicks.withColumn("day", local_day("ts", DAY_OFFSET_HOURS))
+        numbered = number_rows(dated, QUOTA_KEYS, ["seq"], "_local", ARRIVAL_RANGE)
+        return numbered.join(self.taken.before(batch_id), QUOTA_KEYS, "left") \
+            .withColumn("click_no", F.col("_local") + F.coalesce(F.col("taken"), F.lit(0)))
+
+    def save(self, numbered: DataFrame, batch_id: int, next_watermark: int | None) -> None:
+        state = self.taken.before(batch_id).unionByName(
+            numbered.groupBy(*QUOTA_KEYS).agg(F.count(F.lit(1)).alias("taken"))) \
+            .groupBy(*QUOTA_KEYS).agg(F.sum("taken").alias("taken"))
+        if next_watermark is not None:
+            state = state.filter(_day_end_micros("day") > F.lit(next_watermark))
+        self.taken.save(batch_id, state)
+
+
+def warnings_of(numbered: DataFrame, cap: int) -> DataFrame:
+    """One warning per user, ad and day: the first click past the cap."""
+    return numbered.filter(F.col("click_no") == cap + 1).select(
+        *QUOTA_KEYS, "ts", "seq", F.lit(CLICK_WARNING_MSG.format(cap=cap)).alias("msg"))
+
+
+def ad_blacklist_warnings_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
+                                    cap: int = CAP, delay: str = "1 millisecond",
+                                    files_per_trigger: int | None = None) -> DataFrame:
+    """Warn of each user who clicks an ad more than ``cap`` times in a day, once.
+
+    Clicks of a day that is over under the micro-batch's watermark are ignored.
+    """
+    clock = EventClock(spark, os.path.join(run_dir, "progress"), duration_us(delay))
+    quota = ClickQuota(spark, os.path.join(run_dir, "quota"))
+    sink = os.path.join(run_dir, "warnings")
+
+    def process(clicks: DataFrame, batch_id: int) -> None:
+        watermark = clock.watermark_before(batch_id)
+        clock.record(batch_id, highest_micros(clicks, "ts"))
+        if watermark is not None:
+            clicks = clicks.withColumn("day", local_day("ts", DAY_OFFSET_HOURS)) \
+                .filter(_day_end_micros("day") > F.lit(watermark))
+        numbered = quota.number(clicks, batch_id).persist()
+        write_batch(warnings_of(numbered, cap), sink, batch_id)
+        quota.save(numbered, batch_id, clock.watermark_before(batch_id + 1))
+        numbered.unpersist()
+
+    clicks = stream_table(spark, tables_dir, "ad_clicks", files_per_trigger) \
+        .select("user_id", "ad_id", "seq", epoch_to_ts("epoch_s").alias("ts"))
+    run_available_now(clicks.writeStream.foreachBatch(process), run_dir)
+    return read_batches(spark, sink, WARNINGS_SCHEMA)
+
+
 def ad_clicks_by_province_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
                                     cap: int = CAP, size: str = "1 hour",
                                     slide: str = "5 seconds", delay: str = "1 millisecond",
@@ -59,43 +115,22 @@ def ad_clicks_by_province_stream_to(spark: SparkSession, tables_dir: str, run_di
                       size, slide, delay)
     counts_sink = os.path.join(run_dir, "province_counts")
     warnings_sink = os.path.join(run_dir, "warnings")
-    quota_root = os.path.join(run_dir, "quota")
-
-    def prior_quota(batch_id: int) -> DataFrame:
-        path = batch_folder(quota_root, batch_id - 1)
-        if batch_id == 0 or not storage.exists(spark, path):
-            return spark.createDataFrame([], QUOTA_SCHEMA)
-        return spark.read.schema(QUOTA_SCHEMA).parquet(path)
+    quota = ClickQuota(spark, os.path.join(run_dir, "quota"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         everything, clicks = split_clock(batch)
         watermark = store.watermark_before(batch_id)
         store.record_progress(batch_id, highest_micros(everything, "ts"))
-        dated = clicks.withColumn("day", local_day("ts", DAY_OFFSET_HOURS))
         # Quotas of days already over were dropped: such clicks start afresh.
-        taken = prior_quota(batch_id)
-        numbered = number_rows(dated, QUOTA_KEYS, ["seq"], "_local", ARRIVAL_RANGE)
-        numbered = numbered.join(taken, QUOTA_KEYS, "left") \
-            .withColumn("click_no", F.col("_local") + F.coalesce(F.col("taken"), F.lit(0)))
-        numbered = numbered.persist()
-        write_batch(numbered.filter(F.col("click_no") == cap + 1).select(
-            *QUOTA_KEYS[:2], "day", "ts", "seq",
-            F.lit(CLICK_WARNING_MSG.format(cap=cap)).alias("msg")), warnings_sink, batch_id)
+        numbered = quota.number(clicks, batch_id).persist()
+        write_batch(warnings_of(numbered, cap), warnings_sink, batch_id)
         passed = numbered.filter(F.col("click_no") <= cap).select("ts", "province")
         store.store(store.ranges(passed, "ts", watermark), batch_id)
         write_batch(emit_final_windows(store, batch_id, watermark)
                     .select("window_start", "window_end", "province", "cnt"),
                     counts_sink, batch_id)
-        # Quota state after this micro-batch, without the days that are over
-        # under the next micro-batch's watermark.
-        next_mark = store.watermark_before(batch_id + 1)
-        state = taken.unionByName(
-            numbered.groupBy(*QUOTA_KEYS).agg(F.count(F.lit(1)).alias("taken"))) \
-            .groupBy(*QUOTA_KEYS).agg(F.sum("taken").alias("taken"))
-        if next_mark is not None:
-            state = state.filter(_day_end_micros("day") > F.lit(next_mark))
-        write_batch(state, quota_root, batch_id)
+        quota.save(numbered, batch_id, store.watermark_before(batch_id + 1))
         numbered.unpersist()
         batch.unpersist()
 
@@ -119,3 +154,10 @@ def ad_clicks_by_province_stream(spark: SparkSession, tables_dir: str) -> DataFr
     counts, _ = ad_clicks_by_province_stream_to(
         spark, tables_dir, new_run_dir(spark, "ad_clicks_by_province_stream"), close=True)
     return counts
+
+
+def ad_blacklist_warnings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blacklist warnings, computed as a stream in a fresh run folder."""
+    ensure_utc(spark)
+    return ad_blacklist_warnings_stream_to(spark, tables_dir,
+                                           new_run_dir(spark, "ad_blacklist_warnings_stream"))

@@ -1,118 +1,42 @@
 """Login-failure alerts as Structured Streaming queries.
 
-Both jobs keep per-user state with ``applyInPandasWithState``: Spark groups
-each micro-batch by user, hands one pandas frame per user to the state
-function together with the user's stored state, and checkpoints the state
-with the offsets, so a restart resumes exactly where the last committed
-micro-batch ended. Alerts go to an exactly-once parquet file sink.
-
-* Pairs follow arrival order: micro-batch order, then ascending ``seq``. A
-  user's state is its last row when that row is a failure, nothing else; no
-  row is ever late.
+Each micro-batch (``foreachBatch``) is matched together with stored rows of
+earlier ones by the batch jobs' operators, which split an attacked account
+over many tasks. Alerts and state are written per micro-batch id with
+overwrite, so a replayed micro-batch repeats nothing.
+
+* Pairs follow arrival order: micro-batch order, then ascending ``seq``. The
+  state is the last row of each user, where that is a failure; no row is late.
 * Streaks follow event time with a 3 s watermark delay. Rows older than the
-  micro-batch's watermark are dropped; the others wait in the user's state
-  until the watermark passes them and are then matched in ``(ts, seq)``
-  order, so disorder within the delay does not change the alerts. An
-  event-time timeout wakes a user whose held rows became due without new
-  input. The last two matched rows are kept to continue a run.
-
-A single very active user is handled in one task per micro-batch; the
-micro-batch bounds how many rows that task sees.
+  micro-batch's watermark are dropped; the others wait until the watermark
+  passes them and are then matched in ``(ts, seq)`` order. The state is the
+  waiting rows and those matched so recently that a run can still go on.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.functions.text import LOGIN_PAIR_MSG, LOGIN_STREAK_MSG
-from eventlens.plans.logins import FAIL
+from eventlens.functions.timecols import SECOND_US, duration_us
+from eventlens.operators.ordering import ARRIVAL_RANGE, HOUR_S
+from eventlens.plans.logins import FAIL, address_alerts, failure_runs, user_alerts
 from eventlens.schemas import LOGIN_EVENTS
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import stream_table
-from eventlens.streaming.runner import (END_OF_TIME_S, clock_stream, new_run_dir,
-                                        run_available_now, run_stream, strictly_late_mark)
-
-ALERT_SCHEMA = ("user_id long, first_fail_ts timestamp, last_fail_ts timestamp, "
-                "first_seq long, last_seq long, msg string")
-_ALERT_COLUMNS = ["user_id", "first_fail_ts", "last_fail_ts", "first_seq", "last_seq", "msg"]
-_ROWS = ["epoch_s", "seq", "fail"]
-
-
-def _login_stream(spark: SparkSession, tables_dir: str, run_dir: str,
-                  files_per_trigger: int | None) -> DataFrame:
-    return stream_table(spark, tables_dir, "login_events", files_per_trigger) \
-        .unionByName(clock_stream(spark, run_dir, LOGIN_EVENTS))
-
-
-def _frame(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """A user's rows of this micro-batch as matcher rows (epoch_s, seq, fail)."""
-    frames = [f for f in batches if len(f)]
-    new = pd.concat(frames, ignore_index=True) if frames else \
-        pd.DataFrame({"epoch_s": [], "seq": [], "event_type": []})
-    return pd.DataFrame({"epoch_s": new["epoch_s"].astype("int64"),
-                         "seq": new["seq"].astype("int64"),
-                         "fail": (new["event_type"] == FAIL).to_numpy(dtype=bool)})
-
-
-def _alerts(user_id, rows: pd.DataFrame, times: int, within_s: int, msg: str) -> pd.DataFrame:
-    """Runs of ``times`` successive failures in ``rows`` (already ordered)."""
-    fail = rows["fail"].to_numpy(dtype=bool)
-    epoch = rows["epoch_s"].to_numpy(dtype=np.int64)
-    seq = rows["seq"].to_numpy(dtype=np.int64)
-    n = len(rows) - times + 1
-    if n <= 0:
-        return pd.DataFrame(columns=_ALERT_COLUMNS)
-    ok = np.ones(n, dtype=bool)
-    for k in range(times):
-        ok &= fail[k:k + n]
-    last = times - 1
-    ok &= epoch[last:last + n] < epoch[:n] + within_s
-    first_idx = np.nonzero(ok)[0]
-    last_idx = first_idx + last
-    return pd.DataFrame({
-        "user_id": np.full(len(first_idx), user_id, dtype=np.int64),
-        "first_fail_ts": pd.to_datetime(epoch[first_idx], unit="s"),
-        "last_fail_ts": pd.to_datetime(epoch[last_idx], unit="s"),
-        "first_seq": seq[first_idx], "last_seq": seq[last_idx],
-        "msg": msg})
-
-
-def _rows(epoch_s, seq, fail) -> pd.DataFrame:
-    """Typed matcher rows from stored lists (an empty list may come back as null)."""
-    return pd.DataFrame({"epoch_s": np.asarray(list(epoch_s or []), dtype=np.int64),
-                         "seq": np.asarray(list(seq or []), dtype=np.int64),
-                         "fail": np.asarray(list(fail or []), dtype=bool)})
-
-
-def _state_rows(state: GroupState) -> pd.DataFrame:
-    return _rows(*state.get[:3]) if state.exists else _rows([], [], [])
+from eventlens.streaming.runner import (END_OF_TIME_S, EventClock, StoredState, clock_stream,
+                                        new_run_dir, read_batches, run_available_now, run_stream,
+                                        write_batch)
 
-
-def _pair_step(within_s: int):
-    msg = LOGIN_PAIR_MSG.format(within=within_s)
-
-    def step(key, batches, state: GroupState):
-        new = _frame(batches).sort_values("seq", kind="mergesort")
-        rows = pd.concat([_state_rows(state), new], ignore_index=True)
-        out = _alerts(key[0], rows, 2, within_s, msg)
-        tail = rows.iloc[-1:]
-        if len(tail) and bool(tail["fail"].iloc[0]):
-            state.update((tail["epoch_s"].tolist(), tail["seq"].tolist(), [True]))
-        elif state.exists:
-            state.remove()
-        yield out
-
-    return step
-
-
-_HELD_STATE = "epoch_s array<long>, seq array<long>, fail array<boolean>"
+_TIMES = "first_fail_ts timestamp, last_fail_ts timestamp, first_seq long, last_seq long"
+USER_ALERTS = f"user_id long, {_TIMES}, msg string"
+ADDRESS_ALERTS = f"ip string, {_TIMES}, users long"
+LAST_ROWS = "user_id long, event_type string, epoch_s long, seq long"
+RECENT_ROWS = "user_id long, ip string, event_type string, epoch_s long, seq long, matched boolean"
 
 
 def login_fail_pairs_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
@@ -121,49 +45,62 @@ def login_fail_pairs_stream_to(spark: SparkSession, tables_dir: str, run_dir: st
     """Two failures of a user back to back in arrival order, less than
     ``within_s`` apart; each alert appended once."""
     sink = os.path.join(run_dir, "login_fail_pairs")
+    state = StoredState(spark, os.path.join(run_dir, "last_rows"), LAST_ROWS)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        first_seq = batch.agg(F.min("seq")).first()[0] or 0
+        # Stored rows arrived before all of these, whatever their seq.
+        rows = batch.withColumn("_place", F.col("seq")).unionByName(
+            state.before(batch_id).withColumn("_place", F.lit(first_seq - 1).cast("long"))).persist()
+        runs = failure_runs(rows, "user_id", ["_place"], 2, within_s, ARRIVAL_RANGE)
+        write_batch(user_alerts(runs, LOGIN_PAIR_MSG.format(within=within_s)), sink, batch_id)
+        last = rows.groupBy("user_id").agg(
+            F.max_by(F.struct("event_type", "epoch_s", "seq"), "_place").alias("_last"))
+        state.save(batch_id, last.select("user_id", "_last.*").filter(F.col("event_type") == FAIL))
+        rows.unpersist()
+        batch.unpersist()
+
+    rows = stream_table(spark, tables_dir, "login_events", files_per_trigger) \
+        .select("user_id", "event_type", "epoch_s", "seq").filter(F.col("user_id").isNotNull())
+    run_available_now(rows.writeStream.foreachBatch(process), run_dir)
+    return read_batches(spark, sink, USER_ALERTS)
+
+
+def _streaks_to(spark: SparkSession, tables_dir: str, run_dir: str, key: str, schema: str,
+                alerts: Callable[[DataFrame], DataFrame], times: int, within_s: int, delay: str,
+                files_per_trigger: int | None, close: bool) -> DataFrame:
+    clock = EventClock(spark, os.path.join(run_dir, "progress"), duration_us(delay))
+    state = StoredState(spark, os.path.join(run_dir, "recent_rows"), RECENT_ROWS)
+    sink = os.path.join(run_dir, "alerts")
+    at = F.col("epoch_s") * F.lit(SECOND_US)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        watermark = clock.watermark_before(batch_id)
+        clock.record(batch_id, batch.agg(F.max(at)).first()[0])
+        arrived = batch.filter(F.col(key).isNotNull()).withColumn("matched", F.lit(False))
+        if watermark is not None:
+            arrived = arrived.filter(at >= F.lit(watermark))
+        # No row older than the next watermark will be accepted any more.
+        passed = clock.watermark_before(batch_id + 1)
+        due = F.lit(False) if passed is None else at < F.lit(passed)
+        rows = state.before(batch_id).unionByName(arrived).withColumn("_due", due).persist()
+        runs = failure_runs(rows.filter("_due"), key, ["epoch_s", "seq"], times, within_s, HOUR_S,
+                            ("user_id", "matched"))
+        write_batch(alerts(runs.filter(~F.col("run")[times - 1]["matched"])), sink, batch_id)
+        # A later failure can only end a run that began less than within_s before it.
+        recent = rows if passed is None else rows.filter(at > F.lit(passed - within_s * SECOND_US))
+        state.save(batch_id, recent.withColumn("matched", F.col("_due")).drop("_due"))
+        rows.unpersist()
+        batch.unpersist()
 
     def start():
-        rows = _login_stream(spark, tables_dir, run_dir, files_per_trigger) \
-            .filter(F.col("user_id").isNotNull())
-        alerts = rows.select("user_id", "event_type", "epoch_s", "seq").groupBy("user_id") \
-            .applyInPandasWithState(_pair_step(within_s), ALERT_SCHEMA, _HELD_STATE,
-                                    "append", GroupStateTimeout.NoTimeout)
-        return alerts.writeStream.format("parquet").outputMode("append").option("path", sink)
-
-    run_available_now(start(), run_dir)
-    return spark.read.parquet(sink)
-
-
-def _streak_step(times: int, within_s: int):
-    def step(key, batches, state: GroupState):
-        watermark_s = state.getCurrentWatermarkMs() / 1000.0
-        held = _frame(batches)
-        held = held[held["epoch_s"] >= watermark_s]
-        tail = _state_rows(state)
-        if state.exists:
-            held = pd.concat([held, _rows(*state.get[3:])], ignore_index=True)
-        held = held.sort_values(["epoch_s", "seq"], kind="mergesort")
-        due = held[held["epoch_s"] < watermark_s]
-        keep = held[held["epoch_s"] >= watermark_s]
-        rows = pd.concat([tail, due], ignore_index=True)
-        out = _alerts(key[0], rows, times, within_s, LOGIN_STREAK_MSG)
-        tail = rows.iloc[-(times - 1):]
-        if len(keep) == 0 and not tail["fail"].any():
-            if state.exists:
-                state.remove()
-        else:
-            state.update((tail["epoch_s"].tolist(), tail["seq"].tolist(), tail["fail"].tolist(),
-                          keep["epoch_s"].tolist(), keep["seq"].tolist(), keep["fail"].tolist()))
-            if len(keep):
-                # Wake up once the watermark passes the oldest held row.
-                state.setTimeoutTimestamp(int(keep["epoch_s"].min()) * 1000)
-        yield out
-
-    return step
-
-
-_STREAK_STATE = ("tail_epoch_s array<long>, tail_seq array<long>, tail_fail array<boolean>, "
-                 "held_epoch_s array<long>, held_seq array<long>, held_fail array<boolean>")
+        return stream_table(spark, tables_dir, "login_events", files_per_trigger) \
+            .unionByName(clock_stream(spark, run_dir, LOGIN_EVENTS)).writeStream.foreachBatch(process)
+
+    run_stream(spark, run_dir, start, LOGIN_EVENTS, close, epoch_s=END_OF_TIME_S, seq=-1)
+    return read_batches(spark, sink, schema)
 
 
 def login_fail_streaks_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
@@ -171,20 +108,18 @@ def login_fail_streaks_stream_to(spark: SparkSession, tables_dir: str, run_dir:
                                  files_per_trigger: int | None = None, close: bool = False) -> DataFrame:
     """``times`` successive failures of a user in event-time order, the last
     less than ``within_s`` after the first; each alert appended once."""
-    sink = os.path.join(run_dir, "login_fail_streaks")
+    return _streaks_to(spark, tables_dir, run_dir, "user_id", USER_ALERTS,
+                       lambda runs: user_alerts(runs, LOGIN_STREAK_MSG), times, within_s, delay,
+                       files_per_trigger, close)
 
-    def start():
-        rows = (_login_stream(spark, tables_dir, run_dir, files_per_trigger)
-                .withColumn("ts_mark", strictly_late_mark("epoch_s"))
-                .withWatermark("ts_mark", delay))
-        alerts = rows.select("user_id", "event_type", "epoch_s", "seq", "ts_mark") \
-            .groupBy("user_id") \
-            .applyInPandasWithState(_streak_step(times, within_s), ALERT_SCHEMA, _STREAK_STATE,
-                                    "append", GroupStateTimeout.EventTimeTimeout)
-        return alerts.writeStream.format("parquet").outputMode("append").option("path", sink)
 
-    run_stream(spark, run_dir, start, LOGIN_EVENTS, close, epoch_s=END_OF_TIME_S, seq=-1)
-    return spark.read.parquet(sink).filter(F.col("user_id").isNotNull())
+def login_fail_streaks_by_ip_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
+                                       times: int = 3, within_s: int = 5, delay: str = "3 seconds",
+                                       files_per_trigger: int | None = None,
+                                       close: bool = False) -> DataFrame:
+    """The same for one client address, across accounts."""
+    return _streaks_to(spark, tables_dir, run_dir, "ip", ADDRESS_ALERTS, address_alerts, times,
+                       within_s, delay, files_per_trigger, close)
 
 
 def login_fail_pairs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,3 +134,10 @@ def login_fail_streaks_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     ensure_utc(spark)
     return login_fail_streaks_stream_to(spark, tables_dir,
                                         new_run_dir(spark, "login_fail_streaks_stream"), close=True)
+
+
+def login_fail_streaks_by_ip_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Login failure streaks per client address, computed as a stream in a fresh run folder."""
+    ensure_utc(spark)
+    return login_fail_streaks_by_ip_stream_to(
+        spark, tables_dir, new_run_dir(spark, "login_fail_streaks_by_ip_stream"), close=True)

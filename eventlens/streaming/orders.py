@@ -33,7 +33,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens import storage
 from eventlens.functions.text import PAID_MSG, TIMEOUT_MSG_PREFIX
 from eventlens.functions.timecols import duration_us, epoch_to_ts
 from eventlens.operators.ordering import HOUR_S, next_match
@@ -41,7 +40,7 @@ from eventlens.plans.orders import CREATE, PAY, WITHIN_S
 from eventlens.schemas import ORDER_EVENTS
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import stream_table
-from eventlens.streaming.runner import (END_OF_TIME_S, EventClock, batch_folder, clock_stream,
+from eventlens.streaming.runner import (END_OF_TIME_S, EventClock, StoredState, clock_stream,
                                         new_run_dir, read_batches, run_stream, write_batch)
 
 STATUS_SCHEMA = ("order_id long, create_ts timestamp, create_seq long, status string, "
@@ -63,13 +62,7 @@ def order_pay_status_stream_to(spark: SparkSession, tables_dir: str, run_dir: st
     clock = EventClock(spark, os.path.join(run_dir, "progress"), duration_us(delay))
     paid_sink = os.path.join(run_dir, "paid")
     timeout_sink = os.path.join(run_dir, "timeouts")
-    state_root = os.path.join(run_dir, "state")
-
-    def prior_state(batch_id: int) -> DataFrame:
-        path = batch_folder(state_root, batch_id - 1)
-        if batch_id == 0 or not storage.exists(spark, path):
-            return spark.createDataFrame([], STATE_SCHEMA)
-        return spark.read.schema(STATE_SCHEMA).parquet(path)
+    state = StoredState(spark, os.path.join(run_dir, "state"), STATE_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -82,7 +75,7 @@ def order_pay_status_stream_to(spark: SparkSession, tables_dir: str, run_dir: st
         arrived = batch.filter(F.col("event_type").isin(CREATE, PAY))
         if watermark is not None:
             arrived = arrived.filter(_micros(F.col("epoch_s")) >= F.lit(watermark))
-        pool = prior_state(batch_id).unionByName(
+        pool = state.before(batch_id).unionByName(
             arrived.select("order_id", "event_type", "epoch_s", "seq",
                            F.lit(HELD).alias("pending")))
         if passed is None:
@@ -116,7 +109,7 @@ def order_pay_status_stream_to(spark: SparkSession, tables_dir: str, run_dir: st
             "order_id", "event_type", "epoch_s", "seq", F.lit(PENDING).alias("pending"))
         held = pool.filter(~F.col("_ready")).select(
             "order_id", "event_type", "epoch_s", "seq", F.lit(HELD).alias("pending"))
-        write_batch(held.unionByName(waiting), state_root, batch_id)
+        state.save(batch_id, held.unionByName(waiting))
         creates.unpersist()
         pool.unpersist()
         batch.unpersist()

@@ -30,7 +30,7 @@ from eventlens.streaming.panes import PaneStore, highest_micros
 from eventlens.streaming.runner import new_run_dir, read_batches, run_available_now, write_batch
 
 RANKING_SCHEMA = "window_end timestamp, rank int, url string, cnt bigint, batch int"
-LATE_SCHEMA = "seq bigint, ts timestamp, ip string, url string"
+LATE_SCHEMA = "seq bigint, ts timestamp, ip string, url string, watermark_ts timestamp"
 QUARANTINE_SCHEMA = "source string, seq bigint, line string, reason string"
 
 
@@ -50,8 +50,9 @@ def hot_pages_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
         watermark = store.watermark_before(batch_id)
         store.record_progress(batch_id, highest_micros(access, "ts"))
         ranged = store.ranges(access.filter(F.col("method") == GET), "ts", watermark).persist()
-        write_batch(ranged.filter(F.col("_e0") > F.col("_e1")).select("seq", "ts", "ip", "url"),
-                    sinks["late"], batch_id)
+        write_batch(ranged.filter(F.col("_e0") > F.col("_e1")).select(
+            "seq", "ts", "ip", "url",
+            F.timestamp_micros(F.lit(watermark).cast("long")).alias("watermark_ts")), sinks["late"], batch_id)
         records = store.store(ranged, batch_id)
         lo, hi = records.agg(F.min("_e0"), F.max("_e1")).first()
         if lo is None:

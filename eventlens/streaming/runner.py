@@ -24,8 +24,7 @@ from __future__ import annotations
 import datetime
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -93,42 +92,60 @@ def run_stream(spark: SparkSession, run_dir: str, start, schema: StructType, clo
         run_available_now(start(), run_dir)
 
 
+class StoredState:
+    """What a ``foreachBatch`` job carries from one micro-batch to the next.
+
+    Micro-batch N reads what N - 1 saved and saves its own, so a replayed one
+    gives the same state. Once N has saved, nothing reads N - 2 again; its
+    folder is removed if this object made it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
+        self.spark, self.root, self.schema = spark, root, schema
+        self.made: set[int] = set()
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The state that micro-batch ``batch_id`` starts from."""
+        if batch_id == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(batch_folder(self.root, batch_id - 1))
+
+    def save(self, batch_id: int, state: DataFrame) -> None:
+        if not storage.exists(self.spark, batch_folder(self.root, batch_id)):
+            self.made.add(batch_id)
+        write_batch(state, self.root, batch_id)
+        if batch_id - 2 in self.made:
+            storage.remove_folder(self.spark, batch_folder(self.root, batch_id - 2))
+            self.made.remove(batch_id - 2)
+
+
 class EventClock:
     """Event-time watermark of a ``foreachBatch`` job, kept in ``root``.
 
-    Each micro-batch records the highest event time it saw; the watermark of
-    micro-batch N is the highest event time of micro-batches before N minus
-    the delay. A replayed micro-batch overwrites its own record.
+    The watermark of micro-batch N is the highest event time of the
+    micro-batches before N minus the delay.
     """
 
     def __init__(self, spark: SparkSession, root: str, delay_us: int) -> None:
-        self.spark, self.root, self.delay_us = spark, root, delay_us
+        self.spark, self.delay_us = spark, delay_us
+        self.marks = StoredState(spark, root, "highest_us long")
+
+    def _highest_before(self, batch_id: int) -> int | None:
+        mark = self.marks.before(batch_id).first()
+        return mark and mark.highest_us
 
     def record(self, batch_id: int, highest_us: int | None) -> None:
-        row = self.spark.createDataFrame([(highest_us,)], "highest_us long")
-        write_batch(row.coalesce(1), self.root, batch_id)
+        """Take in the highest event time of micro-batch ``batch_id``."""
+        seen = [us for us in (self._highest_before(batch_id), highest_us) if us is not None]
+        self.marks.save(batch_id, self.spark.createDataFrame(
+            [(max(seen, default=None),)], self.marks.schema).coalesce(1))
 
     def watermark_before(self, batch_id: int) -> int | None:
         """Watermark (epoch µs) of micro-batch ``batch_id``; None before any event."""
-        if not storage.exists(self.spark, self.root):
-            return None
-        highest = (self.spark.read.parquet(self.root).filter(F.col("batch") < batch_id)
-                   .agg(F.max("highest_us")).first()[0])
+        highest = self._highest_before(batch_id)
         return None if highest is None else highest - self.delay_us
 
 
-def strictly_late_mark(epoch_s: str) -> Column:
-    """Event-time column for a watermark under which only rows *strictly*
-    older than the watermark are late.
-
-    Stateful operators drop rows at or below the watermark. Tracking the
-    watermark on ``ts + 1 microsecond`` instead of ``ts`` leaves the
-    watermark itself unchanged (it has millisecond precision) and turns "at
-    or below" into "strictly below" for the real event time.
-    """
-    return F.timestamp_micros(F.col(epoch_s) * F.lit(1_000_000) + F.lit(1))
-
-
 def batch_folder(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id}")
 
