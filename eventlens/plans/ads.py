@@ -43,8 +43,9 @@ def ad_click_quota_of(clicks: DataFrame, cap: int = CAP) -> DataFrame:
                                                "click_no", "status")
 
 
-def warnings_of(classified: DataFrame, cap: int = CAP) -> DataFrame:
-    return (classified.filter(F.col("status") == "warn")
+def warnings_of(numbered: DataFrame, cap: int = CAP) -> DataFrame:
+    """One warning per user, ad and day: the first click past the cap."""
+    return (numbered.filter(F.col("click_no") == cap + 1)
             .select("user_id", "ad_id", "day", "ts", "seq",
                     F.lit(CLICK_WARNING_MSG.format(cap=cap)).alias("msg")))
 

@@ -10,11 +10,15 @@ their source, seq and raw text; a strict mode fails on the first one.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import strict_epoch_seconds, strict_integer, strip_one_cr
+from eventlens.plans.pages import access_quarantine_of, access_rows_of
 from eventlens.session import ensure_utc
+from eventlens.sources.lines import read_numbered_lines
 from eventlens.sources.tables import read_table
 
 # Field layouts per landing source, in line order: (column, kind).
@@ -28,6 +32,7 @@ LAYOUTS = {
     "order": [("order_id", "bigint"), ("event_type", "text"), ("tx_id", "text"),
               ("epoch_s", "epoch")],
 }
+ACCESS_LOG = "access_log"
 
 
 def _fields(line: Column) -> Column:
@@ -82,14 +87,43 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
         "source", "seq", "line", F.lit("malformed").alias("reason"))
 
 
+def split_lines(lines: DataFrame, source: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, malformed lines) of one source, the access log included."""
+    if source == ACCESS_LOG:
+        return access_rows_of(lines, strict), access_quarantine_of(lines)
+    parsed = parse_landing(lines, source, strict)
+    return valid_rows(parsed, source), quarantine_rows(parsed)
+
+
 def ingest_source(lines: DataFrame, source: str, table_path: str, quarantine_path: str,
                   strict: bool = False, mode: str = "append") -> None:
     """Write a source's valid rows to ``table_path`` and its malformed lines to
-    ``quarantine_path`` (parquet)."""
-    parsed = parse_landing(lines, source, strict)
-    valid_rows(parsed, source).write.mode(mode).parquet(table_path)
+    ``quarantine_path`` (parquet). In strict mode the first malformed line stops
+    the job before anything is committed."""
+    typed, malformed = split_lines(lines, source, strict)
+    typed.write.mode(mode).parquet(table_path)
     if not strict:
-        quarantine_rows(parsed).write.mode(mode).parquet(quarantine_path)
+        malformed.write.mode(mode).parquet(quarantine_path)
+
+
+def import_log_files(spark: SparkSession, files: dict[str, str], folder: str,
+                     strict: bool = False) -> DataFrame:
+    """Load text files, given by source, into typed tables ``<folder>/<source>``.
+
+    Returns the malformed lines, ``source, line_no, line``, which are kept in
+    ``<folder>/quarantine``. ``line_no`` takes the place of ``seq``.
+    """
+    ensure_utc(spark)
+    quarantine = os.path.join(folder, "quarantine")
+    for source, path in files.items():
+        lines = read_numbered_lines(spark, path).select(
+            F.lit(source).alias("source"), F.col("line_no").alias("seq"), "line")
+        typed, malformed = split_lines(lines, source, strict)
+        typed.withColumnRenamed("seq", "line_no").write.parquet(os.path.join(folder, source))
+        malformed.select(F.col("seq").alias("line_no"), "line") \
+            .write.parquet(os.path.join(quarantine, f"source={source}"))
+    return spark.read.schema("line_no long, line string, source string").parquet(quarantine) \
+        .select("source", "line_no", "line")
 
 
 def line_quality_of(lines: DataFrame) -> DataFrame:

@@ -45,8 +45,8 @@ def parse_access_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
                         F.get(fields, 6).alias("url"), "line", valid.alias("_valid"))
 
 
-def access_rows_of(lines: DataFrame) -> DataFrame:
-    return parse_access_lines(lines).filter("_valid") \
+def access_rows_of(lines: DataFrame, strict: bool = False) -> DataFrame:
+    return parse_access_lines(lines, strict).filter("_valid") \
         .select("seq", "ip", "user_id", "ts", "method", "url")
 
 

@@ -1,5 +1,6 @@
-"""Readers for the raw logs: parquet tables, text files and their streams."""
+"""Inputs: raw tables with declared schemas, file streams and log text files."""
 
-from eventlens.sources.tables import read_lines, read_table, stream_table
+from eventlens.sources.lines import read_numbered_lines
+from eventlens.sources.tables import read_table, stream_table
 
-__all__ = ["read_lines", "read_table", "stream_table"]
+__all__ = ["read_numbered_lines", "read_table", "stream_table"]

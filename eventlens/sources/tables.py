@@ -35,9 +35,3 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     if storage.is_file(spark, path):
         path = path[:-1] + "[" + path[-1] + "]"
     return reader.parquet(path)
-
-
-def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Scan text files, one record per line, as a ``value`` column."""
-    reader = spark.readStream if streaming else spark.read
-    return reader.text(path)

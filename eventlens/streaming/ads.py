@@ -23,10 +23,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.text import CLICK_WARNING_MSG
 from eventlens.functions.timecols import duration_us, epoch_to_ts, local_day
 from eventlens.operators.ordering import ARRIVAL_RANGE, number_rows
-from eventlens.plans.ads import CAP, DAY_OFFSET_HOURS
+from eventlens.plans.ads import CAP, DAY_OFFSET_HOURS, warnings_of
 from eventlens.schemas import AD_CLICKS
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import stream_table
@@ -71,12 +70,6 @@ class ClickQuota:
         self.taken.save(batch_id, state)
 
 
-def warnings_of(numbered: DataFrame, cap: int) -> DataFrame:
-    """One warning per user, ad and day: the first click past the cap."""
-    return numbered.filter(F.col("click_no") == cap + 1).select(
-        *QUOTA_KEYS, "ts", "seq", F.lit(CLICK_WARNING_MSG.format(cap=cap)).alias("msg"))
-
-
 def ad_blacklist_warnings_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
                                     cap: int = CAP, delay: str = "1 millisecond",
                                     files_per_trigger: int | None = None) -> DataFrame:
