@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import epoch_to_ts
 from eventlens.operators.filters import drop_events
