@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import bpe, linededup, mixing, neardup, tables, toxicity
+from eventlens.storage import store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages applied to the ``documents`` table of ``sf_dir``."""
     docs = tables.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = tables.store(stage(spark, docs, sf_dir), name)
+        docs = store(stage(spark, docs, sf_dir), name)
     return docs

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import tables
+from eventlens.storage import store
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -194,7 +195,7 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html", into: str =
     keyed = pages.withColumn("_host", host)
     slots = templates(keyed.select(F.col("_host").alias("host"), F.xxhash64(url, html).alias("page_key"),
                                    tables.text_of(html).alias("html")))
-    slots = tables.store(slots, "templates").withColumnRenamed("host", "_host").withColumnRenamed("slot", "_slot")
+    slots = store(slots, "templates").withColumnRenamed("host", "_host").withColumnRenamed("slot", "_slot")
     text = F.arrow_udf(_texts, "string")
     return (keyed.join(slots, "_host", "left").withColumn(into, text(tables.text_of(html), F.col("_slot")))
             .select(*[c for c in pages.columns if c != into], into))

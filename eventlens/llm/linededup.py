@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm import tables
 from eventlens.llm.words import blocks, mix, text_buffers, word_hashes
+from eventlens.storage import store
 
 _NEWLINE = np.arange(256) == 10
 _SPANS = "array<struct<first: bigint, last: bigint, hash: bigint>>"
@@ -90,8 +91,8 @@ def repeated_chunks(docs: DataFrame, long_line: int = 80, least: int = 80, lines
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                        F.xxhash64(doc_id, text).alias("row_key"))
     chunks_of = F.arrow_udf(lambda t: line_chunks(t, long_line, least, lines_per_chunk), _SPANS)
-    chunks = tables.store(rows.select("row_key", F.explode(chunks_of(tables.text_of("text"))).alias("c"))
-                          .select("row_key", "c.*"), "chunks")
+    chunks = store(rows.select("row_key", F.explode(chunks_of(tables.text_of("text"))).alias("c"))
+                   .select("row_key", "c.*"), "chunks")
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
     suspects = (chunks.join(repeated, "hash").groupBy("row_key")
                 .agg(F.collect_set(F.struct("first", "last")).alias("spans")))
@@ -102,7 +103,7 @@ def repeated_chunks(docs: DataFrame, long_line: int = 80, least: int = 80, lines
                       # The last line of a text has no line end; leave it out everywhere.
                       F.rtrim(F.expr("substring(raw, first + 1, last - first)").cast("string"),
                               F.lit("\n")).alias("piece")))
-    pieces = tables.store(pieces, "repeated-chunks")
+    pieces = store(pieces, "repeated-chunks")
     place = F.struct("doc_id", "row_key", "first")
     kept = pieces.groupBy("piece").agg(F.min(place).alias("kept"))
     return (pieces.join(kept, "piece").where(~place.eqNullSafe(F.col("kept")))

@@ -28,6 +28,7 @@ from eventlens.llm import tables
 from eventlens.llm.ngram_filter import (KEY_BITS, LEVEL_COUNTS, NgramFilter, build_segment,
                                         split_hashes)
 from eventlens.llm.words import blocks, mix, text_buffers, word_hashes
+from eventlens.storage import store
 
 RESOLUTION = 1 << 27
 UNSEEN = 0.1       # added to every word's count
@@ -267,7 +268,7 @@ def score(docs: DataFrame, folds: int = 10, resolution: int = RESOLUTION,
     least = max(1, -(-total // resolution))
     buckets = 1 + total // _BUCKET_TOKENS
     packed = rows.select("held", "row_key", "text").mapInArrow(lambda b: _packed(b, buckets), _PACKED)
-    counted = tables.store(packed.groupBy("bucket").applyInArrow(
+    counted = store(packed.groupBy("bucket").applyInArrow(
         lambda t: _count_bucket(t, least), _COUNTED), "word-counts")
     made = counted.where("segment is not null").select("bucket", "tokens", "distinct_words", "segment").toArrow()
     segments = dict(zip(made["bucket"].to_pylist(), made["segment"].to_pylist()))
@@ -288,8 +289,8 @@ def score(docs: DataFrame, folds: int = 10, resolution: int = RESOLUTION,
             .groupBy("block").applyInArrow(_add_up_block, "row_key long, log_counts double, n_known long")
             .groupBy("row_key").agg(F.avg("log_counts").alias("log_counts"), F.max("n_known").alias("n_known")))
     scored = F.arrow_udf(scores, "struct<n_tokens: bigint, score: double>")
-    chances = tables.store(rows.withColumn("s", scored("text")).select("doc_id", "held", "row_key", "s.*"),
-                           "text-scores")
+    chances = store(rows.withColumn("s", scored("text")).select("doc_id", "held", "row_key", "s.*"),
+                    "text-scores")
     counts.destroy()
     return (chances.join(base, "row_key")
             .select("doc_id", F.col("held").alias("held_out"), "n_tokens", "n_known",

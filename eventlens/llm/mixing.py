@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm import tables
+from eventlens.storage import store
 
 WEIGHTS = (3.0, 1.0, 2.0)
 # Rows of one source and one size are numbered in this many separate groups.
@@ -97,7 +98,7 @@ def plan_mix(docs: DataFrame, share: float = 1.5, most: float = 2.0,
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
                        row_key.alias("row_key"), size.alias("size"),
                        F.pmod(row_key, F.lit(_GROUPS)).alias("_group"))
-    rows = tables.store(rows, "mix-sizes")  # the texts are read once
+    rows = store(rows, "mix-sizes")  # the texts are read once
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     return _copies(rows, source_targets(sizes, share, most, weights), seed)
 

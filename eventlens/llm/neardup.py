@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import sketch, tables
-from eventlens.llm.components import components
 from eventlens.llm.words import blocks, mix, text_buffers
+from eventlens.operators.components import components
+from eventlens.storage import store
 
 BANDS, BAND_ROWS = 28, 4
 # Six standard deviations of the estimate around a similarity of 0.8.
@@ -124,7 +125,7 @@ def _cluster_links(members: DataFrame, width: int, percent: int, block_shingles:
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     dealt = members.withColumn("block", F.explode(
         F.when(pivot, everywhere).otherwise(F.array("block"))))
-    links = tables.store(_links(dealt, ["cluster", "block"], width, percent), "links")
+    links = store(_links(dealt, ["cluster", "block"], width, percent), "links")
     large = members.where("blocks > 1")
     if large.isEmpty():
         return links
@@ -160,13 +161,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), tables.text_of(text).alias("text"))
     sketched = F.arrow_udf(lambda texts: _sketches(texts, width), _SKETCH)
-    found = tables.store(rows.select("doc_id", F.xxhash64("text").alias("text_key"),
-                                     sketched("text").alias("s")).select("doc_id", "text_key", "s.*"),
-                         "sketches")
+    found = store(rows.select("doc_id", F.xxhash64("text").alias("text_key"),
+                              sketched("text").alias("s")).select("doc_id", "text_key", "s.*"),
+                  "sketches")
     named = found.where("doc_id is not null and n_shingles > 0")
     sets = ["set_a", "set_b", "n_shingles"]
     first = named.groupBy(*sets).agg(F.min(F.struct("doc_id", "text_key", "bands")).alias("f"))
-    first = tables.store(first.select(*sets, "f.*"), "distinct-sets")
+    first = store(first.select(*sets, "f.*"), "distinct-sets")
     copies = named.join(first.select(*sets, F.col("doc_id").alias("b")), sets).select(
         F.col("doc_id").alias("a"), "b")
     banded = first.select("doc_id", F.explode("bands").alias("band"))
@@ -178,7 +179,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
         "doc_id", "text_key", "n_shingles", F.col("root").alias("cluster"))
     members = (rows.withColumn("text_key", F.xxhash64("text")).join(wanted, ["doc_id", "text_key"])
                .dropDuplicates(["doc_id", "text_key"]))
-    members = tables.store(members.drop("text_key"), "cluster-members")
+    members = store(members.drop("text_key"), "cluster-members")
     links = _cluster_links(members, width, percent, block_shingles)
     roots = components(copies.union(links)).withColumnRenamed("node", "doc_id")
     root = F.coalesce("root", "doc_id")

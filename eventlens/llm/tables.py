@@ -1,4 +1,4 @@
-"""Reading input tables and keeping intermediate ones in shared storage."""
+"""Reading input tables, and column helpers for texts and ids."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.session import scratch_path
 
 # A word is a run of anything but space and the controls tab to carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -29,18 +28,6 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    Later steps start from the written rows, so a lost executor costs no
-    recomputation and rows keep whatever ids they were given.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def text_of(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import tables, vectors
+from eventlens.storage import store
 
 SHARD_ROWS = 8192
 _LEAF_ROWS = 256
@@ -108,7 +109,7 @@ def top_products(embeddings: DataFrame, k: int = 5, every: int = 50, scale: int
         return BallTree(ids, matrix, k)
 
     own = vectors.home(shards)
-    first = tables.store(vectors.search(whole, queries, shards, F.array(own), build), "first-shard")
+    first = store(vectors.search(whole, queries, shards, F.array(own), build), "first-shard")
     reached = (first.groupBy("query_id").agg(F.min("score").alias("_least"), F.count("*").alias("_n"))
                .where(F.col("_n") == k))
     informed = (queries.drop("bound").join(reached, F.col("vec_id") == F.col("query_id"), "left")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm import tables
+from eventlens.storage import store
 
 # Given ids and a matrix of vectors, returns a function from query ids, their
 # matrix and bounds to arrays (query number, vector id, score).
@@ -31,7 +31,7 @@ def usable(embeddings: DataFrame, vec_id: str, vector: str) -> DataFrame:
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (embeddings.where(F.col(vec_id).isNotNull() & (F.size(vector) > 0) & finite)
             .groupBy(F.col(vec_id).cast("long").alias("vec_id")).agg(F.min(value).alias("vector")))
-    return tables.store(rows, "vectors")
+    return store(rows, "vectors")
 
 
 def _matrix(batches: list[pa.RecordBatch]) -> np.ndarray:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm import tables
 from eventlens.session import scratch_path
+from eventlens.storage import store
 
 LEAST_REVISIT = 100  # bytes; shorter payloads are always stored in full
 RECORDS_PER_FILE = 2000
@@ -187,7 +188,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     read; revisits take over the length of the response with their digest.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    entries = tables.store(files.select("path", "content").mapInArrow(_runs, _ENTRY), "index-runs")
+    entries = store(files.select("path", "content").mapInArrow(_runs, _ENTRY), "index-runs")
     sizes = (entries.where("record_type = 'response'").groupBy(F.col("payload_digest").alias("_digest"))
              .agg(F.max("payload_bytes").alias("_bytes")))
     revisits = entries.where("record_type = 'revisit'").join(
