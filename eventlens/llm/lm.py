@@ -2,25 +2,25 @@
 
 One pass over the texts packs word and word-pair counts into arrays, dealt over
 buckets by hash. Each bucket adds up its counts and turns them into a segment of
-a log-frequency Bloom filter. Texts are then scored with the filter alone: the
-chance of a word is its pair count with the word before, mixed with its own
-frequency. The weight of the latter depends on how frequent the word before is
-and equals the share of pairs behind such words that occur only once. The text
-as a whole follows either this chain or plain word frequencies, at even odds.
-
-The filter resolves relative frequencies down to ``1 / RESOLUTION``. No more
-than ``RESOLUTION`` word pairs can be that frequent, which bounds what is
-broadcast at every corpus size; in corpora of up to ``RESOLUTION`` words it
-holds every pair.
+a log-frequency Bloom filter, which holds every word and every pair. The filter
+grows with the corpus, so it is broadcast in slices of bounded size; each slice
+adds the levels of its own n-grams to every text. Texts are then scored with
+these levels alone: the chance of a word is its pair count with the word before,
+mixed with its own frequency. The weight of the latter depends on how frequent
+the word before is and equals the share of pairs behind such words that occur
+only once. The text as a whole follows either this chain or plain word
+frequencies, at even odds.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +30,7 @@ from eventlens.llm.ngram_filter import (KEY_BITS, LEVEL_COUNTS, NgramFilter, bui
 from eventlens.llm.words import blocks, mix, text_buffers, word_hashes
 from eventlens.storage import store
 
-RESOLUTION = 1 << 27
+SLICE_BYTES = 1 << 27  # of the filter, broadcast together
 UNSEEN = 0.1       # added to every word's count
 _BLOCK = 8 << 20   # bytes of text packed together
 _BUCKET_TOKENS = 1 << 20
@@ -128,7 +128,7 @@ def _sum_up(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray
     return distinct, np.bincount(codes, np.concatenate([np.zeros(0), *times]), len(distinct)).astype(np.int64)
 
 
-def _count_bucket(table: pa.Table, least: int) -> pa.Table:
+def _count_bucket(table: pa.Table) -> pa.Table:
     """Counts of one bucket: sums for each text, and the bucket's filter segment."""
     out, parts, keys, key_times = [], [], [], []
     for row in table.to_pylist():
@@ -161,12 +161,9 @@ def _count_bucket(table: pa.Table, least: int) -> pa.Table:
         out.append({"block": block, "held": held, "docs": present.astype(np.uint32).tobytes(),
                     "sums": sums[present].tobytes(), "known": seen[present].astype(np.uint32).tobytes()})
     pairs, pair_counts = _sum_up(keys, key_times)
-    frequent = pair_counts >= least
-    often = counts >= least
-    _, single = split_hashes(_single(words[often]), 1)
+    _, single = split_hashes(_single(words), 1)
     out.append({"bucket": table["bucket"][0].as_py(), "tokens": int(counts.sum()), "distinct_words": len(words),
-                "segment": build_segment(np.concatenate([single, pairs[frequent]]),
-                                         np.concatenate([counts[often], pair_counts[frequent]]))})
+                "segment": build_segment(np.concatenate([single, pairs]), np.concatenate([counts, pair_counts]))})
     types = {"long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
     return pa.Table.from_pylist(out, pa.schema([(n, types[t]) for n, t in
                                                 (c.split() for c in _COUNTED.split(", "))]))
@@ -184,42 +181,88 @@ def _add_up_block(table: pa.Table) -> pa.Table:
     return pa.table({"row_key": keys, "log_counts": sums, "n_known": known})
 
 
+def _levels(texts: pa.Array, counts: NgramFilter) -> pa.Array:
+    """Compressed levels of each text's tokens and pairs, 0 for those of other slices."""
+    made = []
+    _, offsets = text_buffers(texts)
+    for row, end in blocks(offsets):
+        tokens, firsts = _tokens(texts[row:end])
+        levels = np.zeros((len(tokens), 2), np.uint8)
+        for column, hashes in enumerate((_single(tokens), _pairs(tokens, firsts)[1])):
+            inside = counts.covers(hashes)
+            distinct, codes = np.unique(hashes[inside], return_inverse=True)
+            levels[inside, column] = counts.levels(distinct)[codes]
+        made += [zlib.compress(levels[a:b].tobytes(), 1) for a, b in zip(firsts, firsts[1:])]
+    return pa.array(made, pa.binary())
+
+
+def _slices(sizes: np.ndarray, slice_bytes: int) -> list[tuple[int, int]]:
+    """Ranges of segments with up to ``slice_bytes`` each; a larger segment stands alone."""
+    ends = np.append(0, np.cumsum(sizes))
+    return list(blocks(ends, slice_bytes))
+
+
+def _text_levels(rows: DataFrame, counted: DataFrame, buckets: int, slice_bytes: int) -> DataFrame:
+    """Each of ``rows`` with its ``levels`` from every slice of the filter."""
+    spark = rows.sparkSession
+    segments = counted.where("segment is not null")
+    empty = build_segment(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    lengths = segments.select("bucket", F.length("segment").alias("size")).toArrow()
+    sizes = np.full(buckets, len(empty))
+    sizes[lengths["bucket"].to_numpy()] = lengths["size"].to_numpy()
+
+    def probed(first: int, end: int) -> DataFrame:
+        made = segments.where(F.col("bucket").between(first, end - 1)).select("bucket", "segment").toArrow()
+        held = dict(zip(made["bucket"].to_pylist(), made["segment"].to_pylist()))
+        del made
+        counts = tables.broadcast_value(
+            spark, NgramFilter([held.pop(b, empty) for b in range(first, end)], first, buckets))
+        levels = F.arrow_udf(lambda texts: _levels(texts, counts.value), "binary")
+        found = store(rows.select("doc_id", "held", "row_key", levels("text").alias("levels")), "text-levels")
+        counts.destroy()
+        return found
+
+    parts = [probed(*s) for s in _slices(sizes, slice_bytes)]
+    if len(parts) == 1:
+        return parts[0].withColumn("levels", F.array("levels"))
+    # Rows alike in id and text share a key and have the same levels.
+    every = reduce(DataFrame.union, [p.withColumn("slice", F.lit(i)) for i, p in enumerate(parts)])
+    merged = every.groupBy("row_key").agg(
+        F.first("doc_id").alias("doc_id"), F.first("held").alias("held"),
+        F.count(F.when(F.col("slice") == 0, 1)).cast("int").alias("copies"),
+        *[F.max(F.when(F.col("slice") == i, F.col("levels"))).alias(f"levels_{i}") for i in range(len(parts))])
+    merged = merged.select("doc_id", "held", "row_key", F.array(*[f"levels_{i}" for i in range(len(parts))])
+                           .alias("levels"), F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy"))
+    return store(merged.drop("copy"), "merged-levels")
+
+
+def _unite(levels: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Where texts start; levels of each token, of the one before and of both; for some texts at a time."""
+    texts = [reduce(np.maximum, [np.frombuffer(zlib.decompress(p.as_py()), np.uint8) for p in parts.values])
+             for parts in levels]
+    ends = np.append(0, np.cumsum([len(t) for t in texts])).astype(np.int64)
+    for row, end in blocks(ends):
+        own, together = np.concatenate(texts[row:end]).reshape(-1, 2).T
+        firsts = (ends[row:end + 1] - ends[row]) // 2
+        previous = np.append(own[-1:], own[:-1])
+        previous[firsts[:-1]] = own[firsts[1:] - 1]  # the end mark stands before a text, too
+        yield firsts, own, previous, together
+
+
 class Model:
-    """Smoothed word probabilities read from the filter.
+    """Smoothed word probabilities read from levels.
 
     ``total`` is what word counts are divided by; ``own_weight`` is the weight
     of a word's own frequency, by the level of the word before.
     """
 
-    def __init__(self, counts: NgramFilter, total: float = 1.0, own_weight: np.ndarray | None = None) -> None:
-        self.counts, self.total, self.own_weight = counts, total, own_weight
-
-    def _levels(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """Where texts start; levels of each token, of the one before and of both."""
-        tokens, firsts = _tokens(texts)
-        words, codes = np.unique(np.append(tokens, _END), return_inverse=True)
-        single = self.counts.levels(_single(words))
-        own, previous = single[codes[:-1]], np.append(single[codes[-1]], single[codes[:-2]])
-        previous[firsts[:-1]] = single[codes[-1]]
-        pairs, codes = np.unique(_pairs(tokens, firsts)[1], return_inverse=True)
-        return firsts, own, previous, self.counts.levels(pairs)[codes]
-
-    def contexts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens behind words of each level, and those whose pair is unique."""
-        seen = np.zeros((2, len(LEVEL_COUNTS)), np.int64)
-        _, offsets = text_buffers(texts)
-        for row, end in blocks(offsets):
-            _, _, previous, together = self._levels(texts[row:end])
-            seen[0] += np.bincount(previous, minlength=seen.shape[1])
-            seen[1] += np.bincount(previous[together <= 1], minlength=seen.shape[1])
-        return seen[0], seen[1]
-
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def __init__(self, total: float, own_weight: np.ndarray) -> None:
+        self.total, self.own_weight = total, own_weight
+
+    def score(self, levels: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of tokens and log10 probability of each whole text."""
         sizes, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
-        _, offsets = text_buffers(texts)
-        for row, end in blocks(offsets):
-            firsts, own, previous, together = self._levels(texts[row:end])
+        for firsts, own, previous, together in _unite(levels):
             alone = (LEVEL_COUNTS[own] + UNSEEN) / self.total
             # A pair is never more frequent than its first word, whatever rounding says.
             behind = LEVEL_COUNTS[np.minimum(together, previous)] / np.maximum(1, LEVEL_COUNTS[previous])
@@ -231,15 +274,18 @@ class Model:
         return np.concatenate(sizes), np.concatenate(scores)
 
 
-def _weigh_contexts(trained: DataFrame, counts: Broadcast) -> np.ndarray:
+def _weigh_contexts(trained: DataFrame) -> np.ndarray:
     """Weight of a word's own frequency behind words of each level."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, unique = Model(counts.value).contexts(batch["text"])
-            yield pa.RecordBatch.from_pydict({"level": np.arange(len(seen)), "seen": seen, "once": unique})
+            seen = np.zeros((2, len(LEVEL_COUNTS)), np.int64)
+            for _, _, previous, together in _unite(batch["levels"]):
+                seen[0] += np.bincount(previous, minlength=seen.shape[1])
+                seen[1] += np.bincount(previous[together <= 1], minlength=seen.shape[1])
+            yield pa.RecordBatch.from_pydict({"level": np.arange(seen.shape[1]), "seen": seen[0], "once": seen[1]})
 
-    sums = (trained.select("text").mapInArrow(count, "level long, seen long, once long")
+    sums = (trained.select("levels").mapInArrow(count, "level long, seen long, once long")
             .groupBy("level").agg(F.sum("seen").alias("seen"), F.sum("once").alias("once")).toArrow())
     weights = np.ones(len(LEVEL_COUNTS))
     seen, once = sums["seen"].to_numpy(), sums["once"].to_numpy()
@@ -247,7 +293,7 @@ def _weigh_contexts(trained: DataFrame, counts: Broadcast) -> np.ndarray:
     return weights
 
 
-def score(docs: DataFrame, folds: int = 10, resolution: int = RESOLUTION,
+def score(docs: DataFrame, folds: int = 10, slice_bytes: int = SLICE_BYTES,
           doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every whole text with a model of the texts outside the held-out fold.
 
@@ -265,23 +311,17 @@ def score(docs: DataFrame, folds: int = 10, resolution: int = RESOLUTION,
     rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
     count = F.arrow_udf(lambda t: pa.array(np.diff(_tokens(t)[1])), "bigint")
     total = rows.where("not held").select(F.sum(count("text"))).first()[0] or 0
-    least = max(1, -(-total // resolution))
     buckets = 1 + total // _BUCKET_TOKENS
     packed = rows.select("held", "row_key", "text").mapInArrow(lambda b: _packed(b, buckets), _PACKED)
-    counted = store(packed.groupBy("bucket").applyInArrow(
-        lambda t: _count_bucket(t, least), _COUNTED), "word-counts")
-    made = counted.where("segment is not null").select("bucket", "tokens", "distinct_words", "segment").toArrow()
-    segments = dict(zip(made["bucket"].to_pylist(), made["segment"].to_pylist()))
-    empty = build_segment(np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    distinct = sum(made["distinct_words"].to_pylist())
-    counts = tables.broadcast_value(spark, NgramFilter([segments.pop(b, empty) for b in range(buckets)]))
-    del made
+    counted = store(packed.groupBy("bucket").applyInArrow(_count_bucket, _COUNTED), "word-counts")
+    distinct = counted.select(F.sum("distinct_words")).first()[0] or 0
     whole = total + UNSEEN * (distinct + 1)
-    weights = _weigh_contexts(rows.where("not held"), counts)
+    levels = _text_levels(rows, counted, buckets, slice_bytes)
+    weights = _weigh_contexts(levels.where("not held"))
     offset = float(np.log10(whole))
 
-    def scores(texts: pa.Array) -> pa.Array:
-        sizes, values = Model(counts.value, whole, weights).score(texts)
+    def scores(found: pa.Array) -> pa.Array:
+        sizes, values = Model(whole, weights).score(found)
         return pa.StructArray.from_arrays([pa.array(sizes), pa.array(values)], ["n_tokens", "score"])
 
     # Rows alike in id and text share a key; the mean over them is the value of each.
@@ -289,9 +329,8 @@ def score(docs: DataFrame, folds: int = 10, resolution: int = RESOLUTION,
             .groupBy("block").applyInArrow(_add_up_block, "row_key long, log_counts double, n_known long")
             .groupBy("row_key").agg(F.avg("log_counts").alias("log_counts"), F.max("n_known").alias("n_known")))
     scored = F.arrow_udf(scores, "struct<n_tokens: bigint, score: double>")
-    chances = store(rows.withColumn("s", scored("text")).select("doc_id", "held", "row_key", "s.*"),
-                    "text-scores")
-    counts.destroy()
+    chances = levels.select("doc_id", "held", "row_key", scored("levels").alias("s")).select(
+        "doc_id", "held", "row_key", "s.*")
     return (chances.join(base, "row_key")
             .select("doc_id", F.col("held").alias("held_out"), "n_tokens", "n_known",
                     F.lit(total).cast("long").alias("train_tokens"),

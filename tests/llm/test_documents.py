@@ -7,6 +7,8 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventlens.llm import bpe, linededup, lm, mixing, neardup, toxicity
@@ -157,6 +159,25 @@ def test_language_model_scores(spark, corpus):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_keeps_every_word_in_slices(spark, corpus, monkeypatch):
+    monkeypatch.setattr(lm, "_BUCKET_TOKENS", 2_000)
+    whole = lm.score(frame(spark, corpus)).collect()
+    sliced = lm.score(frame(spark, corpus), slice_bytes=8_000).collect()
+    assert sorted(map(str, sliced)) == sorted(map(str, whole))
+    # Every trained word and pair has a level, those seen once included.
+    tokens = lm._tokens(pa.array([t for _, t, _ in corpus]))
+    hashes = np.concatenate([lm._single(tokens[0]), lm._pairs(*tokens)[1]])
+    row = {"bucket": 0, "block": 0, "held": False, "row_keys": None}
+    words, spread = np.unique(tokens[0], return_counts=True)
+    pairs, times = np.unique(lm._pairs(*tokens)[1], return_counts=True)
+    keys = lm.split_hashes(pairs, 1)[1]
+    row |= {"words": words.tobytes(), "spread": lm._pack(np.ones(len(words), int)),
+            "docs": lm._pack(np.zeros(len(words), int)), "times": lm._pack(spread), "pair_times": lm._pack(times),
+            "low": keys.astype(np.uint32).tobytes(), "high": (keys >> np.uint64(32)).astype(np.uint8).tobytes()}
+    segment = lm._count_bucket(pa.Table.from_pylist([row]))["segment"].to_pylist()[-1]
+    assert lm.NgramFilter([segment]).levels(hashes).min() >= 1
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults stand in for toxic words.
     rng = random.Random(8)
