@@ -74,6 +74,6 @@ def similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndar
     equal = a.shape[-1] - above - below
     # P(a > b) = u - v J, P(a < b) = v - u J, P(a = b) = J.
     m = a.shape[-1]
-    spread = u ** 2 * (equal + above) + v ** 2 * (equal + below)
+    spread = u ** 2 * (equal + below) + v ** 2 * (equal + above)
     root = (spread) ** 2 - 4 * m * equal * (u * v) ** 2
     return (spread - np.sqrt(np.maximum(0, root))) / (2 * m * u * v)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from eventlens.llm import bpe, linededup, lm, mixing, neardup, toxicity
+from eventlens.llm import bpe, linededup, lm, mixing, neardup, sketch, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -76,6 +76,20 @@ def test_near_duplicates_equal_all_pairs(spark, corpus, block):
     assert {r.doc_id for r in kept.collect()} == {None, *expected.values()}
 
 
+def test_truncated_copies_at_the_threshold_are_linked():
+    # 100 distinct shingles and a copy with the first 80 of them.
+    pairs = 1000
+    texts = [" ".join(f"w{i}x{k}" for k in range(n)) for i in range(pairs) for n in (104, 84)]
+    sets, starts = sketch.shingle_sets(pa.array(texts), 5)
+    sizes = np.diff(starts)
+    registers = sketch.registers(sets, starts, 112)
+    guess = sketch.similarity(registers[::2], registers[1::2], sizes[::2], sizes[1::2])
+    assert abs(guess.mean() - 0.8) < 0.04
+    assert np.allclose(guess, sketch.similarity(registers[1::2], registers[::2], sizes[1::2], sizes[::2]))
+    left, right = neardup.linked_pairs(np.arange(2 * pairs), pa.array(texts), 5, 80)
+    assert sorted(zip(left, right)) == [(i, i + 1) for i in range(0, 2 * pairs, 2)]
+
+
 def test_mix_reaches_targets_and_drops_nothing(spark, corpus):
     docs = frame(spark, corpus)
     plan = mixing.plan_mix(docs).collect()
