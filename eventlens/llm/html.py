@@ -1,19 +1,21 @@
 """Main text of web pages by templates deduced from pages of the same host.
 
-A page is read as a sequence of elements, each named by its path of structural
-tags and class names. Elements with the same occurrence vector, that is the same
-number of occurrences on every page of a host, form an equivalence class; a
-fingerprint of the vector finds them without bringing a host's pages together.
-Classes that nest in the class of the page body make up the host's template. Its
-slot with the article is extracted from each page, less any part that its markup
-names as menu, notice, advert, form, comment or the like.
+A page is read as a sequence of elements and texts, each named by its path of
+structural tags and class names. Those that occur on the same pages of a host
+form an equivalence class; a fingerprint of these pages finds the classes without
+bringing a host's pages together. Classes of several members that reach over most
+pages are the host's template, so their texts are left out, whatever their markup
+is called. What varies in the article's element, or in the whole page where there
+is none, is the article. Menus, forms and comments are left out by their markup,
+and so are parts beside the article that are named as notice, advert or the like.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -36,35 +38,41 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 _STRUCTURE = {"html", "head", "body", "main", "article", "section", "div", "nav", "header", "footer", "aside",
               "form", "menu", "dialog", "ul", "ol", "dl", "table", "figure", "button", "select", "fieldset"}
 _ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "fieldset"}
-# Words in class names, ids and roles of parts that are not the article.
+# Words in class names, ids and roles of readers' comments, wherever they stand.
+_COMMENTS = re.compile(r"(?:^|\s)(?:comments?|comments?-(?:list|area|section)|disqus_thread|respond)(?=$|\s)", re.I)
+# Names of parts of the article, such as its header.
+_OWN_NAMES = re.compile(r"(?:^|\s)(?:entry|post|article|content|story)(?=$|[\s_-])", re.I)
+# Words in class names, ids and roles of parts beside the article.
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|"
-    r"popup|modal|newsletter|subscribe|sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|footer|header|"
+    r"popup|modal|newsletter|subscribe|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|header|"
     r"masthead|comments?|disqus|respond|replies|reply|related|share|sharing|social|widget|toolbar|pagination|"
     r"pager|login|signup|search|complementary|contentinfo)(?=$|[\s_-])", re.I)
 
 
 def _is_aside(tag: str, names: str, in_article: bool) -> bool:
-    if tag in ("html", "body", "main"):
+    if tag in ("html", "body", "main", "article"):
         return False
     if tag in _ASIDE_TAGS or (tag == "header" and not in_article):
         return True
-    return bool(names) and bool(_ASIDE_NAMES.search(names))
+    if _COMMENTS.search(names):
+        return True
+    return not in_article and bool(_ASIDE_NAMES.search(names)) and not _OWN_NAMES.search(names)
 
 
 class Page:
     """Texts of a page with the path of the element that holds each."""
 
     def __init__(self, html: str) -> None:
-        self.paths: dict[str, int] = defaultdict(int)  # occurrences of each element
-        self.texts: list[tuple[str, str]] = []
+        self.paths: set[str] = set()
+        blocks: list[tuple[str, list[str]]] = [("", [])]
         open_elements: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, aside
         position, size = 0, len(html)
         while position <= size:
             match = _MARKUP.search(html, position)
             start = match.start() if match else size
             if start > position and not open_elements[-1][2]:
-                self.texts.append((open_elements[-1][1], unescape(html[position:start])))
+                blocks[-1][1].append(unescape(html[position:start]))
             if not match:
                 break
             position = match.end() if match.end() > match.start() else match.end() + 1
@@ -76,15 +84,16 @@ class Page:
                     close = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(html, position)
                     position = close.end() if close else size + 1
                 continue
-            if tag not in _INLINE and not open_elements[-1][2]:
-                self.texts.append((open_elements[-1][1], " "))
             if tag not in _STRUCTURE:
+                if tag not in _INLINE:
+                    blocks.append((open_elements[-1][1], []))
                 continue
             if match["end"]:
                 for depth in range(len(open_elements) - 1, 0, -1):
                     if open_elements[depth][0] == tag:
                         del open_elements[depth:]
                         break
+                blocks.append((open_elements[-1][1], []))
                 continue
             names = " ".join("".join(n) for n in _NAMES.findall(match["attributes"]))
             _, above, aside = open_elements[-1]
@@ -93,94 +102,109 @@ class Page:
             own = re.sub(r"\d+", "0", ".".join([tag, *names.lower().split()]))
             path = f"{above}/{own.replace('/', '')}"
             open_elements.append((tag, path, aside))
+            blocks.append((path, []))
             if not aside:
-                self.paths[path] += 1
+                self.paths.add(path)
+        joined = ((path, " ".join("".join(parts).split())) for path, parts in blocks if parts)
+        self.texts = [(path, text) for path, text in joined if text]
 
     def sizes(self) -> dict[str, int]:
         """Characters of text in each element, all that it holds included."""
         sizes: dict[str, int] = defaultdict(int)
         for path, text in self.texts:
-            length = len(text.strip())
-            while length and path:
+            length = len(text)
+            while path:
                 sizes[path] += length
                 path = path.rpartition("/")[0]
         return sizes
 
-    def text(self, slot: str) -> str:
-        """Text of a slot: white space made single, blocks parted by one space."""
+    def text(self, slot: str, constant: set[int]) -> str:
+        """Text below a slot but for constant ones: white space made single, blocks parted by one space."""
         below = slot + "/"
-        return " ".join("".join(t for p, t in self.texts if p == slot or p.startswith(below)).split())
+        return " ".join(t for p, t in self.texts if (not slot or p == slot or p.startswith(below))
+                        and not (constant and text_key(p, t) in constant))
+
+
+def text_key(path: str, text: str) -> int:
+    """Number of a text at its place in the page."""
+    return int.from_bytes(blake2b(f"{path}\n{text}".encode(errors="replace"), digest_size=8).digest(), signed=True)
 
 
 def choose_slot(sizes: dict[str, int]) -> str:
     """Path of the element that holds the article, given text sizes by path.
 
     An article element is taken where there is one, then a main element;
-    otherwise the deepest element that still holds most of the page's text.
+    otherwise the whole page, since any part of it can hold article text.
     """
     for tag in ("article", "main"):
         named = [p for p in sizes if re.match(rf"{tag}(\.|$)", p.rpartition("/")[2]) and f"/{tag}" not in
                  p.rpartition("/")[0]]
         if named:
             return max(named, key=lambda p: (sizes[p], p))
-    slot, total = "", sum(n for p, n in sizes.items() if p.count("/") == 1)
-    while True:
-        inner = [p for p in sizes if p.rpartition("/")[0] == slot]
-        best = max(inner, key=lambda p: (sizes[p], p), default=None)
-        if best is None or sizes[best] < 0.7 * max(1, total):
-            return slot
-        slot = best
+    return ""
 
 
-_ELEMENTS = "host string, path string, pages long, vector long, chars long"
+_TOKENS = "host string, path string, text_key long, pages long, vector long, seen long, chars long"
+# A host with fewer different pages shows no template in its texts.
+_LEAST_PAGES = 3
 
 
-def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Elements of each host, summed within a batch."""
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Elements and texts of each host, summed within a batch.
+
+    Texts have a ``text_key``, elements none. ``vector`` adds up a number for
+    each page; ``seen`` has a bit for each, to tell pages from their copies.
+    """
     for batch in batches:
-        sums: dict[tuple[str, str], list[int]] = {}
+        sums: dict[tuple[str, str | None, int | None], list[int]] = {}
         for host, page_key, html in zip(*(batch[c].to_pylist() for c in ("host", "page_key", "html"))):
             page = Page(html)
             sizes = page.sizes()
-            for path, times in page.paths.items():
-                entry = sums.setdefault((host, path), [0, 0, 0])
+            tokens = [((host, path, None), sizes.get(path, 0)) for path in page.paths]
+            tokens += [((host, None, key), 0) for key in {text_key(*t) for t in page.texts}]
+            number = page_key & 0x7FFFFFFF
+            bit = 1 << (page_key >> 32) % 63
+            for token, chars in tokens:
+                entry = sums.setdefault(token, [0, 0, 0, 0])
                 entry[0] += 1
-                entry[1] ^= hash((page_key, times))
-                entry[2] += sizes.get(path, 0)
-        columns = list(zip(*((*key, *values) for key, values in sums.items()))) or [()] * 5
-        types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+                entry[1] += number
+                entry[2] |= bit
+                entry[3] += chars
+        columns = list(zip(*((*key, *values) for key, values in sums.items()))) or [()] * 7
+        types = [pa.string(), pa.string(), *[pa.int64()] * 5]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                         ["host", "path", "pages", "vector", "chars"])
+                                         [c.split()[0] for c in _TOKENS.split(", ")])
 
 
 def _template(table: pa.Table) -> pa.Table:
-    """The article's slot in a host's template."""
+    """The article's slot in a host's template, and the texts of the template."""
     rows = table.to_pylist()
-    most = max(r["pages"] for r in rows)
-    classes: dict[int, list[dict]] = defaultdict(list)
-    for row in rows:
-        classes[row["vector"]].append(row)
-    # Valid classes reach over most pages; their elements nest in one another by path.
-    valid = {r["path"]: r["chars"] for members in classes.values() if 2 * members[0]["pages"] >= most
-             for r in members}
-    nested = {p: n for p, n in valid.items() if p.count("/") == 1 or p.rpartition("/")[0] in valid}
-    return pa.table({"host": [rows[0]["host"]], "slot": [choose_slot(nested)]})
+    classes = Counter((r["pages"], r["vector"]) for r in rows)
+    texts = [r["text_key"] for r in rows if r["text_key"] is not None and r["seen"].bit_count() >= _LEAST_PAGES
+             and classes[r["pages"], r["vector"]] > 1]
+    slot = choose_slot({r["path"]: r["chars"] for r in rows if r["path"] is not None})
+    return pa.table({"host": [rows[0]["host"]], "slot": [slot],
+                     "constant": pa.array([texts], pa.list_(pa.int64()))})
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """Slot of the article for each host, from rows ``(host, page_key, html)``."""
-    found = pages.mapInArrow(_elements, _ELEMENTS).groupBy("host", "path").agg(
-        F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.sum("chars").alias("chars"))
-    return found.groupBy("host").applyInArrow(_template, "host string, slot string")
+    """Template of each host, from rows ``(host, page_key, html)``."""
+    found = pages.mapInArrow(_tokens, _TOKENS).groupBy("host", "path", "text_key").agg(
+        F.sum("pages").alias("pages"), F.sum("vector").alias("vector"), F.bit_or("seen").alias("seen"),
+        F.sum("chars").alias("chars"))
+    # What few pages have is no template; without it, a host's tokens are no more than some pages hold.
+    whole = pages.where("html != ''").groupBy("host").agg(F.count("*").alias("most"))
+    common = found.join(whole, "host").where("2 * pages >= most").drop("most")
+    return common.groupBy("host").applyInArrow(_template, "host string, slot string, constant array<long>")
 
 
-def _texts(pages: pa.Array, slots: pa.Array) -> pa.Array:
+def _texts(pages: pa.Array, slots: pa.Array, constants: pa.Array) -> pa.Array:
     made = []
-    for html, slot in zip(pages.to_pylist(), slots.to_pylist()):
+    for html, slot, constant in zip(pages.to_pylist(), slots.to_pylist(), constants.to_pylist()):
         page = Page(html)
-        if slot is None or (slot and slot not in page.paths):
+        if not slot or slot not in page.paths:
             slot = choose_slot(page.sizes())  # a page unlike the others of its host
-        made.append(page.text(slot) if slot else " ".join("".join(t for _, t in page.texts).split()))
+        made.append(page.text(slot, set(constant or ())))
     return pa.array(made, pa.string())
 
 
@@ -193,11 +217,11 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html", into: str =
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     keyed = pages.withColumn("_host", host)
-    slots = templates(keyed.select(F.col("_host").alias("host"), F.xxhash64(url, html).alias("page_key"),
+    slots = templates(keyed.select(F.col("_host").alias("host"), F.xxhash64(html).alias("page_key"),
                                    tables.text_of(html).alias("html")))
-    slots = store(slots, "templates").withColumnRenamed("host", "_host").withColumnRenamed("slot", "_slot")
+    slots = store(slots, "templates").toDF("_host", "_slot", "_constant")
     text = F.arrow_udf(_texts, "string")
-    return (keyed.join(slots, "_host", "left").withColumn(into, text(tables.text_of(html), F.col("_slot")))
+    return (keyed.join(slots, "_host", "left").withColumn(into, text(tables.text_of(html), F.col("_slot"), F.col("_constant")))
             .select(*[c for c in pages.columns if c != into], into))
 
 

@@ -79,6 +79,28 @@ def test_article_text(spark):
     assert html.extract(frame.limit(0)).count() == 0
 
 
+def test_whole_articles_without_repeated_parts(spark):
+    # Invented pages: a menu without a telling name, and article parts whose names resemble those of other parts.
+    def pages(host, body):
+        return [(i, f"http://{host}/{i}", f"<html><body><div class=b7><a>Home</a><p>Call us</div>{body.format(i)}</body></html>")
+                for i in range(5)]
+    bodies = {
+        "a.example": ("<article class='post no-sidebar'><div class='entry-header'><h1>Title {0}</h1></div><p>text {0}"
+                      "<section id='side-effects'>Nausea {0}</section></article>", "Title {0} text {0} Nausea {0}"),
+        "b.example": ("<div><p>Lead {0}</p><ul><li>a much longer list of points that holds most of the text {0}</ul></div>"
+                      "<div>Second part {0}</div>",
+                      "Lead {0} a much longer list of points that holds most of the text {0} Second part {0}"),
+        "c.example": ("<div class='content-sidebar-wrap'><main><p>Body {0}</main></div>", "Body {0}"),
+    }
+    rows = [r for host, (body, _) in bodies.items() for r in pages(host, body)]
+    copies = [(i, f"http://d.example/{i}", "<div><p>the same<p>page again</div>") for i in range(4)]
+    got = html.extract(spark.createDataFrame(rows + copies, "page_id long, url string, html string")).collect()
+    for row in got:
+        host = row.url.split("/")[2]
+        assert row.text == ("the same page again" if host == "d.example" else bodies[host][1].format(row.page_id))
+    assert len(got) == len(rows + copies)
+
+
 def test_archives_round_trip(spark):
     long, tricky = "q" * 200, "WARC/1.1\r\n\r\nContent-Length: 7\r\n\r\n" * 9
     rows = [(1, "http://b.example/x", long), (2, None, long), (2, "http://a.example/\r\ny", "é"), (None, "z", None),
