@@ -2,16 +2,21 @@
 
 Lines are grouped into chunks whose borders depend on content alone: a rolling
 hash over the hashes of neighbouring lines ends a chunk, and a long line stands
-by itself. A passage is therefore cut the same way wherever it was pasted.
+by itself. A passage is therefore cut the same way wherever it was pasted. Each
+line is a chunk unless larger ones are asked for, which take less room but miss
+passages that hold no whole chunk.
 Chunks whose hash occurs more than once are compared byte by byte; the first
-occurrence in order of document id stays, the others are removed.
+occurrence in order of document id stays. The others are extended line by line
+as far as the chunks around them agree with those around the first occurrence,
+and joined into runs. Runs of some length are removed. Each line removed thus has
+an equal one further ahead, and the foremost of these stays.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import tables
@@ -19,15 +24,22 @@ from eventlens.llm.words import blocks, mix, text_buffers, word_hashes
 from eventlens.storage import store
 
 _NEWLINE = np.arange(256) == 10
-_SPANS = "array<struct<first: bigint, last: bigint, hash: bigint>>"
-_SPAN_TYPE = pa.struct([("first", pa.int64()), ("last", pa.int64()), ("hash", pa.int64())])
+_CHUNK = ("first", "last", "hash", "start", "end")
+_CHUNKS = f"array<struct<{', '.join(f'{c}: bigint' for c in _CHUNK)}>>"
+_CHUNK_TYPE = pa.struct([(c, pa.int64()) for c in _CHUNK])
+_RUNS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
+# Bytes of the lines at the beginning of one list that another list begins with, too.
+_COMMON = """aggregate(zip_with({0}, {1}, (x, y) -> if(x.hash = y.hash, x.size + 1L, null)),
+    named_struct('size', 0L, 'on', true),
+    (s, x) -> named_struct('size', s.size + if(s.on, coalesce(x, 0L), 0L), 'on', s.on and x is not null), s -> s.size)"""
 
 
-def line_chunks(texts: pa.Array, long_line: int, least: int, lines_per_chunk: int) -> pa.Array:
-    """Byte spans and hashes of the chunks with at least ``least`` bytes.
+def line_chunks(texts: pa.Array, long_line: int, lines_per_chunk: int) -> pa.Array:
+    """Byte spans and hashes of all chunks.
 
     A span reaches from the start of its first line to the start of the line
-    after its last one. Empty lines belong to the chunk before them.
+    after its last one. Empty lines belong to the chunk before them. ``start``
+    and ``end`` span the neighbouring chunks as well.
     """
     data, offsets = text_buffers(texts)
     lists = []
@@ -36,7 +48,7 @@ def line_chunks(texts: pa.Array, long_line: int, least: int, lines_per_chunk: in
         hashes, lines = word_hashes(texts[row:end], _NEWLINE)
         if not len(hashes):
             lists.append(pa.ListArray.from_arrays(pa.array(np.zeros(end - row + 1), pa.int32()),
-                                                  pa.array([], _SPAN_TYPE)))
+                                                  pa.array([], _CHUNK_TYPE)))
             continue
         inside = part != 10
         begins = inside.copy()
@@ -55,15 +67,36 @@ def line_chunks(texts: pa.Array, long_line: int, least: int, lines_per_chunk: in
         firsts = np.append(0, lasts[:-1] + 1)
         place = np.arange(len(hashes), dtype=np.uint64) - np.repeat(firsts, lasts - firsts + 1).astype(np.uint64)
         sums = np.add.reduceat(mix(hashes + place), firsts)
-        keep = nexts[lasts] - starts[firsts] >= least
-        owner = document[firsts][keep]
-        base = bounds[owner]
+        owner = document[firsts]
+        begin, stop = starts[firsts] - bounds[owner], nexts[lasts] - bounds[owner]
+        same = owner[1:] == owner[:-1]
+        start = np.append(begin[:1], np.where(same, begin[:-1], begin[1:]))
+        stretch = np.append(np.where(same, stop[1:], stop[:-1]), stop[-1:])
         spans = pa.StructArray.from_arrays(
-            [pa.array(starts[firsts][keep] - base), pa.array(nexts[lasts][keep] - base),
-             pa.array(sums[keep].view(np.int64))], ["first", "last", "hash"])
+            [pa.array(c) for c in (begin, stop, sums.view(np.int64), start, stretch)], list(_CHUNK))
         ends = np.searchsorted(owner, np.arange(end - row + 1))
         lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spans))
-    return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(_SPAN_TYPE))
+    return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(_CHUNK_TYPE))
+
+
+def _runs(pieces: pa.Array, least: int) -> pa.Array:
+    """Joined spans of at least ``least`` bytes from each row's ascending pieces.
+
+    A short piece whose surroundings differ from those of its first occurrence
+    isn't ``sure``: it can be any common line and only fills gaps within a run.
+    """
+    made = []
+    for row in pieces.to_pylist():
+        runs, reach = [], -1
+        for piece in row:
+            if piece["first"] > reach:
+                runs.append([])
+            runs[-1].append(piece)
+            reach = max(reach, piece["last"])
+        sure = [[p for p in run if p["sure"]] for run in runs]
+        spans = [{"first": min(p["first"] for p in run), "last": max(p["last"] for p in run)} for run in sure if run]
+        made.append([s for s in spans if s["last"] - s["first"] >= least])
+    return pa.array(made, _RUNS)
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -85,36 +118,52 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(made, pa.string())
 
 
-def repeated_chunks(docs: DataFrame, long_line: int = 80, least: int = 80, lines_per_chunk: int = 2,
+def repeated_chunks(docs: DataFrame, long_line: int = 80, least: int = 80, lines_per_chunk: int = 1,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Byte spans to remove, as ``(row_key, spans)`` with one row per document."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                        F.xxhash64(doc_id, text).alias("row_key"))
-    chunks_of = F.arrow_udf(lambda t: line_chunks(t, long_line, least, lines_per_chunk), _SPANS)
+    chunks_of = F.arrow_udf(lambda t: line_chunks(t, long_line, lines_per_chunk), _CHUNKS)
     chunks = store(rows.select("row_key", F.explode(chunks_of(tables.text_of("text"))).alias("c"))
                    .select("row_key", "c.*"), "chunks")
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
     suspects = (chunks.join(repeated, "hash").groupBy("row_key")
-                .agg(F.collect_set(F.struct("first", "last")).alias("spans")))
+                .agg(F.collect_set(F.struct("first", "last", "start", "end")).alias("spans")))
     raw = F.encode("text", "UTF-8")
+
+    def lines(start: str, end: str) -> Column:
+        part = F.expr(f"substring(raw, {start} + 1, {end} - {start})").cast("string")
+        return F.transform(F.split(part, "\n"), lambda x: F.struct(
+            F.xxhash64(x).alias("hash"), F.octet_length(x).cast("long").alias("size")))
+
     pieces = (rows.join(suspects, "row_key").select("doc_id", "row_key", raw.alias("raw"),
                                                     F.explode("spans").alias("s"))
-              .select("doc_id", "row_key", "s.first", "s.last",
+              .select("doc_id", "row_key", "raw", "s.*")
+              .select("doc_id", "row_key", "first", "last", "end",
+                      F.reverse(lines("start", "first")).alias("before"), lines("last", "end").alias("after"),
                       # The last line of a text has no line end; leave it out everywhere.
                       F.rtrim(F.expr("substring(raw, first + 1, last - first)").cast("string"),
                               F.lit("\n")).alias("piece")))
     pieces = store(pieces, "repeated-chunks")
     place = F.struct("doc_id", "row_key", "first")
-    kept = pieces.groupBy("piece").agg(F.min(place).alias("kept"))
-    return (pieces.join(kept, "piece").where(~place.eqNullSafe(F.col("kept")))
-            .groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans")))
+    kept = pieces.groupBy("piece").agg(F.min(place).alias("kept"), F.min_by(F.struct("before", "after"), place)
+                                       .alias("around"))
+    later = pieces.join(kept, "piece").where(~place.eqNullSafe(F.col("kept")))
+    # The list before a chunk begins with the nothing behind its last line end.
+    back = F.greatest(F.lit(0), F.expr(_COMMON.format("before", "around.before")) - 1)
+    ahead = F.least(F.col("end") - F.col("last"), F.expr(_COMMON.format("after", "around.after")))
+    wide = later.select("row_key", (F.col("first") - back).alias("first"), (F.col("last") + ahead).alias("last"),
+                        ((back + ahead > 0) | (F.col("last") - F.col("first") >= least)).alias("sure"))
+    runs = F.arrow_udf(lambda p: _runs(p, least), "array<struct<first: bigint, last: bigint>>")
+    return (wide.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("first", "last", "sure"))).alias("pieces"))
+            .select("row_key", runs("pieces").alias("spans")).where(F.size("spans") > 0))
 
 
 def drop_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """Every row with repeated chunks cut out of its text, plus ``removed_spans``.
 
     ``removed_spans`` lists the cut byte ranges of the former text and is null
-    where nothing was cut. Shorter chunks than ``least`` bytes always stay. No
+    where nothing was cut. Shorter runs than ``least`` bytes always stay. No
     row is dropped: a text that only repeats others becomes empty. Null texts
     stay null. Rows alike in id and text count as one document.
     """

@@ -154,6 +154,25 @@ def test_repeated_chunks_stay_once(spark):
     assert set(got[7].text.split("\n")) == set(short.split("\n"))
 
 
+@pytest.mark.parametrize("size", [25, 70])
+def test_repeated_passages_of_short_lines_go_whole(spark, size):
+    rng = random.Random(size)
+
+    def lines(count):
+        return ["".join(rng.choice("abcdefgh ") for _ in range(size)) + "." for _ in range(count)]
+    common, rows, own = lines(1), [], {}
+    passages = [lines(300 // size) for _ in range(20)]
+    for i in range(60):
+        before, after = lines(3) + common, lines(3)
+        rows.append((i, "\n".join(before + passages[i % 20] + after), "a"))
+        own[i] = "\n".join(before + after) if i >= 20 else rows[-1][1]
+    got = {r.doc_id: r.text for r in linededup.drop_repeated(frame(spark, rows)).collect()}
+    # The line that all texts share may go where it touches a removed passage.
+    shared = common[0] + "\n"
+    assert {i: t.replace(shared, "") for i, t in got.items()} == {i: t.replace(shared, "") for i, t in own.items()}
+    assert shared in got[0]
+
+
 def test_language_model_scores(spark, corpus):
     got = lm.score(frame(spark, corpus)).collect()
     counts = Counter()
