@@ -121,8 +121,14 @@ class Page:
     def text(self, slot: str, constant: set[int]) -> str:
         """Text below a slot but for constant ones: white space made single, blocks parted by one space."""
         below = slot + "/"
+
+        def drops(path: str, text: str) -> bool:
+            # Articles can share headings; within them, a part must also be named as something else.
+            named = not slot or _ASIDE_NAMES.search(re.sub("[/.]", " ", path[len(slot):]))
+            return bool(named) and text_key(path, text) in constant
+
         return " ".join(t for p, t in self.texts if (not slot or p == slot or p.startswith(below))
-                        and not (constant and text_key(p, t) in constant))
+                        and not (constant and drops(p, t)))
 
 
 def text_key(path: str, text: str) -> int:

@@ -85,8 +85,8 @@ def test_whole_articles_without_repeated_parts(spark):
         return [(i, f"http://{host}/{i}", f"<html><body><div class=b7><a>Home</a><p>Call us</div>{body.format(i)}</body></html>")
                 for i in range(5)]
     bodies = {
-        "a.example": ("<article class='post no-sidebar'><div class='entry-header'><h1>Title {0}</h1></div><p>text {0}"
-                      "<section id='side-effects'>Nausea {0}</section></article>", "Title {0} text {0} Nausea {0}"),
+        "a.example": ("<article class='post no-sidebar'><div class='entry-header'><h1>Title {0}</h1></div><h2>Dose</h2><p>text {0}<div class='share'>Share this</div>"
+                      "<section id='side-effects'>Nausea {0}</section></article>", "Title {0} Dose text {0} Nausea {0}"),
         "b.example": ("<div><p>Lead {0}</p><ul><li>a much longer list of points that holds most of the text {0}</ul></div>"
                       "<div>Second part {0}</div>",
                       "Lead {0} a much longer list of points that holds most of the text {0} Second part {0}"),
