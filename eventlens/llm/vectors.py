@@ -97,3 +97,10 @@ def ranked(found: DataFrame, k: int, descending: bool) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(score, "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
+
+
+def is_finite(vector: str) -> Column:
+    """Whether a vector is there and holds neither nulls nor non-finite numbers; true if empty."""
+    value = F.col(vector).cast("array<double>")
+    bounded = (F.array_min(value) > float("-inf")) & (F.array_max(value) < float("inf"))
+    return F.coalesce((F.size(value) == 0) | ((F.size(F.array_compact(value)) == F.size(value)) & bounded), F.lit(False))
