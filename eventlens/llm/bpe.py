@@ -157,7 +157,8 @@ def round_trip(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
 
     Adds ``n_tokens``, ``ids_sha256`` (over the decimal ids joined by commas)
     and ``decoded_sha256`` (over the decoded bytes). The ids stay inside the
-    task, which saves moving several numbers per word between processes.
+    task, which saves moving several numbers per word between processes. A null
+    text counts as empty; repeated rows repeat their result.
     """
     shared = tables.broadcast_value(docs.sparkSession, ranks)
 
@@ -175,9 +176,9 @@ def round_trip(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
             [pa.array(counts, pa.int64()), pa.array(encoded, pa.string()),
              pa.array(decoded, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    made = docs.withColumn("_digests", digests(tables.text_of(text)))
-    return made.withColumns({c: F.col(f"_digests.{c}") for c in
-                             ("n_tokens", "ids_sha256", "decoded_sha256")}).drop("_digests")
+    made, = tables.unused(docs, "made")
+    return docs.withColumn(made, digests(tables.text_of(text))).withColumns(
+        {c: F.col(made)[c] for c in ("n_tokens", "ids_sha256", "decoded_sha256")}).drop(made)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

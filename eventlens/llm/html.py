@@ -27,7 +27,9 @@ from eventlens.storage import store
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)(?:>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)"
+    # Only after = do quotes hold a value. Nothing is tried twice, so a tag that never ends costs no more.
+    r"(?P<attributes>(?:[^<>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 # Elements whose content is never text of the page.
@@ -42,6 +44,10 @@ _ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "butt
 _COMMENTS = re.compile(r"(?:^|\s)(?:comments?|comments?-(?:list|area|section)|disqus_thread|respond)(?=$|\s)", re.I)
 # Names of parts of the article, such as its header.
 _OWN_NAMES = re.compile(r"(?:^|\s)(?:entry|post|article|content|story)(?=$|[\s_-])", re.I)
+# Names of parts that stand inside an article's element without being part of it.
+_INSERTS = re.compile(
+    r"(?:^|\s)(?:ads?|adverts?|advertisement|adsbygoogle|sponsored|promo|sidebar|newsletter|(?:cookie-)?notice|share|sharing|"
+    r"related(?:-(?:posts?|articles?|stories|links))?)(?=$|\s)", re.I)
 # Words in class names, ids and roles of parts beside the article.
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|"
@@ -55,7 +61,7 @@ def _is_aside(tag: str, names: str, in_article: bool) -> bool:
         return False
     if tag in _ASIDE_TAGS or (tag == "header" and not in_article):
         return True
-    if _COMMENTS.search(names):
+    if _COMMENTS.search(names) or (in_article and _INSERTS.search(names)):
         return True
     return not in_article and bool(_ASIDE_NAMES.search(names)) and not _OWN_NAMES.search(names)
 
@@ -65,14 +71,15 @@ class Page:
 
     def __init__(self, html: str) -> None:
         self.paths: set[str] = set()
-        blocks: list[tuple[str, list[str]]] = [("", [])]
-        open_elements: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, aside
+        self.above: list[int | None] = [None]  # by number of a structural element, the one that holds it
+        blocks: list[tuple[str, int, list[str]]] = [("", 0, [])]
+        open_elements: list[tuple[str, str, bool, int]] = [("", "", False, 0)]  # tag, path, aside, number
         position, size = 0, len(html)
         while position <= size:
             match = _MARKUP.search(html, position)
             start = match.start() if match else size
             if start > position and not open_elements[-1][2]:
-                blocks[-1][1].append(unescape(html[position:start]))
+                blocks[-1][2].append(unescape(html[position:start]))
             if not match:
                 break
             position = match.end() if match.end() > match.start() else match.end() + 1
@@ -86,32 +93,34 @@ class Page:
                 continue
             if tag not in _STRUCTURE:
                 if tag not in _INLINE:
-                    blocks.append((open_elements[-1][1], []))
+                    blocks.append((open_elements[-1][1], open_elements[-1][3], []))
                 continue
             if match["end"]:
                 for depth in range(len(open_elements) - 1, 0, -1):
                     if open_elements[depth][0] == tag:
                         del open_elements[depth:]
                         break
-                blocks.append((open_elements[-1][1], []))
+                blocks.append((open_elements[-1][1], open_elements[-1][3], []))
                 continue
             names = " ".join("".join(n) for n in _NAMES.findall(match["attributes"]))
-            _, above, aside = open_elements[-1]
+            outer, above, aside, holder = open_elements[-1]
             inside = "/article" in above or "/main" in above
             aside = aside or _is_aside(tag, names, inside)
             own = re.sub(r"\d+", "0", ".".join([tag, *names.lower().split()]))
             path = f"{above}/{own.replace('/', '')}"
-            open_elements.append((tag, path, aside))
-            blocks.append((path, []))
+            # The parts of a page's body are judged each on its own.
+            self.above.append(None if outer in ("", "html", "body") else holder)
+            open_elements.append((tag, path, aside, len(self.above) - 1))
+            blocks.append((path, len(self.above) - 1, []))
             if not aside:
                 self.paths.add(path)
-        joined = ((path, " ".join("".join(parts).split())) for path, parts in blocks if parts)
-        self.texts = [(path, text) for path, text in joined if text]
+        joined = ((path, element, " ".join("".join(parts).split())) for path, element, parts in blocks if parts)
+        self.texts = [(path, element, text) for path, element, text in joined if text]
 
     def sizes(self) -> dict[str, int]:
         """Characters of text in each element, all that it holds included."""
         sizes: dict[str, int] = defaultdict(int)
-        for path, text in self.texts:
+        for path, _, text in self.texts:
             length = len(text)
             while path:
                 sizes[path] += length
@@ -119,16 +128,25 @@ class Page:
         return sizes
 
     def text(self, slot: str, constant: set[int]) -> str:
-        """Text below a slot but for constant ones: white space made single, blocks parted by one space."""
-        below = slot + "/"
-
-        def drops(path: str, text: str) -> bool:
-            # Articles can share headings; within them, a part must also be named as something else.
+        """Text below a slot without the template's elements, blocks parted by one space.
+
+        An element belongs to the template if all its texts do. So a heading that articles
+        share stays with the text it heads. In an article's element, a part must also be
+        named as something else.
+        """
+        below, varied = slot + "/", set()
+        fixed = [text_key(path, text) in constant for path, _, text in self.texts] if constant else [False] * len(self.texts)
+        for (_, element, _), same in zip(self.texts, fixed):
+            while not same and element is not None and element not in varied:
+                varied.add(element)
+                element = self.above[element]
+
+        def drops(path: str, element: int) -> bool:
             named = not slot or _ASIDE_NAMES.search(re.sub("[/.]", " ", path[len(slot):]))
-            return bool(named) and text_key(path, text) in constant
+            return bool(named) and element not in varied
 
-        return " ".join(t for p, t in self.texts if (not slot or p == slot or p.startswith(below))
-                        and not (constant and drops(p, t)))
+        return " ".join(t for (p, e, t), same in zip(self.texts, fixed) if (not slot or p == slot or p.startswith(below))
+                        and not (same and drops(p, e)))
 
 
 def text_key(path: str, text: str) -> int:
@@ -167,7 +185,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page = Page(html)
             sizes = page.sizes()
             tokens = [((host, path, None), sizes.get(path, 0)) for path in page.paths]
-            tokens += [((host, None, key), 0) for key in {text_key(*t) for t in page.texts}]
+            tokens += [((host, None, key), 0) for key in {text_key(path, text) for path, _, text in page.texts}]
             number = page_key & 0x7FFFFFFF
             bit = 1 << (page_key >> 32) % 63
             for token, chars in tokens:
@@ -222,12 +240,13 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html", into: str =
     ``into`` is replaced.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    keyed = pages.withColumn("_host", host)
-    slots = templates(keyed.select(F.col("_host").alias("host"), F.xxhash64(html).alias("page_key"),
+    site, slot, constant = tables.unused(pages, "site", "slot", "constant")
+    keyed = pages.withColumn(site, host)
+    slots = templates(keyed.select(F.col(site).alias("host"), F.xxhash64(html).alias("page_key"),
                                    tables.text_of(html).alias("html")))
-    slots = store(slots, "templates").toDF("_host", "_slot", "_constant")
+    slots = store(slots, "templates").toDF(site, slot, constant)
     text = F.arrow_udf(_texts, "string")
-    return (keyed.join(slots, "_host", "left").withColumn(into, text(tables.text_of(html), F.col("_slot"), F.col("_constant")))
+    return (keyed.join(slots, site, "left").withColumn(into, text(tables.text_of(html), F.col(slot), F.col(constant)))
             .select(*[c for c in pages.columns if c != into], into))
 
 

@@ -167,14 +167,15 @@ def drop_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *
     row is dropped: a text that only repeats others becomes empty. Null texts
     stay null. Rows alike in id and text count as one document.
     """
-    spans = repeated_chunks(docs, doc_id=doc_id, text=text, **settings).select(
-        F.col("row_key").alias("_row_key"), F.col("spans").alias("removed_spans"))
     kept = docs.drop("removed_spans")
-    joined = kept.withColumn("_row_key", F.xxhash64(doc_id, text)).join(spans, "_row_key", "left")
+    row_key, shorter = tables.unused(kept, "row_key", "shorter")
+    spans = repeated_chunks(docs, doc_id=doc_id, text=text, **settings).select(
+        F.col("row_key").alias(row_key), F.col("spans").alias("removed_spans"))
+    joined = kept.withColumn(row_key, F.xxhash64(doc_id, text)).join(spans, row_key, "left")
     cut = F.arrow_udf(_without, "string")
     changed = F.when(F.col("removed_spans").isNotNull(), F.col(text))
-    return (joined.withColumn("_cut", cut(changed, F.col("removed_spans")))
-            .withColumn(text, F.when(F.col("removed_spans").isNull(), F.col(text)).otherwise(F.col("_cut")))
+    return (joined.withColumn(shorter, cut(changed, F.col("removed_spans")))
+            .withColumn(text, F.when(F.col("removed_spans").isNull(), F.col(text)).otherwise(F.col(shorter)))
             .select(*kept.columns, "removed_spans"))
 
 

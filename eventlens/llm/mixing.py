@@ -109,14 +109,14 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings)
     All columns are kept; a row taken twice appears twice, one taken zero times
     not at all.
     """
-    plan = (plan_mix(docs, doc_id=doc_id, text=text, **settings).groupBy("row_key")
-            .agg(F.sort_array(F.collect_list("copies")).alias("_copies"))
-            .withColumnRenamed("row_key", "_row_key"))
-    keyed = docs.withColumn("_row_key", F.xxhash64(doc_id, text))
-    number = F.row_number().over(Window.partitionBy("_row_key").orderBy("_row_key"))
-    taken = F.element_at("_copies", F.col("_number"))
-    return (keyed.withColumn("_number", number).join(plan, "_row_key")
-            .withColumn("_taken", F.explode(F.array_repeat(F.lit(1), taken.cast("int"))))
+    row_key, at, copies, copy = tables.unused(docs, "row_key", "at", "copies", "copy")
+    plan = (plan_mix(docs, doc_id=doc_id, text=text, **settings).groupBy(F.col("row_key").alias(row_key))
+            .agg(F.sort_array(F.collect_list("copies")).alias(copies)))
+    keyed = docs.withColumn(row_key, F.xxhash64(doc_id, text))
+    number = F.row_number().over(Window.partitionBy(row_key).orderBy(row_key))
+    taken = F.element_at(copies, F.col(at))
+    return (keyed.withColumn(at, number).join(plan, row_key)
+            .withColumn(copy, F.explode(F.array_repeat(F.lit(1), taken.cast("int"))))
             .select(*docs.columns))
 
 

@@ -189,10 +189,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
 
 
 def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
+    """One document of each near-duplicate group, the one with the smallest id.
+
+    Rows without an id stay, and so do texts that are null or without words. Rows
+    that share an id are one document and stay or go together.
+    """
     dropped = (near_duplicates(docs, width, percent).where("not kept")
-               .select(F.col("doc_id").alias("_dropped")).distinct())
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+               .select(F.col("doc_id").alias("id")).distinct().alias("dropped"))
+    return docs.alias("all").join(dropped, F.col("all.doc_id") == F.col("dropped.id"), "left_anti")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -101,6 +102,33 @@ def test_whole_articles_without_repeated_parts(spark):
     assert len(got) == len(rows + copies)
 
 
+def test_parts_inside_articles_and_shared_headings(spark):
+    # Invented pages: adverts that vary within articles, and recipes with the same headings.
+    bodies = {
+        "a.example": ("<article><p>Text {0}<div class='advert'>Buy {0}</div><div class='related'>More {0}</div></article>", "Text {0}"),
+        "b.example": ("<main><p>Body {0}<div class='sidebar'>Side {0}</div></main>", "Body {0}"),
+        "c.example": ("<div class=k1><a>Home</a> <a>About</a></div><div><h2>Ingredients</h2><p>flour {0}<h2>Method</h2><ul><li>stir {0}</ul></div>",
+                      "Ingredients flour {0} Method stir {0}"),
+    }
+    rows = [(i, f"http://{host}/{i}", body.format(i), "clash") for host, (body, _) in bodies.items() for i in range(6)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string, slot string")
+    got = html.extract(frame).collect()
+    assert len(got) == len(rows) and {r.slot for r in got} == {"clash"}
+    for row in got:
+        assert row.text == bodies[row.url.split("/")[2]][1].format(row.page_id)
+    # Without the deduced template, the menu would stay.
+    assert html.Page(rows[-1][2]).text("", set()).startswith("Home About")
+
+
+def test_unclosed_tags_and_long_pages_take_linear_time():
+    started = time.monotonic()
+    many = " ".join(f'a{i}="x" b{i}=\'y\' "' for i in range(2000))
+    assert html.Page(f"<p>before<div {many} <p>after").text("", set()) == f"before<div {' '.join(many.split())} after"
+    assert html.Page(f"<p>one<div {many}").text("", set()) == "one"
+    assert len(html.Page("<div><p>word <b>x</b>" * 500 + "long " * 500_000).text("", set())) > 2_400_000
+    assert time.monotonic() - started < 10
+
+
 def test_archives_round_trip(spark):
     long, tricky = "q" * 200, "WARC/1.1\r\n\r\nContent-Length: 7\r\n\r\n" * 9
     rows = [(1, "http://b.example/x", long), (2, None, long), (2, "http://a.example/\r\ny", "é"), (None, "z", None),
