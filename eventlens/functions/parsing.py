@@ -36,7 +36,10 @@ def strict_epoch_seconds(field: Column) -> Column:
     return F.when(secs.between(MIN_EPOCH_S, MAX_EPOCH_S), F.timestamp_seconds(secs))
 
 
-def access_time(field: Column) -> Column:
-    """``dd/MM/yyyy:HH:mm:ss`` read as UTC; null for any other layout or an impossible date."""
+def access_time(field: Column, zone: str = "UTC") -> Column:
+    """``dd/MM/yyyy:HH:mm:ss`` as local time of ``zone``; null for any other layout or
+    an impossible date. The session's zone must be UTC."""
     parsed = F.try_to_timestamp(field, F.lit(ACCESS_TIME_FORMAT))
+    if zone != "UTC":
+        parsed = F.to_utc_timestamp(parsed, zone)
     return F.when(field.rlike(ACCESS_TIME_PATTERN), parsed)

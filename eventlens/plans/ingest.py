@@ -6,20 +6,23 @@ trimming, no quoting), it has exactly the layout's number of fields and every
 numeric field is a plain decimal integer in range; the epoch field must give
 a time in years 1 to 9999. Malformed lines go to a quarantine table with
 their source, seq and raw text; a strict mode fails on the first one.
+
+Loads have names. The rows and the malformed lines of a load become visible
+together, and a load that has been added before, or that stopped half-way and is
+started again, adds its rows once.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import strict_epoch_seconds, strict_integer, strip_one_cr
-from eventlens.plans.pages import access_quarantine_of, access_rows_of
+from eventlens.plans.pages import parse_access_lines
 from eventlens.session import ensure_utc
 from eventlens.sources.lines import read_numbered_lines
 from eventlens.sources.tables import read_table
+from eventlens.tablesets import TableSet
 
 # Field layouts per landing source, in line order: (column, kind).
 LAYOUTS = {
@@ -33,6 +36,7 @@ LAYOUTS = {
               ("epoch_s", "epoch")],
 }
 ACCESS_LOG = "access_log"
+QUARANTINE = "quarantine"
 
 
 def _fields(line: Column) -> Column:
@@ -78,8 +82,11 @@ def parse_landing(lines: DataFrame, source: str, strict: bool = False) -> DataFr
 
 
 def valid_rows(parsed: DataFrame, source: str) -> DataFrame:
-    cols = ["seq"] + [n for n, k in LAYOUTS[source] if k != "epoch"] + ["ts"]
-    return parsed.filter("_valid").select(*cols)
+    if source == ACCESS_LOG:
+        names = ["ip", "user_id", "ts", "method", "url"]
+    else:
+        names = [n for n, k in LAYOUTS[source] if k != "epoch"] + ["ts"]
+    return parsed.filter("_valid").select("seq", *names)
 
 
 def quarantine_rows(parsed: DataFrame) -> DataFrame:
@@ -87,43 +94,53 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
         "source", "seq", "line", F.lit("malformed").alias("reason"))
 
 
-def split_lines(lines: DataFrame, source: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, malformed lines) of one source, the access log included."""
-    if source == ACCESS_LOG:
-        return access_rows_of(lines, strict), access_quarantine_of(lines)
-    parsed = parse_landing(lines, source, strict)
-    return valid_rows(parsed, source), quarantine_rows(parsed)
-
-
-def ingest_source(lines: DataFrame, source: str, table_path: str, quarantine_path: str,
-                  strict: bool = False, mode: str = "append") -> None:
-    """Write a source's valid rows to ``table_path`` and its malformed lines to
-    ``quarantine_path`` (parquet). In strict mode the first malformed line stops
-    the job before anything is committed."""
-    typed, malformed = split_lines(lines, source, strict)
-    typed.write.mode(mode).parquet(table_path)
+def parse_source(lines: DataFrame, source: str, strict: bool = False, log_zone: str = "UTC") -> DataFrame:
+    """Typed columns of a source's lines, with ``source, seq, line`` and ``_valid``.
+
+    The access log comes without lines of other sources, and its times are local
+    times of ``log_zone``.
+    """
+    if source != ACCESS_LOG:
+        return parse_landing(lines, source, strict)
+    return parse_access_lines(lines, strict, log_zone).withColumn("source", F.lit(source))
+
+
+def ingest_source(lines: DataFrame, source: str, tables: TableSet, load: str,
+                  strict: bool = False, log_zone: str = "UTC") -> bool:
+    """Add a source's valid rows to the table of its name and its malformed lines to ``quarantine``.
+
+    ``load`` names the input, for example its day or its file. Returns False, and
+    changes nothing, if that load of the source was added before. In strict mode the
+    first malformed line stops the load before anything is visible.
+    """
+    parsed = parse_source(lines, source, strict, log_zone)
+    outputs = {source: valid_rows(parsed, source)}
     if not strict:
-        malformed.write.mode(mode).parquet(quarantine_path)
+        outputs[QUARANTINE] = quarantine_rows(parsed)
+    return tables.add(f"{source}: {load}", outputs)
 
 
 def import_log_files(spark: SparkSession, files: dict[str, str], folder: str,
-                     strict: bool = False) -> DataFrame:
+                     strict: bool = False, log_zone: str = "UTC") -> DataFrame:
     """Load text files, given by source, into typed tables ``<folder>/<source>``.
 
-    Returns the malformed lines, ``source, line_no, line``, which are kept in
-    ``<folder>/quarantine``. ``line_no`` takes the place of ``seq``.
+    Returns the malformed lines, ``source, line_no, line``, of all files loaded into
+    ``folder``. ``line_no`` takes the place of ``seq``. A file that was loaded before
+    is left out, so an import that stopped goes on where it was.
     """
     ensure_utc(spark)
-    quarantine = os.path.join(folder, "quarantine")
+    tables = TableSet(spark, folder)
     for source, path in files.items():
+        load = f"{source}: {path}"
+        if tables.has(load):
+            continue
         lines = read_numbered_lines(spark, path).select(
             F.lit(source).alias("source"), F.col("line_no").alias("seq"), "line")
-        typed, malformed = split_lines(lines, source, strict)
-        typed.withColumnRenamed("seq", "line_no").write.parquet(os.path.join(folder, source))
-        malformed.select(F.col("seq").alias("line_no"), "line") \
-            .write.parquet(os.path.join(quarantine, f"source={source}"))
-    return spark.read.schema("line_no long, line string, source string").parquet(quarantine) \
-        .select("source", "line_no", "line")
+        parsed = parse_source(lines, source, strict, log_zone)
+        malformed = quarantine_rows(parsed).select("source", F.col("seq").alias("line_no"), "line")
+        tables.add(load, {source: valid_rows(parsed, source).withColumnRenamed("seq", "line_no"),
+                          QUARANTINE: malformed})
+    return tables.read(QUARANTINE, "source string, line_no long, line string")
 
 
 def line_quality_of(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A log line is ``IP USER - dd/MM/yyyy:HH:mm:ss ZONE METHOD URL``. Lines are
 split on every single space; a valid line has at least 7 fields, a non-empty
-address, method and url, and a time of exactly that layout (read as UTC).
+address, method and url, and a time of exactly that layout. Times are local times
+of the server's zone, a parameter; the line's own zone field is not used.
 
 Hot pages rank URLs by GET requests in 10-minute windows sliding every 5
 seconds. Rows arrive out of order: the watermark a row meets is the highest
@@ -30,10 +31,10 @@ GET = "GET"
 SIZE, SLIDE, DELAY, LATENESS, TOP = "10 minutes", "5 seconds", "1 second", "1 minute", 3
 
 
-def parse_access_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """``seq, ip, user_id, ts, method, url, _valid`` for every line."""
+def parse_access_lines(lines: DataFrame, strict: bool = False, zone: str = "UTC") -> DataFrame:
+    """``seq, ip, user_id, ts, method, url, line, _valid`` for every line of a server in ``zone``."""
     fields = F.split(strip_one_cr(F.col("line")), " ", -1)
-    ts = access_time(F.get(fields, 3))
+    ts = access_time(F.get(fields, 3), zone)
     valid = F.coalesce(
         (F.size(fields) >= 7) & (F.get(fields, 0) != "") & (F.get(fields, 5) != "")
         & (F.get(fields, 6) != "") & ts.isNotNull(), F.lit(False))
@@ -45,16 +46,11 @@ def parse_access_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
                         F.get(fields, 6).alias("url"), "line", valid.alias("_valid"))
 
 
-def access_rows_of(lines: DataFrame, strict: bool = False) -> DataFrame:
-    return parse_access_lines(lines, strict).filter("_valid") \
+def access_rows_of(lines: DataFrame, strict: bool = False, zone: str = "UTC") -> DataFrame:
+    return parse_access_lines(lines, strict, zone).filter("_valid") \
         .select("seq", "ip", "user_id", "ts", "method", "url")
 
 
-def access_quarantine_of(lines: DataFrame) -> DataFrame:
-    return parse_access_lines(lines).filter(~F.col("_valid")).select(
-        F.lit("access_log").alias("source"), "seq", "line", F.lit("malformed").alias("reason"))
-
-
 def _gets_with_open_range(access: DataFrame, size: str, slide: str, delay: str,
                           lateness: str) -> DataFrame:
     """GET rows with ``_first_end`` (first open window index) and ``_last_end``."""

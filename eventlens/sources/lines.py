@@ -1,26 +1,55 @@
-"""Log text files as tables of numbered lines."""
+"""Log text files as tables of numbered lines.
+
+Only a newline ends a line; a carriage return belongs to it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.storage import store
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no`` (from 1) and ``line`` of a text file, or of a folder's files by name.
+def _placed(lines: DataFrame, *others: str) -> DataFrame:
+    """``line`` with the file and the block of it that the line was read from."""
+    return lines.select(*others, F.col("value").alias("line"), F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_block"))
+
+
+def stream_text_files(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of the text files that land in ``<folder>/source=<name>/file_no=<number>/``.
+
+    The lines are ready for :func:`number_lines`, to be called on each micro-batch;
+    a file is always read whole in one.
+    """
+    reader = spark.readStream.schema("value string, source string, file_no int").option("lineSep", "\n")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return _placed(reader.text(folder), "source", "file_no")
 
-    Only a newline ends a line. Files are read in blocks side by side; a small
-    table with the lines of each block gives the number that a block starts at.
+
+def store_lines(lines: DataFrame) -> DataFrame:
+    """Write placed lines down, which fixes the order found in this read as ``_at``."""
+    return store(lines.withColumn("_at", F.monotonically_increasing_id()), "text-lines")
+
+
+def number_lines(stored: DataFrame, text: Sequence[str] = ()) -> DataFrame:
+    """Adds ``line_no``, from 1 in each ``text``; without one, all files are one text by name.
+
+    Files are read in blocks side by side; a small table with the lines of each
+    block gives the number that a block starts at.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("value").alias("line"), F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_at"))
-    lines = store(lines, "text-lines")  # fixes the order found in this read
-    blocks = lines.groupBy("_file", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
-    earlier = F.sum("_n").over(Window.orderBy("_file", "_block")) - F.col("_n")
+    blocks = stored.groupBy(*text, "_file", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    earlier = F.sum("_n").over(Window.partitionBy(*text).orderBy("_file", "_block")) - F.col("_n")
     starts = blocks.select("_file", "_block", (earlier + 1 - F.col("_first")).alias("_shift"))
-    return lines.join(starts, ["_file", "_block"]) \
-        .select((F.col("_at") + F.col("_shift")).alias("line_no"), "line")
+    return stored.join(starts, ["_file", "_block"]) \
+        .withColumn("line_no", F.col("_at") + F.col("_shift")).drop("_file", "_block", "_at", "_shift")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no`` (from 1) and ``line`` of a text file, or of a folder's files by name."""
+    lines = _placed(spark.read.text(path, lineSep="\n"))
+    return number_lines(store_lines(lines)).select("line_no", "line")

@@ -3,10 +3,14 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventlens.plans import ingest
 from eventlens.plans.ingest import import_log_files, ingest_source
+from eventlens.plans.pages import access_rows_of
 from eventlens.sources.lines import read_numbered_lines
 from eventlens.session import scratch_path
+from eventlens.tablesets import TableSet
 
 # Made-up lines, some deliberately malformed.
 TEXTS = {
@@ -46,14 +50,46 @@ def test_strict_mode_fails_on_a_malformed_line(spark, files):
             import_log_files(spark, {source: files[source]}, scratch_path(spark, "strict"), strict=True)
 
 
-def test_ingest_appends_to_both_tables(spark):
-    table, quarantine = scratch_path(spark, "typed"), scratch_path(spark, "quarantine")
-    for seq in (1, 2):
+def test_each_load_counts_once(spark, monkeypatch):
+    tables = TableSet(spark, scratch_path(spark, "loads"))
+
+    def load(seq):
         lines = spark.createDataFrame([("login", seq, "1,a,fail,5"), ("login", seq, "1,a")],
                                       "source string, seq long, line string")
-        ingest_source(lines, "login", table, quarantine)
-    assert sorted(r.seq for r in spark.read.parquet(table).collect()) == [1, 2]
-    assert sorted((r.seq, r.line) for r in spark.read.parquet(quarantine).collect()) == [(1, "1,a"), (2, "1,a")]
+        return ingest_source(lines, "login", tables, f"day {seq}")
+
+    def found():
+        return [sorted((r.seq, r[-1] and r[2]) for r in tables.read(name, "seq long, line string, x int").collect())
+                for name in ("login", "quarantine")]
+
+    assert load(1) and not load(1)
+    before = found()
+    assert [len(rows) for rows in before] == [1, 1]
+    # A load that stops between its two outputs shows neither; started again, it adds both once.
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest, "quarantine_rows", lambda parsed: parsed.select(F.raise_error(F.lit("stopped"))))
+        with pytest.raises(Exception, match="stopped"):
+            load(2)
+    assert found() == before
+    assert load(2) and not load(2)
+    assert [len(rows) for rows in found()] == [2, 2]
+
+
+def test_import_goes_on_where_it_stopped(spark, files):
+    folder = scratch_path(spark, "imported-twice")
+    some = {source: files[source] for source in ("login", "order")}
+    import_log_files(spark, some, folder)
+    bad = import_log_files(spark, files, folder)
+    assert sorted((r.source, r.line_no) for r in bad.collect()) == MALFORMED
+    assert import_log_files(spark, files, folder).count() == len(MALFORMED)
+
+
+def test_access_log_times_in_another_zone(spark):
+    lines = spark.createDataFrame([(1, "a - - 30/03/2025:12:00:00 +0000 GET /"), (2, "a - - 29/03/2025:12:00:00 x GET /")],
+                                  "seq long, line string")
+    for zone, hours in (("UTC", (12, 12)), ("+08:00", (4, 4)), ("Europe/Berlin", (10, 11))):
+        rows = access_rows_of(lines, zone=zone).select("seq", F.hour("ts").alias("h")).sort("seq").collect()
+        assert tuple(r.h for r in rows) == hours
 
 
 def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
