@@ -20,7 +20,9 @@ from eventlens.operators.ordering import ARRIVAL_RANGE, BUCKET
 def with_arrival_watermark(df: DataFrame, seq: str, ts: str, delay_us: int, out: str,
                            width: int = ARRIVAL_RANGE) -> DataFrame:
     """Adds ``out``: epoch microseconds of the watermark seen by each row, or
-    null for rows with no earlier arrival."""
+    null for rows with no earlier arrival.
+
+    ``df`` is read twice, first for its times alone, so pass stored rows."""
     rows = df.withColumn("_t", ts_micros(ts)).withColumn(BUCKET, floor_div(F.col(seq), width))
     per_range = rows.groupBy(BUCKET).agg(F.max("_t").alias("_m"))
     # One row per range, a millionth of the input.

@@ -26,6 +26,7 @@ from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import sliding_counts, tumbling_counts
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import read_table
+from eventlens.storage import store
 
 GET = "GET"
 SIZE, SLIDE, DELAY, LATENESS, TOP = "10 minutes", "5 seconds", "1 second", "1 minute", 3
@@ -51,33 +52,41 @@ def access_rows_of(lines: DataFrame, strict: bool = False, zone: str = "UTC") ->
         .select("seq", "ip", "user_id", "ts", "method", "url")
 
 
-def _gets_with_open_range(access: DataFrame, size: str, slide: str, delay: str,
-                          lateness: str) -> DataFrame:
-    """GET rows with ``_first_end`` (first open window index) and ``_last_end``."""
+def page_hits_of(access: DataFrame, size: str = SIZE, slide: str = SLIDE, delay: str = DELAY,
+                 lateness: str = LATENESS) -> DataFrame:
+    """GET rows with the range of windows each may count in.
+
+    ``_first_end`` and ``_last_end`` are window ends divided by the slide; a row
+    whose first lies after its last is late for all its windows. The typed rows are
+    written down, so the lines behind them are parsed once.
+    """
     slide_us, size_us = duration_us(slide), duration_us(size)
-    marked = with_arrival_watermark(access, "seq", "ts", duration_us(delay), "_wm")
+    marked = with_arrival_watermark(store(access, "access-rows"), "seq", "ts", duration_us(delay), "_wm")
     gets = marked.filter(F.col("method") == GET)
     # Window end E is open for a row while E + lateness - 1 ms > watermark.
     open_from = floor_div(F.col("_wm") - F.lit(duration_us(lateness) - 1_000), slide_us) + 1
     last_end = floor_div(ts_micros("ts"), slide_us) + F.lit(size_us // slide_us)
-    return gets.withColumn("_first_end", open_from).withColumn("_last_end", last_end)
+    return gets.withColumn("_first_end", open_from).withColumn("_last_end", last_end).drop("_wm")
+
 
+def ranked_pages(hits: DataFrame, n: int = TOP, size: str = SIZE, slide: str = SLIDE) -> DataFrame:
+    """Top ``n`` URLs of each window, from :func:`page_hits_of`."""
+    counts = sliding_counts(hits, "ts", ["url"], size, slide, first_end=F.col("_first_end"))
+    ranked = top_n(counts, ["window_end"], [F.desc("cnt"), F.asc("url")], n)
+    return ranked.select("window_end", F.col("rank").cast("int"), "url", "cnt")
 
-def page_counts_of(access: DataFrame, size: str = SIZE, slide: str = SLIDE,
-                   delay: str = DELAY, lateness: str = LATENESS) -> DataFrame:
-    gets = _gets_with_open_range(access, size, slide, delay, lateness)
-    return sliding_counts(gets, "ts", ["url"], size, slide, first_end=F.col("_first_end"))
+
+def late_hits(hits: DataFrame) -> DataFrame:
+    """Hits too late for all their windows, from :func:`page_hits_of`."""
+    return hits.filter(F.col("_first_end") > F.col("_last_end")).select("seq", "ts", "ip", "url")
 
 
 def hot_pages_of(access: DataFrame, n: int = TOP) -> DataFrame:
-    ranked = top_n(page_counts_of(access), ["window_end"], [F.desc("cnt"), F.asc("url")], n)
-    return ranked.select("window_end", F.col("rank").cast("int"), "url", "cnt")
+    return ranked_pages(page_hits_of(access.select("seq", "ts", "method", "url")), n)
 
 
-def late_page_hits_of(access: DataFrame, size: str = SIZE, slide: str = SLIDE,
-                      delay: str = DELAY, lateness: str = LATENESS) -> DataFrame:
-    gets = _gets_with_open_range(access, size, slide, delay, lateness)
-    return gets.filter(F.col("_first_end") > F.col("_last_end")).select("seq", "ts", "ip", "url")
+def late_page_hits_of(access: DataFrame) -> DataFrame:
+    return late_hits(page_hits_of(access.select("seq", "ts", "ip", "method", "url")))
 
 
 def site_traffic_hourly_of(access: DataFrame) -> DataFrame:
