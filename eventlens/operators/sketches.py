@@ -1,61 +1,32 @@
-"""Heavy hitters with Misra-Gries summaries.
-
-Each partition keeps at most k counters while it streams its Arrow batches
-(pandas inside the task); when more than k items are held, every counter is
-lowered by the (k+1)-th largest and the non-positive ones are dropped. A
-counter then undercounts its item by at most n_p / (k + 1), n_p being the
-partition's rows. Summaries are added up by a normal distributed aggregation,
-so the merged estimate undercounts by at most N / (k + 1) over all N rows and
-never overcounts. Only k counters per partition cross the shuffle, whatever
-the number of distinct items.
+"""Heavy hitters from Spark's frequent-items sketch.
+
+Each task keeps a sketch of bounded size, whatever the number of distinct items, and
+only the sketches cross the shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _summarise(col: str, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            values = batch[col].dropna()
-            rows += len(values)
-            counts = counts.add(values.value_counts(), fill_value=0)
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        out = pd.DataFrame({"item": counts.index.astype("int64"),
-                            "n": counts.values.astype("int64"),
-                            "is_total": False})
-        total = pd.DataFrame({"item": [0], "n": [rows], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
-    return run
+# A sketch that tracks n values overestimates a count by at most this share of all rows, over n.
+_ERROR_TIMES_TRACKED = 3.5
 
 
 def heavy_hitters(df: DataFrame, col: str, support: float, error: float) -> DataFrame:
-    """Items of integer column ``col`` with at least ``support`` of the rows.
+    """Values of ``col`` with at least ``support`` of the rows that aren't null.
 
-    Reports every item at or above ``support``, none below ``support - error``,
-    each with an estimate within ``error`` of its share of the rows (as counts:
-    ``est`` is within ``error * N``).
+    Reports every value at or above ``support`` and none below ``support - error``.
+    ``est`` is its count, too high by at most ``error`` of the rows.
     """
     if not 0 < error <= support:
         raise ValueError("need 0 < error <= support")
-    k = math.ceil(2.0 / error)
-    summaries = df.select(col).mapInPandas(_summarise(col, k),
-                                           "item long, n long, is_total boolean")
-    merged = summaries.groupBy("is_total", "item").agg(F.sum("n").alias("n"))
-    total = merged.filter("is_total").select(F.col("n").alias("_total"))
-    # ``total`` is exactly one row, so broadcasting it to attach the grand
-    # total to every merged counter is bounded.
-    counters = merged.filter(~F.col("is_total")).crossJoin(F.broadcast(total))
-    slack = F.col("_total") / F.lit(k + 1)
-    keep = F.col("n") >= F.col("_total") * F.lit(support) - slack
-    return counters.filter(keep).select(F.col("item").alias(col), F.col("n").alias("est"))
+    # No more values than this can be estimated at ``support`` or above.
+    most = math.ceil(1 / (support - error / 2))
+    tracked = max(most, math.ceil(2 * _ERROR_TIMES_TRACKED / error))
+    found = df.agg(F.count(col).alias("_total"),
+                   F.call_function("approx_top_k", F.col(col), F.lit(most), F.lit(tracked)).alias("_top"))
+    return found.select("_total", F.inline("_top")).filter(F.col("count") >= F.col("_total") * support) \
+        .select(F.col("item").alias(col), F.col("count").alias("est"))

@@ -85,7 +85,21 @@ def counts_from_ranges(ranged: DataFrame, keys: Sequence[str], per_pane: int,
     keys = list(keys)
     if per_pane <= spread_limit:
         return _spread_panes(ranged, keys, weight)
-    return _running_sums(ranged, keys, per_pane, weight)
+    return expand_spans(_running_sums(ranged, keys, per_pane, weight), keys)
+
+
+def count_spans(ranged: DataFrame, keys: Sequence[str], per_pane: int, weight: str | None = None) -> DataFrame:
+    """What :func:`counts_from_ranges` gives, as stretches of window ends with equal counts.
+
+    ``keys, _from, _to, _n``: there are at most a few rows for each record, however
+    many windows it falls in.
+    """
+    return _running_sums(ranged, list(keys), per_pane, weight)
+
+
+def expand_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys, _e, _n`` for every window end of the stretches."""
+    return spans.select(*keys, F.explode(F.sequence("_from", "_to")).alias("_e"), "_n")
 
 
 def _weight(weight: str | None) -> Column:
@@ -125,7 +139,7 @@ def _running_sums(ranged: DataFrame, keys: list[str], per_pane: int,
         F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_n"),
         F.coalesce(F.lead("t").over(w), (F.col("c") + F.lit(1)) * F.lit(chunk)).alias("_next"))
     return running.filter(F.col("_n") > 0).select(
-        *keys, F.explode(F.sequence("t", F.col("_next") - F.lit(1))).alias("_e"), "_n")
+        *keys, F.col("t").alias("_from"), (F.col("_next") - F.lit(1)).alias("_to"), "_n")
 
 
 def tumbling_counts(df: DataFrame, ts: str, keys: Sequence[str], size: str,

@@ -7,7 +7,7 @@ Each micro-batch (``foreachBatch``):
 2. writes warnings (the click just past the cap) to their own sink;
 3. counts passing clicks in hour windows sliding every 5 s as pane records
    (:mod:`eventlens.streaming.panes`) and appends the windows that became
-   final;
+   final, as stretches of windows with equal counts;
 4. stores the quota state: clicks taken per (user, ad, day), kept only while
    the day has not ended in event time.
 
@@ -29,13 +29,11 @@ from eventlens.plans.ads import CAP, DAY_OFFSET_HOURS, warnings_of
 from eventlens.schemas import AD_CLICKS
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import stream_table
-from eventlens.streaming.panes import (PaneStore, emit_final_windows, highest_micros,
-                                       mark_clock, split_clock)
+from eventlens.streaming.panes import PaneStore, highest_micros, mark_clock, split_clock
 from eventlens.streaming.runner import (END_OF_TIME_S, EventClock, StoredState, clock_stream,
                                         new_run_dir, read_batches, run_available_now,
                                         run_stream, write_batch)
 
-COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, province string, cnt bigint"
 WARNINGS_SCHEMA = "user_id bigint, ad_id bigint, day date, ts timestamp, seq bigint, msg string"
 QUOTA_SCHEMA = "user_id bigint, ad_id bigint, day date, taken bigint"
 QUOTA_KEYS = ["user_id", "ad_id", "day"]
@@ -120,9 +118,7 @@ def ad_clicks_by_province_stream_to(spark: SparkSession, tables_dir: str, run_di
         write_batch(warnings_of(numbered, cap), warnings_sink, batch_id)
         passed = numbered.filter(F.col("click_no") <= cap).select("ts", "province")
         store.store(store.ranges(passed, "ts", watermark), batch_id)
-        write_batch(emit_final_windows(store, batch_id, watermark)
-                    .select("window_start", "window_end", "province", "cnt"),
-                    counts_sink, batch_id)
+        write_batch(store.spans(store.final_records(batch_id, watermark)), counts_sink, batch_id)
         quota.save(numbered, batch_id, store.watermark_before(batch_id + 1))
         numbered.unpersist()
         batch.unpersist()
@@ -136,7 +132,7 @@ def ad_clicks_by_province_stream_to(spark: SparkSession, tables_dir: str, run_di
 
     run_stream(spark, run_dir, start, AD_CLICKS, close, user_id=-1, ad_id=-1, seq=-1,
                epoch_s=END_OF_TIME_S)
-    return (read_batches(spark, counts_sink, COUNTS_SCHEMA),
+    return (store.read_spans(counts_sink),
             read_batches(spark, warnings_sink, WARNINGS_SCHEMA))
 
 

@@ -21,19 +21,22 @@ from eventlens.plans.behavior import PAGE_VIEW
 from eventlens.schemas import BEHAVIOR_LOG
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import stream_table
-from eventlens.streaming.panes import (PaneStore, emit_final_windows, highest_micros, mark_clock,
+from eventlens.streaming.panes import (COUNT, Measure, PaneStore, highest_micros, mark_clock,
                                        split_clock)
 from eventlens.streaming.runner import (END_OF_TIME_S, clock_stream, new_run_dir, read_batches,
                                         run_stream, write_batch)
 
 DELAY = "1 millisecond"
+# The visitors of a pane: one bit for each account number in a stretch of 32,768.
+VISITORS = Measure("bitmap_construct_agg(bitmap_bit_position(user_id))", "bitmap_or_agg(_n)", "binary")
+ACCOUNTS = "_accounts"
 
 
 def _window_stream(spark: SparkSession, tables_dir: str, run_dir: str, key: dict[str, str],
-                   slide: str, result: Callable[[DataFrame], DataFrame], schema: str,
-                   files_per_trigger: int | None, close: bool) -> DataFrame:
-    """``result`` of the final hour windows' page views per ``key``."""
-    store = PaneStore(spark, os.path.join(run_dir, "state"), key, "1 hour", slide, DELAY)
+                   slide: str, result: Callable[[PaneStore, DataFrame], DataFrame], schema: str,
+                   files_per_trigger: int | None, close: bool, measure: Measure = COUNT) -> DataFrame:
+    """``result`` of the final hour windows' page view records per ``key``."""
+    store = PaneStore(spark, os.path.join(run_dir, "state"), key, "1 hour", slide, DELAY, measure=measure)
     sink = os.path.join(run_dir, "result")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -43,14 +46,14 @@ def _window_stream(spark: SparkSession, tables_dir: str, run_dir: str, key: dict
         store.record_progress(batch_id, highest_micros(everything, "ts"))
         views = keep_events(rows, "behavior", PAGE_VIEW)
         store.store(store.ranges(views, "ts", watermark), batch_id)
-        write_batch(result(emit_final_windows(store, batch_id, watermark)), sink, batch_id)
+        write_batch(result(store, store.final_records(batch_id, watermark)), sink, batch_id)
         batch.unpersist()
 
     def start():
         data = mark_clock(stream_table(spark, tables_dir, "behavior_log", files_per_trigger), False)
         clock = mark_clock(clock_stream(spark, run_dir, BEHAVIOR_LOG), True)
-        rows = data.unionByName(clock).select(*sorted({*key, "behavior"}),
-                                              epoch_to_ts("epoch_s").alias("ts"), "_clock")
+        rows = data.unionByName(clock).withColumn(ACCOUNTS, F.bitmap_bucket_number("user_id")) \
+            .select(*{*key, "behavior", "user_id"}, epoch_to_ts("epoch_s").alias("ts"), "_clock")
         return rows.writeStream.foreachBatch(process)
 
     run_stream(spark, run_dir, start, BEHAVIOR_LOG, close, epoch_s=END_OF_TIME_S)
@@ -61,19 +64,26 @@ def page_views_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
                          files_per_trigger: int | None = None, close: bool = False) -> DataFrame:
     """Page views per UTC hour, written once per closed hour."""
     return _window_stream(spark, tables_dir, run_dir, {"behavior": "string"}, "1 hour",
-                          lambda counts: counts.select("window_end", F.col("cnt").alias("pv")),
+                          lambda store, records: store.window_counts(records)
+                          .select("window_end", F.col("cnt").alias("pv")),
                           "window_end timestamp, pv bigint", files_per_trigger, close)
 
 
 def unique_visitors_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
                               files_per_trigger: int | None = None,
                               close: bool = False) -> DataFrame:
-    """Exact distinct visitors per UTC hour, from one stored count per visitor and hour."""
-    def visitors(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("window_end").agg(F.count(F.lit(1)).alias("uv"))
+    """Exact distinct visitors per UTC hour, from stored bitmaps of account numbers.
 
-    return _window_stream(spark, tables_dir, run_dir, {"user_id": "bigint"}, "1 hour", visitors,
-                          "window_end timestamp, uv bigint", files_per_trigger, close)
+    An hour has one bitmap of up to 4 KB for each stretch of account numbers in use,
+    whatever the number of visits. Null accounts aren't counted.
+    """
+    def visitors(store: PaneStore, records: DataFrame) -> DataFrame:
+        merged = records.groupBy(F.timestamp_micros(F.col("_e1") * store.slide_us).alias("window_end"), ACCOUNTS) \
+            .agg(F.expr(VISITORS.of_records).alias("_n"))
+        return merged.groupBy("window_end").agg(F.sum(F.bitmap_count("_n")).alias("uv")).filter(F.col("uv") > 0)
+
+    return _window_stream(spark, tables_dir, run_dir, {ACCOUNTS: "bigint"}, "1 hour", visitors,
+                          "window_end timestamp, uv bigint", files_per_trigger, close, VISITORS)
 
 
 def _hot_keys_stream_to(spark: SparkSession, tables_dir: str, run_dir: str, key: str,
@@ -81,8 +91,8 @@ def _hot_keys_stream_to(spark: SparkSession, tables_dir: str, run_dir: str, key:
                         close: bool) -> DataFrame:
     """Top n viewed values of ``key`` per 1-hour window sliding every 5
     minutes; rows with a null key are left out."""
-    def ranked(counts: DataFrame) -> DataFrame:
-        best = top_n(counts.filter(F.col(key).isNotNull()), ["window_end"],
+    def ranked(store: PaneStore, records: DataFrame) -> DataFrame:
+        best = top_n(store.window_counts(records).filter(F.col(key).isNotNull()), ["window_end"],
                      [F.desc("cnt"), F.asc(key)], n)
         return best.select("window_end", F.col("rank").cast("int"), key, "cnt")
 

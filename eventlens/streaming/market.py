@@ -4,7 +4,8 @@ Day-long windows sliding every 5 s give each event 17,280 windows, so the
 counts are kept as pane records (:mod:`eventlens.streaming.panes`) by
 ``foreachBatch`` instead of Spark's per-row window expansion. Each
 micro-batch stores its pane records and appends the windows that became
-final, once each.
+final, once each. The sink holds stretches of windows with equal counts, so its
+size follows the events; readers get one row for every window.
 """
 
 from __future__ import annotations
@@ -19,13 +20,9 @@ from eventlens.plans.market import UNINSTALL
 from eventlens.schemas import MARKET_EVENTS
 from eventlens.session import ensure_utc
 from eventlens.sources.tables import stream_table
-from eventlens.streaming.panes import (PaneStore, emit_final_windows, highest_micros,
-                                       mark_clock, split_clock)
-from eventlens.streaming.runner import (END_OF_TIME_S, clock_stream, new_run_dir, read_batches,
-                                        run_stream, write_batch)
-
-COUNTS_SCHEMA = ("window_start timestamp, window_end timestamp, channel string, "
-                 "behavior string, cnt bigint")
+from eventlens.streaming.panes import PaneStore, highest_micros, mark_clock, split_clock
+from eventlens.streaming.runner import (END_OF_TIME_S, clock_stream, new_run_dir, run_stream,
+                                        write_batch)
 
 
 def channel_counts_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
@@ -45,9 +42,7 @@ def channel_counts_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
         store.record_progress(batch_id, highest_micros(everything, "ts"))
         kept = drop_events(events, "behavior", UNINSTALL)
         store.store(store.ranges(kept, "ts", watermark), batch_id)
-        final = emit_final_windows(store, batch_id, watermark)
-        write_batch(final.select("window_start", "window_end", "channel", "behavior", "cnt"),
-                    sink, batch_id)
+        write_batch(store.spans(store.final_records(batch_id, watermark)), sink, batch_id)
         batch.unpersist()
 
     def start():
@@ -59,7 +54,7 @@ def channel_counts_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
         return rows.writeStream.foreachBatch(process)
 
     run_stream(spark, run_dir, start, MARKET_EVENTS, close, epoch_ms=END_OF_TIME_S * 1000)
-    return read_batches(spark, sink, COUNTS_SCHEMA)
+    return store.read_spans(sink)
 
 
 def channel_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ a quarantine sink) and takes the GET rows. Under the micro-batch's watermark
 windows still open, those whose end plus 60 s of allowed lateness lies after
 the watermark; a row with no open window goes to the late sink. The counted
 rows are stored as pane records (:mod:`eventlens.streaming.panes`), and every
-window in the range this micro-batch touched is ranked again from all stored
-records and emitted. The last ranking emitted for a window is its final one.
+window in which one of them counts is ranked again from all stored records and
+emitted. The last ranking emitted for a window is its final one.
 
 Outputs are written per micro-batch id with overwrite, so a replayed
 micro-batch replaces its own rankings, late rows and quarantine.
@@ -53,17 +53,13 @@ def hot_pages_stream_to(spark: SparkSession, tables_dir: str, run_dir: str,
         write_batch(ranged.filter(F.col("_e0") > F.col("_e1")).select(
             "seq", "ts", "ip", "url",
             F.timestamp_micros(F.lit(watermark).cast("long")).alias("watermark_ts")), sinks["late"], batch_id)
-        records = store.store(ranged, batch_id)
-        lo, hi = records.agg(F.min("_e0"), F.max("_e1")).first()
-        if lo is None:
-            rankings = spark.createDataFrame([], RANKING_SCHEMA).drop("batch")
-        else:
-            counts = store.window_counts(store.records(batch_id, lo, hi))
-            rankings = top_n(counts, ["window_end"], [F.desc("cnt"), F.asc("url")], n) \
-                .select("window_end", F.col("rank").cast("int"), "url", "cnt")
+        changed = store.changed_ends(store.store(ranged, batch_id)).persist()
+        rankings = top_n(store.counts_at(changed, batch_id, watermark), ["window_end"],
+                         [F.desc("cnt"), F.asc("url")], n) \
+            .select("window_end", F.col("rank").cast("int"), "url", "cnt")
         write_batch(rankings, sinks["rankings"], batch_id)
-        ranged.unpersist()
-        parsed.unpersist()
+        for rows in (changed, ranged, parsed):
+            rows.unpersist()
 
     writer = stream_table(spark, tables_dir, "access_log_lines", files_per_trigger) \
         .select("seq", "line").writeStream.foreachBatch(process)
