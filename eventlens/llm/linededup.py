@@ -1,15 +1,16 @@
-"""Remove runs of lines that repeat across documents.
+"""Remove passages of lines that repeat across documents.
+
+Chunks of lines are looked up, and content alone says where they lie. A rolling hash
+over the hashes of two neighbouring lines opens a chunk of these two wherever it isn't
+above both hashes beside it; a long line is a chunk by itself. Of three short lines in
+a row at least one thus opens the same chunk wherever they are pasted, and a passage
+of twice the length of a long line always holds a whole chunk.
 
-Lines are grouped into chunks whose borders depend on content alone: a rolling
-hash over the hashes of neighbouring lines ends a chunk, and a long line stands
-by itself. A passage is therefore cut the same way wherever it was pasted. Each
-line is a chunk unless larger ones are asked for, which take less room but miss
-passages that hold no whole chunk.
 Chunks whose hash occurs more than once are compared byte by byte; the first
-occurrence in order of document id stays. The others are extended line by line
-as far as the chunks around them agree with those around the first occurrence,
-and joined into runs. Runs of some length are removed. Each line removed thus has
-an equal one further ahead, and the foremost of these stays.
+occurrence in order of document id stays. The others are extended line by line as far
+as the lines around them agree with those around the first occurrence, and joined into
+runs. Long enough runs are removed. Each line removed thus has an equal one further
+ahead, and the foremost of these stays.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from eventlens.llm.words import blocks, mix, text_buffers, word_hashes
 from eventlens.storage import store
 
 _NEWLINE = np.arange(256) == 10
+_AROUND = 2  # lines before and after a chunk that it can be extended by
 _CHUNK = ("first", "last", "hash", "start", "end")
 _CHUNKS = f"array<struct<{', '.join(f'{c}: bigint' for c in _CHUNK)}>>"
 _CHUNK_TYPE = pa.struct([(c, pa.int64()) for c in _CHUNK])
@@ -34,12 +36,12 @@ _COMMON = """aggregate(zip_with({0}, {1}, (x, y) -> if(x.hash = y.hash, x.size +
     (s, x) -> named_struct('size', s.size + if(s.on, coalesce(x, 0L), 0L), 'on', s.on and x is not null), s -> s.size)"""
 
 
-def line_chunks(texts: pa.Array, long_line: int, lines_per_chunk: int) -> pa.Array:
-    """Byte spans and hashes of all chunks.
+def line_chunks(texts: pa.Array, long_line: int) -> pa.Array:
+    """Byte spans and hashes of all chunks, which may overlap.
 
     A span reaches from the start of its first line to the start of the line
-    after its last one. Empty lines belong to the chunk before them. ``start``
-    and ``end`` span the neighbouring chunks as well.
+    after its last one. Empty lines belong to the line before them. ``start``
+    and ``end`` span the lines around the chunk as well.
     """
     data, offsets = text_buffers(texts)
     lists = []
@@ -57,25 +59,27 @@ def line_chunks(texts: pa.Array, long_line: int, lines_per_chunk: int) -> pa.Arr
         begins[heads] = inside[heads]
         starts = np.flatnonzero(begins)
         document = np.repeat(np.arange(end - row), np.diff(lines))
-        nexts = np.minimum(np.append(starts[1:], len(part)), bounds[1:][document])
-        final = np.append(document[1:] != document[:-1], True)
-        large = nexts - starts >= long_line
-        before = np.where(np.append(True, final[:-1]), np.uint64(0), np.append(hashes[:1], hashes[:-1]))
-        rolling = mix(before * np.uint64(3) + hashes)
-        stops = final | large | np.append(large[1:], True) | (rolling % np.uint64(lines_per_chunk) == 0)
-        lasts = np.flatnonzero(stops)
-        firsts = np.append(0, lasts[:-1] + 1)
-        place = np.arange(len(hashes), dtype=np.uint64) - np.repeat(firsts, lasts - firsts + 1).astype(np.uint64)
-        sums = np.add.reduceat(mix(hashes + place), firsts)
+        until = bounds[1:][document]
+        nexts = np.minimum(np.append(starts[1:], len(part)), until)
+        ends = np.append(np.flatnonzero(~inside), len(part))
+        large = np.minimum(ends[np.searchsorted(ends, starts)], until) - starts >= long_line
+        # A pair is a short line and the short one after it.
+        paired = np.append((document[1:] == document[:-1]) & ~large[1:] & ~large[:-1], False)
+        rolling = mix(hashes * np.uint64(3) + np.roll(hashes, -1))
+        before, after = np.append(False, paired[:-1]), np.append(paired[1:], False)
+        opens = paired & (before & (rolling <= np.roll(rolling, 1)) | after & (rolling <= np.roll(rolling, -1))
+                          | ~(before | after))
+        firsts = np.flatnonzero(opens | large)
+        lasts = firsts + opens[firsts]
         owner = document[firsts]
-        begin, stop = starts[firsts] - bounds[owner], nexts[lasts] - bounds[owner]
-        same = owner[1:] == owner[:-1]
-        start = np.append(begin[:1], np.where(same, begin[:-1], begin[1:]))
-        stretch = np.append(np.where(same, stop[1:], stop[:-1]), stop[-1:])
+        base = bounds[owner]
+        low, high = np.maximum(firsts - _AROUND, lines[owner]), np.minimum(lasts + _AROUND, lines[owner + 1] - 1)
+        sums = np.where(opens, rolling, hashes)[firsts].view(np.int64)
         spans = pa.StructArray.from_arrays(
-            [pa.array(c) for c in (begin, stop, sums.view(np.int64), start, stretch)], list(_CHUNK))
-        ends = np.searchsorted(owner, np.arange(end - row + 1))
-        lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spans))
+            [pa.array(c) for c in (starts[firsts] - base, nexts[lasts] - base, sums, starts[low] - base,
+                                   nexts[high] - base)], list(_CHUNK))
+        places = np.searchsorted(owner, np.arange(end - row + 1))
+        lists.append(pa.ListArray.from_arrays(pa.array(places, pa.int32()), spans))
     return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(_CHUNK_TYPE))
 
 
@@ -118,12 +122,15 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(made, pa.string())
 
 
-def repeated_chunks(docs: DataFrame, long_line: int = 80, least: int = 80, lines_per_chunk: int = 1,
-                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Byte spans to remove, as ``(row_key, spans)`` with one row per document."""
+def repeated_chunks(docs: DataFrame, long_line: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Byte spans to remove, as ``(row_key, spans)`` with one row per document.
+
+    They have at least twice the bytes of a ``long_line``: some 40 words by default.
+    """
+    least = 2 * long_line
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                        F.xxhash64(doc_id, text).alias("row_key"))
-    chunks_of = F.arrow_udf(lambda t: line_chunks(t, long_line, lines_per_chunk), _CHUNKS)
+    chunks_of = F.arrow_udf(lambda t: line_chunks(t, long_line), _CHUNKS)
     chunks = store(rows.select("row_key", F.explode(chunks_of(tables.text_of("text"))).alias("c"))
                    .select("row_key", "c.*"), "chunks")
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
@@ -163,7 +170,8 @@ def drop_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *
     """Every row with repeated chunks cut out of its text, plus ``removed_spans``.
 
     ``removed_spans`` lists the cut byte ranges of the former text and is null
-    where nothing was cut. Shorter runs than ``least`` bytes always stay. No
+    where nothing was cut. Repeated passages of at least 200 bytes go (twice the
+    setting ``long_line``), shorter ones always stay. No
     row is dropped: a text that only repeats others becomes empty. Null texts
     stay null. Rows alike in id and text count as one document.
     """

@@ -173,6 +173,36 @@ def test_repeated_passages_of_short_lines_go_whole(spark, size):
     assert shared in got[0]
 
 
+def test_every_passage_of_some_length_holds_a_chunk():
+    rng = random.Random(8)
+
+    def line():
+        return "".join(rng.choice("abcdefgh ") for _ in range(rng.choice([3, 20, 50, 98, 99, 100, 180]))) + "."
+    for _ in range(400):
+        passage = [line()]
+        while len("\n".join(passage)) < 200:
+            passage.append(line())
+        passage = "\n".join(passage)
+        texts = ["\n".join([line() for _ in range(rng.randrange(3))] + [passage] + [line() for _ in range(rng.randrange(3))])
+                 + "\n" * rng.randrange(3) for _ in range(2)]
+        inside = []
+        for text, spans in zip(texts, linededup.line_chunks(pa.array(texts), 100).to_pylist()):
+            at = text.index(passage)
+            inside.append({(c["first"] - at, c["hash"]) for c in spans
+                           if c["first"] >= at and text[c["first"]:c["last"]].rstrip("\n") in passage})
+        assert inside[0] & inside[1]
+
+
+def test_single_shared_lines_stay(spark):
+    rng = random.Random(9)
+    shared = "All rights reserved by the people who wrote this page, whoever and wherever they may be."
+    rows = []
+    for i in range(50):
+        own = [" ".join(str(rng.random()) for _ in range(3)) for _ in range(4)]
+        rows.append((i, "\n".join(own[:2] + [shared] + own[2:]), "a"))
+    assert linededup.drop_repeated(frame(spark, rows)).where("removed_spans is not null").count() == 0
+
+
 def test_language_model_scores(spark, corpus):
     got = lm.score(frame(spark, corpus)).collect()
     counts = Counter()
