@@ -33,6 +33,7 @@ _SCAN = regex.compile(SPLIT_PATTERN.replace(r"(?!\S)", r"(?!\P{White_Space})")
 # A match is settled when it ends this far before the end of what the scan saw.
 _SETTLED = 3
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+_THREADS = 4  # that scan the chunks of a long text
 
 
 class Codec:
@@ -109,7 +110,7 @@ class Codec:
 
 @lru_cache(maxsize=2)
 def _codec(rank_lines: bytes) -> Codec:
-    return Codec(rank_lines)
+    return Codec(rank_lines, threads=_THREADS)
 
 
 def read_ranks(path: str | None = None) -> bytes:
