@@ -22,6 +22,7 @@ from eventlens.functions.parsing import access_time, strip_one_cr
 from eventlens.functions.text import PAGE_REPORT, ranking_report
 from eventlens.functions.timecols import duration_us, floor_div, ts_micros
 from eventlens.operators.lateness import with_arrival_watermark
+from eventlens.operators.ordering import HOUR_S, next_match
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import sliding_counts, tumbling_counts
 from eventlens.session import ensure_utc
@@ -103,6 +104,21 @@ def hot_client_ips_of(access: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("window_start", F.col("rank").cast("int"), "ip", "requests")
 
 
+def page_transitions_of(access: DataFrame, gap_s: int = 30 * 60, width: int = HOUR_S) -> DataFrame:
+    """How often each page is followed by each other within ``gap_s``, or by none.
+
+    A page is a URL without its query string; a visitor is a client address.
+    """
+    hits = (access.filter(F.col("method") == GET).dropDuplicates(["seq"])
+            .select("ip", "seq", F.unix_seconds("ts").alias("_s"), F.substring_index("url", "?", 1).alias("page")))
+    followed = next_match(hits, ["ip"], ["_s", "seq"], F.lit(True), F.struct("page", "_s"), "_next", width)
+    soon = F.col("_next._s") - F.col("_s") < gap_s
+    moves = followed.groupBy("page", F.when(soon, F.col("_next.page")).alias("next_page")) \
+        .agg(F.count(F.lit(1)).alias("moves"))
+    every = moves.groupBy("page").agg(F.sum("moves").alias("_all"))
+    return moves.join(every, "page").select("page", "next_page", "moves", (F.col("moves") / F.col("_all")).alias("share"))
+
+
 def _access(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     return access_rows_of(read_table(spark, tables_dir, "access_log_lines"))
@@ -138,6 +154,11 @@ def hot_client_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hot_client_ips_of(_access(spark, tables_dir))
 
 
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that visitors open next, and how often a visit ends on each page."""
+    return page_transitions_of(_access(spark, tables_dir))
+
+
 # Reference SQL (DuckDB). Parsing by regular expression over the whole line.
 _PARSED_SQL = r"""
 WITH l AS (SELECT seq, CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1)
@@ -192,3 +213,11 @@ LATE_PAGE_HITS_SQL = PAGE_ROWS_SQL + """
 SELECT seq, ts, ip, url FROM g
 WHERE wm IS NOT NULL AND (floor(t / 5)::BIGINT * 5 + 600) * 1000 + 60000 - 1 <= wm * 1000
 """
+
+PAGE_TRANSITIONS_SQL = _PARSED_SQL + """
+, h AS (SELECT DISTINCT seq, ip, epoch(ts)::BIGINT AS t, split_part(url, '?', 1) AS page FROM parsed WHERE method = 'GET'),
+n AS (SELECT page, lead(page) OVER w AS following, lead(t) OVER w - t AS wait FROM h
+      WINDOW w AS (PARTITION BY ip ORDER BY t, seq)),
+m AS (SELECT page, CASE WHEN wait < 1800 THEN following END AS next_page, count(*) AS moves FROM n GROUP BY 1, 2)
+SELECT page, next_page, moves, moves / sum(moves) OVER (PARTITION BY page) AS share FROM m
+"""

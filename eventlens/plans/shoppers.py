@@ -1,11 +1,11 @@
-"""Shopper jobs: visits, and how views of an item lead to saves and purchases."""
+"""Shopper jobs: visits, returning shoppers, and how views of an item lead to saves and purchases."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.timecols import epoch_to_ts
+from eventlens.functions.timecols import epoch_to_ts, local_day
 from eventlens.operators.ordering import HOUR_S, session_starts
 from eventlens.plans.behavior import PAGE_VIEW
 from eventlens.session import ensure_utc
@@ -47,6 +47,18 @@ def item_conversion_of(behavior: DataFrame) -> DataFrame:
     return counts.withColumn("conversion", F.col("buyers") / F.col("viewers"))
 
 
+def shopper_retention_of(behavior: DataFrame) -> DataFrame:
+    """Shoppers by the day they were first seen on, and how many came back on each later day."""
+    seen = behavior.select("user_id", local_day(epoch_to_ts("epoch_s")).alias("_day")).distinct()
+    first = seen.withColumn("cohort_day", F.min("_day").over(Window.partitionBy("user_id")))
+    counts = first.groupBy("cohort_day", F.date_diff("_day", "cohort_day").alias("day_no")) \
+        .agg(F.count(F.lit(1)).alias("shoppers"))
+    # Everyone in a cohort was there on its first day.
+    sizes = counts.filter(F.col("day_no") == 0).select("cohort_day", F.col("shoppers").alias("cohort_size"))
+    return counts.join(sizes, "cohort_day").select(
+        "cohort_day", "day_no", "shoppers", "cohort_size", (F.col("shoppers") / F.col("cohort_size")).alias("retention"))
+
+
 def _behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, tables_dir, "behavior_log")
@@ -62,6 +74,11 @@ def item_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_conversion_of(_behavior(spark, tables_dir))
 
 
+def shopper_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each day's new shoppers that come back on later days."""
+    return shopper_retention_of(_behavior(spark, tables_dir))
+
+
 # Reference SQL (DuckDB).
 SHOPPER_SESSIONS_SQL = """
 WITH p AS (SELECT *, lag(epoch_s) OVER (PARTITION BY user_id ORDER BY epoch_s) AS before
@@ -86,3 +103,12 @@ SELECT v.item_id, count(DISTINCT v.user_id) AS viewers,
          AS conversion
 FROM v LEFT JOIN later l ON l.item_id = v.item_id AND l.user_id = v.user_id GROUP BY v.item_id
 """
+
+SHOPPER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(make_timestamp(epoch_s * 1000000) AS DATE) AS day FROM behavior_log),
+f AS (SELECT user_id, min(day) AS cohort_day FROM d GROUP BY user_id),
+n AS (SELECT cohort_day, count(*) AS cohort_size FROM f GROUP BY cohort_day)
+SELECT cohort_day, (day - cohort_day)::INTEGER AS day_no, count(*) AS shoppers, cohort_size,
+       count(*) / cohort_size AS retention
+FROM d JOIN f USING (user_id) JOIN n USING (cohort_day) GROUP BY cohort_day, day, cohort_size
+"""

@@ -178,9 +178,13 @@ def _refreshed_to(spark: SparkSession, root: str) -> int | None:
 
 
 def _event_time(spark: SparkSession, root: str) -> int | None:
-    """Highest event time (epoch s) seen: stored events and clock ticks."""
-    return (_events(spark, root).select("epoch_s").unionByName(_clock(spark, root))
-            .agg(F.max("epoch_s")).first()[0])
+    """Highest event time (epoch s) seen, of which every load and clock tick leaves one row."""
+    return _clock(spark, root).agg(F.max("epoch_s")).first()[0]
+
+
+def _tick(spark: SparkSession, root: str, epoch_s: int) -> None:
+    spark.createDataFrame([(epoch_s,)], "epoch_s bigint").coalesce(1).write.mode("append") \
+        .parquet(os.path.join(root, "clock"))
 
 
 def order_status_table(spark: SparkSession, root: str) -> DataFrame:
@@ -220,20 +224,21 @@ def load_order_events(spark: SparkSession, root: str, events: DataFrame) -> None
     """
     rows = order_rows(events).select(*ORDER_EVENTS.fieldNames()) \
         .dropDuplicates(["seq"]).withColumn("day", _day_of(epoch_to_ts("epoch_s")))
-    days = sorted(r[0] for r in rows.select("day").distinct().collect())
-    if not days:
+    latest = {r.day: r.latest for r in rows.groupBy("day").agg(F.max("epoch_s").alias("latest")).collect()}
+    if not latest:
         return
+    days = sorted(latest)
     stored = _events(spark, root).filter(F.col("day").isin(days)).select("seq")
     rows.join(stored, "seq", "left_anti").select(*EVENTS_SCHEMA.fieldNames()) \
         .write.mode("append").partitionBy("day").parquet(os.path.join(root, "events"))
+    _tick(spark, root, max(latest.values()))
     _refresh_after(spark, root, days)
 
 
 def advance_event_time(spark: SparkSession, root: str, epoch_s: int) -> None:
     """Move event time forward without events (end of input, or a clock
     tick), timing out the pending creates whose deadline it passes."""
-    spark.createDataFrame([(epoch_s,)], "epoch_s bigint").coalesce(1).write.mode("append") \
-        .parquet(os.path.join(root, "clock"))
+    _tick(spark, root, epoch_s)
     _refresh_after(spark, root, [])
 
 

@@ -3,7 +3,7 @@ made-up rows, and the same results whatever ranges the work is cut into."""
 
 import pytest
 
-from eventlens.plans import accounts, market, orders, shoppers
+from eventlens.plans import accounts, market, orders, pages, shoppers
 from eventlens.sources.tables import read_table
 from tests.oracle import assert_same, normalise
 
@@ -11,6 +11,8 @@ from tests.oracle import assert_same, normalise
 @pytest.mark.parametrize("job,sql", [
     (shoppers.shopper_sessions, shoppers.SHOPPER_SESSIONS_SQL),
     (shoppers.item_conversion, shoppers.ITEM_CONVERSION_SQL),
+    (shoppers.shopper_retention, shoppers.SHOPPER_RETENTION_SQL),
+    (pages.page_transitions, pages.PAGE_TRANSITIONS_SQL),
     (market.install_attribution, market.INSTALL_ATTRIBUTION_SQL),
     (orders.order_pay_delay_daily, orders.ORDER_PAY_DELAY_DAILY_SQL),
     (accounts.login_break_ins, accounts.LOGIN_BREAK_INS_SQL),
@@ -26,8 +28,10 @@ def test_narrow_ranges_change_nothing(spark, sf_tiny):
     behavior = read_table(spark, sf_tiny, "behavior_log")
     logins = read_table(spark, sf_tiny, "login_events")
     events = read_table(spark, sf_tiny, "market_events")
+    access = pages.access_rows_of(read_table(spark, sf_tiny, "access_log_lines"))
     for wide, narrow in [
         (shoppers.shopper_sessions_of(behavior, width=10**9), shoppers.shopper_sessions_of(behavior, width=600)),
+        (pages.page_transitions_of(access), pages.page_transitions_of(access, width=60)),
         (accounts.login_break_ins_of(logins), accounts.login_break_ins_of(logins, width=7, places=3)),
         (market.install_attribution_of(events), market.install_attribution_of(events, width=50_000)),
     ]:
@@ -69,3 +73,12 @@ def test_accounts_link_through_others(spark):
                                "user_id long, ip string, event_type string, epoch_s long, seq long")
     assert sorted(tuple(r) for r in accounts.linked_accounts_of(df).collect()) == \
         [(1, 1, 3, 2), (2, 1, 3, 2), (3, 1, 3, 2)]
+
+
+def test_visits_end_where_the_next_page_comes_late(spark):
+    # Made-up hits: 1799 s apart is a move, 1800 s ends the visit; a copied record counts once.
+    rows = [(1, "a", 0, "/x?q=1"), (1, "a", 0, "/x?q=1"), (2, "a", 1799, "/x"), (3, "a", 3599, "/y"), (4, "b", 3599, "/x")]
+    access = spark.createDataFrame(rows, "seq long, ip string, s long, url string").selectExpr(
+        "seq", "ip", "timestamp_seconds(s) ts", "'GET' method", "url")
+    got = {(r.page, r.next_page): (r.moves, round(r.share, 3)) for r in pages.page_transitions_of(access).collect()}
+    assert got == {("/x", "/x"): (1, 0.333), ("/x", None): (2, 0.667), ("/y", None): (1, 1.0)}
