@@ -12,7 +12,7 @@ import json
 import os
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,15 +41,13 @@ class TableSet:
     def _version(self) -> int:
         return self._commits().agg(F.max("version")).first()[0] or 0
 
-    def _shown(self) -> list[Row]:
-        """What readers follow: the latest version's commits, one for each load.
+    def _shown(self) -> DataFrame:
+        """What readers follow: the latest version's commits, one row for each load.
 
-        There is one row for every load. If two writers commit the same load, all
-        readers take the same one of them.
+        If two writers commit the same load, all readers take the same one of them.
         """
         return (self._commits().filter(F.col("version") == self._version()).groupBy("load")
-                .agg(F.min("part").alias("part"), F.min_by("schemas", "part").alias("schemas"))
-                .sort("part").collect())
+                .agg(F.min("part").alias("part"), F.min_by("schemas", "part").alias("schemas")))
 
     def _write(self, version: int, load: str, outputs: dict[str, DataFrame]) -> None:
         if COMMITS in outputs:
@@ -64,7 +62,7 @@ class TableSet:
 
     def has(self, load: str) -> bool:
         """Whether ``load`` has been added."""
-        return any(commit.load == load for commit in self._shown())
+        return not self._shown().filter(F.col("load") == load).isEmpty()
 
     def add(self, load: str, outputs: dict[str, DataFrame]) -> bool:
         """Add rows to the tables, once for each name of a load.
@@ -85,11 +83,12 @@ class TableSet:
 
         Before any has written it, it is empty if a schema is given and an error if not.
         """
-        shown = [commit for commit in self._shown() if table in commit.schemas]
-        if shown:
-            written = StructType.fromJson(json.loads(shown[-1].schemas[table]))
-            paths = [os.path.join(self.root, table, f"part={commit.part}") for commit in shown]
-            return self.spark.read.schema(written).parquet(*paths)
+        shown = self._shown().select("part", F.col("schemas")[table].alias("schema")).filter("schema is not null")
+        latest = shown.agg(F.max_by("schema", "part")).first()[0]
+        if latest:
+            # One short name for each load comes to the driver, as file names do in any scan.
+            paths = [os.path.join(self.root, table, f"part={c.part}") for c in shown.select("part").sort("part").collect()]
+            return self.spark.read.schema(StructType.fromJson(json.loads(latest))).parquet(*paths)
         if schema is None:
             raise LookupError(f"no finished run has written {table} under {self.root}")
         return self.spark.createDataFrame([], schema)
