@@ -136,21 +136,24 @@ def repeated_chunks(docs: DataFrame, long_line: int = 100, doc_id: str = "doc_id
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
     suspects = (chunks.join(repeated, "hash").groupBy("row_key")
                 .agg(F.collect_set(F.struct("first", "last", "start", "end")).alias("spans")))
-    raw = F.encode("text", "UTF-8")
 
-    def lines(start: str, end: str) -> Column:
-        part = F.expr(f"substring(raw, {start} + 1, {end} - {start})").cast("string")
-        return F.transform(F.split(part, "\n"), lambda x: F.struct(
+    def part(start: Column, end: Column) -> Column:
+        return F.substr("raw", (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+
+    def lines(start: Column, end: Column) -> Column:
+        return F.transform(F.split(part(start, end), "\n"), lambda x: F.struct(
             F.xxhash64(x).alias("hash"), F.octet_length(x).cast("long").alias("size")))
 
-    pieces = (rows.join(suspects, "row_key").select("doc_id", "row_key", raw.alias("raw"),
-                                                    F.explode("spans").alias("s"))
-              .select("doc_id", "row_key", "raw", "s.*")
-              .select("doc_id", "row_key", "first", "last", "end",
-                      F.reverse(lines("start", "first")).alias("before"), lines("last", "end").alias("after"),
-                      # The last line of a text has no line end; leave it out everywhere.
-                      F.rtrim(F.expr("substring(raw, first + 1, last - first)").cast("string"),
-                              F.lit("\n")).alias("piece")))
+    def piece(s: Column) -> Column:
+        # The last line of a text has no line end; leave it out everywhere.
+        return F.struct(s["first"].alias("first"), s["last"].alias("last"), s["end"].alias("end"),
+                        F.reverse(lines(s["start"], s["first"])).alias("before"),
+                        lines(s["last"], s["end"]).alias("after"),
+                        F.rtrim(part(s["first"], s["last"]), F.lit("\n")).alias("piece"))
+
+    # All pieces of a text are cut out at once, so a long one isn't copied for each.
+    pieces = (rows.join(suspects, "row_key").select("doc_id", "row_key", F.encode("text", "UTF-8").alias("raw"), "spans")
+              .select("doc_id", "row_key", F.inline(F.transform("spans", piece))))
     pieces = store(pieces, "repeated-chunks")
     place = F.struct("doc_id", "row_key", "first")
     kept = pieces.groupBy("piece").agg(F.min(place).alias("kept"), F.min_by(F.struct("before", "after"), place)

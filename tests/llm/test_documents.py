@@ -5,7 +5,7 @@ import math
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -110,7 +110,13 @@ def test_mix_reaches_targets_and_drops_nothing(spark, corpus):
     targets |= {s: level * weights[s] for s in open_sources}
     assert sorted({round(r.target, 6) for r in plan}) == sorted({round(t, 6) for t in targets.values()})
     assert all(0 <= r.copies <= 2 for r in plan)
-    assert abs(sum(r.size * r.copies for r in plan) - sum(targets.values())) <= len(sizes) * max(r.size for r in plan)
+    # Each source comes as near to its target as its longest text allows.
+    sources = defaultdict(list)
+    for r in plan:
+        sources[r.source_size, r.target].append(r)
+    assert len(sources) == len(sizes)
+    for (_, target), rows in sources.items():
+        assert abs(sum(r.size * r.copies for r in rows) - target) <= max(r.size for r in rows)
     assert sorted(mixing.plan_mix(docs).collect(), key=str) == sorted(plan, key=str)
     mixed = mixing.mix(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in plan)
@@ -203,6 +209,15 @@ def test_single_shared_lines_stay(spark):
     assert linededup.drop_repeated(frame(spark, rows)).where("removed_spans is not null").count() == 0
 
 
+def test_long_texts_are_compared_whole(spark):
+    rng = random.Random(10)
+    passage = "\n".join(" ".join(str(rng.random()) for _ in range(6)) for _ in range(20_000))
+    rows = [(1, passage + "\nends in one way", "a"), (2, passage + "\nends in another", "a"), (3, "x" * 2_000_000, "a"),
+            (4, "x" * 2_000_000, "a")]
+    got = {r.doc_id: r.text for r in linededup.drop_repeated(frame(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "ends in another", 3: rows[2][1], 4: ""}
+
+
 def test_language_model_scores(spark, corpus):
     got = lm.score(frame(spark, corpus)).collect()
     counts = Counter()

@@ -156,3 +156,10 @@ def test_loser_tree_merges_any_number_of_runs():
                 for _ in range(count)]
         merged = [warc._order(e) for e in warc.merge_runs(runs)]
         assert merged == sorted(warc._order(e) for run in runs for e in run)
+
+
+def test_long_pages_are_read_whole(spark):
+    words = " ".join(f"w{i}" for i in range(300_000))
+    page = f"<html><body><nav>Menu</nav><article><p>{words}</p><p>The end</p></article></body></html>"
+    frame = spark.createDataFrame([(1, "http://a.example/1", page)], "page_id long, url string, html string")
+    assert html.extract(frame).first().text == f"{words} The end"
