@@ -76,6 +76,24 @@ def test_near_duplicates_equal_all_pairs(spark, corpus, block):
     assert {r.doc_id for r in kept.collect()} == {None, *expected.values()}
 
 
+@pytest.mark.parametrize("band_texts", [neardup.BAND_TEXTS, 2])
+def test_texts_with_a_common_half_form_no_cluster(spark, band_texts):
+    # Made-up texts: all begin with the same 60 words; every hundredth has a near copy.
+    rng = np.random.default_rng(3)
+    half = " ".join(f"c{i}" for i in range(60))
+    texts = [half + " " + " ".join(f"w{w}" for w in rng.integers(0, 10**6, 60)) for _ in range(800)]
+    texts += [t + " more" for t in texts[::100]]
+    made = neardup._sketches(pa.array(texts), 5)
+    sets = spark.createDataFrame(pa.table({"doc_id": pa.array(range(len(texts)), pa.int64()), **{
+        name: made.field(name) for name in ("n_shingles", "bands", "registers")}}))
+    found = {r.node: r.root for r in neardup.likely_clusters(sets, 80, band_texts).collect()}
+    copies = {800 + i: 100 * i for i in range(8)}
+    if band_texts > 2:
+        assert found == copies
+    else:  # bands too large for a task stay whole, so copies are still together
+        assert all(found.get(a, a) == found.get(b, b) for a, b in copies.items())
+
+
 def test_truncated_copies_at_the_threshold_are_linked():
     # 100 distinct shingles and a copy with the first 80 of them.
     pairs = 1000
