@@ -1,15 +1,18 @@
 """Language-model scores from n-gram counts in a broadcast Bloom filter.
 
-One pass over the texts packs word and word-pair counts into arrays, dealt over
-buckets by hash. Each bucket adds up its counts and turns them into a segment of
-a log-frequency Bloom filter, which holds every word and every pair. The filter
-grows with the corpus, so it is broadcast in slices of bounded size; each slice
-adds the levels of its own n-grams to every text. Texts are then scored with
-these levels alone: the chance of a word is its pair count with the word before,
-mixed with its own frequency. The weight of the latter depends on how frequent
-the word before is and equals the share of pairs behind such words that occur
-only once. The text as a whole follows either this chain or plain word
-frequencies, at even odds.
+One pass over the texts hashes their words and word pairs. Neighbouring texts
+form blocks of bounded size; each block stores its distinct words and pairs
+once, dealt over buckets by hash, so that a word on every line of a block still
+counts as one entry. Each bucket adds up its counts and turns them into a segment
+of a log-frequency Bloom filter, which holds every word and every pair. The
+filter grows with the corpus, so it is broadcast in slices of bounded size, and
+each slice probes only the stored entries of its own buckets.
+
+The levels found return to their blocks, and texts are scored with them alone: the
+chance of a word is its pair count with the word before, mixed with its own
+frequency. The weight of the latter depends on how frequent the word before is
+and equals the share of pairs behind such words that occur only once. The text
+as a whole follows either this chain or plain word frequencies, at even odds.
 """
 
 from __future__ import annotations
@@ -20,36 +23,42 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlens.llm import tables
-from eventlens.llm.ngram_filter import (KEY_BITS, LEVEL_COUNTS, NgramFilter, build_segment,
-                                        split_hashes)
+from eventlens.llm.ngram_filter import LEVEL_COUNTS, NgramFilter, build_segment, split_hashes
 from eventlens.llm.words import blocks, mix, text_buffers, word_hashes
 from eventlens.storage import store
 
 SLICE_BYTES = 1 << 27  # of the filter, broadcast together
 UNSEEN = 0.1       # added to every word's count
 _BLOCK = 8 << 20   # bytes of text packed together
-_BUCKET_TOKENS = 1 << 20
+_BUCKET_BYTES = 6 << 20  # of text for each bucket, about a million words
 _END = np.uint64(0x632BE59BD9B4E019)
 
-_PACKED = ("bucket long, block long, held boolean, words binary, spread binary, docs binary, "
-           "times binary, low binary, high binary, pair_times binary, row_keys binary")
-_COUNTED = ("block long, held boolean, docs binary, sums binary, known binary, row_keys binary, "
-            "bucket long, tokens long, distinct_words long, segment binary")
+# Pair keys have 40 bits, stored as a low and a high part.
+_ENTRIES = {"words": np.uint64, "word_times": np.uint32, "low": np.uint32, "high": np.uint8, "pair_times": np.uint32}
+_COUNTED = "block long, bucket long, counts binary, tokens long, distinct_words long, segment binary"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Bytes of non-negative integers in the narrowest type that holds them."""
-    top = int(values.max(initial=0))
-    return values.astype(np.uint8 if top < 1 << 8 else np.uint16 if top < 1 << 16 else np.uint32).tobytes()
+def _column(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Binary column whose row ``i`` holds ``values[ends[i]:ends[i + 1]]``."""
+    offsets = (ends * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1,
+                                 [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _unpack(data: bytes, count: int) -> np.ndarray:
-    return np.frombuffer(data, f"u{len(data) // count}" if count else np.uint8).astype(np.int64)
+def _numbers(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a binary column in order, and where each row starts."""
+    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+    lengths = np.concatenate([np.zeros(1, np.int64), *[pc.binary_length(c).to_numpy(zero_copy_only=False)
+                                                       for c in chunks]])
+    data = b"".join(v.as_buffer() for c in chunks for v in c)
+    return np.frombuffer(data, kind), np.cumsum(lengths.astype(np.int64)) // np.dtype(kind).itemsize
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,141 +68,96 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, firsts[1:], _END), firsts + np.append(rows, len(rows))
 
 
-def _pairs(tokens: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The token before each token (the end mark before a text) and the pair's hash."""
+def _pairs(tokens: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Hash of each token with the one before it (the end mark before a text)."""
     before = np.append(_END, tokens[:-1])[:len(tokens)]
     before[firsts[:-1]] = _END
-    return before, mix(before * np.uint64(5) + tokens)
+    return mix(before * np.uint64(5) + tokens)
 
 
 def _single(words: np.ndarray) -> np.ndarray:
     return mix(words ^ np.uint64(0x2545F4914F6CDD1D))
 
 
+def _distinct(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes by bucket and value, their buckets, and each hash's place among them."""
+    distinct, codes = np.unique(hashes, return_inverse=True)
+    bucket = split_hashes(distinct, buckets)[0]
+    order = np.argsort(bucket, kind="stable")
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return distinct[order], bucket[order], places[codes]
+
+
+def _entries(texts: pa.Array, trained: np.ndarray, buckets: int) -> dict[str, pa.Array]:
+    """Distinct words and pairs of some texts with their counts in trained ones, a row for each bucket."""
+    tokens, firsts = _tokens(texts)
+    counted = np.repeat(trained, np.diff(firsts))
+    words, word_bucket, places = _distinct(_single(tokens), buckets)
+    word_times = np.bincount(places, counted, len(words)).astype(np.uint32)
+    pairs, pair_bucket, places = _distinct(_pairs(tokens, firsts), buckets)
+    pair_times = np.bincount(places, counted, len(pairs)).astype(np.uint32)
+    keys = split_hashes(pairs, buckets)[1]
+    present = np.union1d(word_bucket, pair_bucket)
+    word_ends = np.append(np.searchsorted(word_bucket, present), len(words))
+    pair_ends = np.append(np.searchsorted(pair_bucket, present), len(pairs))
+    return {"bucket": pa.array(present, pa.int64()), "words": _column(words, word_ends),
+            "word_times": _column(word_times, word_ends), "low": _column(keys.astype(np.uint32), pair_ends),
+            "high": _column((keys >> np.uint64(32)).astype(np.uint8), pair_ends),
+            "pair_times": _column(pair_times, pair_ends)}
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in blocks of about ``_BLOCK`` bytes of text; a longer text stands alone."""
+    held, size = [], 0
+    for batch in batches:
+        offsets = text_buffers(batch["text"])[1]
+        for row, end in blocks(offsets, _BLOCK):
+            more = int(offsets[end] - offsets[row])
+            if held and size + more > _BLOCK:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+            held.append(batch.slice(row, end - row))
+            size += more
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _packed(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Each block's texts, followed by its entries."""
     number = TaskContext.get().partitionId() << 32
-    schema = pa.schema([(n, {"long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}[t])
-                        for n, t in (c.split() for c in _PACKED.split(", "))])
-    for batch in batches:
-        for held in (False, True):
-            part = batch.filter(pa.compute.equal(batch["held"], held))
-            _, offsets = text_buffers(part["text"])
-            for row, end in blocks(offsets, _BLOCK):
-                number += 1
-                rows = []
-                tokens, firsts = _tokens(part["text"][row:end])
-                docs = np.repeat(np.arange(end - row), np.diff(firsts))
-                order = np.argsort(tokens, kind="stable")
-                words, docs = tokens[order], docs[order]
-                new_word = np.append(True, words[1:] != words[:-1])
-                heads = np.flatnonzero(new_word | np.append(True, docs[1:] != docs[:-1]))
-                times = np.diff(np.append(heads, len(words)))
-                word_heads = np.flatnonzero(new_word[heads])
-                spread = np.diff(np.append(word_heads, len(heads)))
-                distinct = words[heads][word_heads]
-                bucket = _single(distinct) >> np.uint64(KEY_BITS)
-                bucket = (bucket % np.uint64(buckets)).astype(np.int64)
-                by_bucket = np.argsort(bucket, kind="stable")
-                pair_order = np.repeat(word_heads[by_bucket] - np.append(0, np.cumsum(spread[by_bucket]))[:-1],
-                                       spread[by_bucket]) + np.arange(len(heads))
-                ends = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
-                pair_ends = np.append(0, np.cumsum(spread[by_bucket]))[ends]
-                distinct, spread = distinct[by_bucket], spread[by_bucket]
-                docs, times = docs[heads][pair_order], times[pair_order]
-                if held:
-                    keys, key_ends, key_times = np.zeros(0, np.uint64), np.zeros(buckets + 1, int), None
-                else:
-                    pairs, key_times = np.unique(_pairs(tokens, firsts)[1], return_counts=True)
-                    segment, keys = split_hashes(pairs, buckets)
-                    by_segment = np.argsort(segment, kind="stable")
-                    keys, key_times = keys[by_segment], key_times[by_segment]
-                    key_ends = np.searchsorted(segment[by_segment], np.arange(buckets + 1))
-                for b in range(buckets):
-                    w, p, k = (slice(e[b], e[b + 1]) for e in (ends, pair_ends, key_ends))
-                    if w.start == w.stop and k.start == k.stop:
-                        continue
-                    rows.append((b, number, held, distinct[w].tobytes(), _pack(spread[w]), _pack(docs[p]),
-                                 _pack(times[p]), (keys[k] & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes(),
-                                 (keys[k] >> np.uint64(32)).astype(np.uint8).tobytes(),
-                                 None if held else _pack(key_times[k]), None))
-                rows.append((number % buckets, number, held, *[None] * 7,
-                             part["row_key"][row:end].to_numpy(zero_copy_only=False).tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
-
-def _sum_up(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    every = np.concatenate([np.zeros(0, np.uint64), *keys])
-    distinct, codes = np.unique(every, return_inverse=True)
-    return distinct, np.bincount(codes, np.concatenate([np.zeros(0), *times]), len(distinct)).astype(np.int64)
+    for block in _gathered(batches):
+        number += 1
+        trained = ~block["held"].to_numpy(zero_copy_only=False)
+        entries = _entries(block["text"], trained, buckets)
+        kinds = {f.name: f.type for f in block.schema} | {c: a.type for c, a in entries.items()}
+        for part in ({c: block[c] for c in block.schema.names}, entries):
+            size = len(next(iter(part.values())))
+            yield pa.RecordBatch.from_pydict(
+                {"block": pa.array(np.full(size, number), pa.int64())}
+                | {c: part[c] if c in part else pa.nulls(size, kind) for c, kind in kinds.items()})
 
 
 def _count_bucket(table: pa.Table) -> pa.Table:
-    """Counts of one bucket: sums for each text, and the bucket's filter segment."""
-    out, parts, keys, key_times = [], [], [], []
-    for row in table.to_pylist():
-        if row["row_keys"] is not None:
-            out.append({"block": row["block"], "held": row["held"], "row_keys": row["row_keys"]})
-            continue
-        words = np.frombuffer(row["words"], np.uint64)
-        spread = _unpack(row["spread"], len(words))
-        pairs = int(spread.sum())
-        parts.append((row["block"], row["held"], words, spread, _unpack(row["docs"], pairs),
-                      _unpack(row["times"], pairs)))
-        if not row["held"]:
-            low = np.frombuffer(row["low"], np.uint32).astype(np.uint64)
-            keys.append(low | np.frombuffer(row["high"], np.uint8).astype(np.uint64) << np.uint64(32))
-            key_times.append(_unpack(row["pair_times"], len(low)))
-    trained = [p for p in parts if not p[1]]
-    starts = [np.append(0, np.cumsum(p[3])[:-1]).astype(np.int64) for p in trained]
-    words, counts = _sum_up([p[2] for p in trained],
-                            [np.add.reduceat(p[5], s) if len(s) else p[5] for p, s in zip(trained, starts)])
-    for block, held, own, spread, docs, times in parts:
-        if not len(own):
-            continue
-        at = np.minimum(np.searchsorted(words, own), max(0, len(words) - 1))
-        count = np.where(words[at] == own, counts[at], 0) if len(words) else np.zeros(len(own), np.int64)
-        count = np.repeat(count, spread)
-        size = int(docs.max()) + 1
-        sums = np.bincount(docs, times * np.log10(count + UNSEEN), size)
-        seen = np.bincount(docs, times * (count > 0), size).astype(np.int64)
-        present = np.flatnonzero(np.bincount(docs, minlength=size))
-        out.append({"block": block, "held": held, "docs": present.astype(np.uint32).tobytes(),
-                    "sums": sums[present].tobytes(), "known": seen[present].astype(np.uint32).tobytes()})
-    pairs, pair_counts = _sum_up(keys, key_times)
-    _, single = split_hashes(_single(words), 1)
-    out.append({"bucket": table["bucket"][0].as_py(), "tokens": int(counts.sum()), "distinct_words": len(words),
-                "segment": build_segment(np.concatenate([single, pairs]), np.concatenate([counts, pair_counts]))})
-    types = {"long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
-    return pa.Table.from_pylist(out, pa.schema([(n, types[t]) for n, t in
-                                                (c.split() for c in _COUNTED.split(", "))]))
-
-
-def _add_up_block(table: pa.Table) -> pa.Table:
-    rows = table.to_pylist()
-    keys = np.frombuffer(next(r["row_keys"] for r in rows if r["row_keys"] is not None), np.int64)
-    sums, known = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
-    for row in rows:
-        if row["docs"] is not None:
-            docs = np.frombuffer(row["docs"], np.uint32)
-            sums[docs] += np.frombuffer(row["sums"], np.float64)
-            known[docs] += np.frombuffer(row["known"], np.uint32)
-    return pa.table({"row_key": keys, "log_counts": sums, "n_known": known})
-
-
-def _levels(texts: pa.Array, counts: NgramFilter) -> pa.Array:
-    """Compressed levels of each text's tokens and pairs, 0 for those of other slices."""
-    made = []
-    _, offsets = text_buffers(texts)
-    for row, end in blocks(offsets):
-        tokens, firsts = _tokens(texts[row:end])
-        levels = np.zeros((len(tokens), 2), np.uint8)
-        for column, hashes in enumerate((_single(tokens), _pairs(tokens, firsts)[1])):
-            inside = counts.covers(hashes)
-            distinct, codes = np.unique(hashes[inside], return_inverse=True)
-            levels[inside, column] = counts.levels(distinct)[codes]
-        made += [zlib.compress(levels[a:b].tobytes(), 1) for a, b in zip(firsts, firsts[1:])]
-    return pa.array(made, pa.binary())
+    """Counts of one bucket: those of each block's words, and the bucket's filter segment."""
+    own, ends = _numbers(table["words"], np.uint64)
+    times, low, high, pair_times = (_numbers(table[c], _ENTRIES[c])[0]
+                                    for c in ("word_times", "low", "high", "pair_times"))
+    words, places = np.unique(own, return_inverse=True)
+    counts = np.bincount(places, times, len(words)).astype(np.int64)
+    pairs, pair_places = np.unique(low | high.astype(np.uint64) << np.uint64(32), return_inverse=True)
+    pair_counts = np.bincount(pair_places, pair_times, len(pairs)).astype(np.int64)
+    keys = np.concatenate([split_hashes(words, 1)[1], pairs])
+    both = np.concatenate([counts, pair_counts])
+    segment = build_segment(keys[both > 0], both[both > 0])  # held-out texts count nothing
+    rows, bucket = len(table), table["bucket"][0].as_py()
+    schema = pa.schema([(n, {"long": pa.int64(), "binary": pa.binary()}[t])
+                        for n, t in (c.split() for c in _COUNTED.split(", "))])
+    of_blocks = [table["block"].combine_chunks(), pa.array([bucket] * rows), _column(counts[places], ends),
+                 *[pa.nulls(rows, schema.field(c).type) for c in ("tokens", "distinct_words", "segment")]]
+    of_bucket = {"bucket": bucket, "tokens": int(counts.sum()), "distinct_words": int((counts > 0).sum()),
+                 "segment": segment}
+    return pa.concat_tables([pa.Table.from_arrays(of_blocks, schema=schema), pa.Table.from_pylist([of_bucket], schema)])
 
 
 def _slices(sizes: np.ndarray, slice_bytes: int) -> list[tuple[int, int]]:
@@ -202,9 +166,9 @@ def _slices(sizes: np.ndarray, slice_bytes: int) -> list[tuple[int, int]]:
     return list(blocks(ends, slice_bytes))
 
 
-def _text_levels(rows: DataFrame, counted: DataFrame, buckets: int, slice_bytes: int) -> DataFrame:
-    """Each of ``rows`` with its ``levels`` from every slice of the filter."""
-    spark = rows.sparkSession
+def _entry_levels(entries: DataFrame, counted: DataFrame, buckets: int, slice_bytes: int) -> DataFrame:
+    """Levels of all stored words and pairs, from one slice of the filter after another."""
+    spark = entries.sparkSession
     segments = counted.where("segment is not null")
     empty = build_segment(np.zeros(0, np.uint64), np.zeros(0, np.int64))
     lengths = segments.select("bucket", F.length("segment").alias("size")).toArrow()
@@ -212,34 +176,54 @@ def _text_levels(rows: DataFrame, counted: DataFrame, buckets: int, slice_bytes:
     sizes[lengths["bucket"].to_numpy()] = lengths["size"].to_numpy()
 
     def probed(first: int, end: int) -> DataFrame:
-        made = segments.where(F.col("bucket").between(first, end - 1)).select("bucket", "segment").toArrow()
+        inside = F.col("bucket").between(first, end - 1)
+        made = segments.where(inside).select("bucket", "segment").toArrow()
         held = dict(zip(made["bucket"].to_pylist(), made["segment"].to_pylist()))
         del made
-        counts = tables.broadcast_value(
-            spark, NgramFilter([held.pop(b, empty) for b in range(first, end)], first, buckets))
-        levels = F.arrow_udf(lambda texts: _levels(texts, counts.value), "binary")
-        found = store(rows.select("doc_id", "held", "row_key", levels("text").alias("levels")), "text-levels")
+        counts = tables.broadcast_value(spark, NgramFilter([held.pop(b, empty) for b in range(first, end)], first))
+
+        @F.arrow_udf("struct<word_levels: binary, pair_levels: binary>")
+        def levels(bucket: pa.Array, words: pa.Array, low: pa.Array, high: pa.Array) -> pa.Array:
+            own, word_ends = _numbers(words, np.uint64)
+            lower, pair_ends = _numbers(low, np.uint32)
+            keys = lower | _numbers(high, np.uint8)[0].astype(np.uint64) << np.uint64(32)
+            of = bucket.to_numpy()
+            return pa.StructArray.from_arrays(
+                [_column(counts.value.levels(np.repeat(of, np.diff(ends)), k), ends)
+                 for k, ends in ((split_hashes(own, 1)[1], word_ends), (keys, pair_ends))],
+                ["word_levels", "pair_levels"])
+
+        found = store(entries.where(inside).select("block", "bucket", levels("bucket", "words", "low", "high").alias("l"))
+                      .select("block", "bucket", "l.*"), "entry-levels")
         counts.destroy()
         return found
 
-    parts = [probed(*s) for s in _slices(sizes, slice_bytes)]
-    if len(parts) == 1:
-        return parts[0].withColumn("levels", F.array("levels"))
-    # Rows alike in id and text share a key and have the same levels.
-    every = reduce(DataFrame.union, [p.withColumn("slice", F.lit(i)) for i, p in enumerate(parts)])
-    merged = every.groupBy("row_key").agg(
-        F.first("doc_id").alias("doc_id"), F.first("held").alias("held"),
-        F.count(F.when(F.col("slice") == 0, 1)).cast("int").alias("copies"),
-        *[F.max(F.when(F.col("slice") == i, F.col("levels"))).alias(f"levels_{i}") for i in range(len(parts))])
-    merged = merged.select("doc_id", "held", "row_key", F.array(*[f"levels_{i}" for i in range(len(parts))])
-                           .alias("levels"), F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy"))
-    return store(merged.drop("copy"), "merged-levels")
+    return reduce(DataFrame.union, [probed(*s) for s in _slices(sizes, slice_bytes)])
+
+
+def _read_block(table: pa.Table, buckets: int) -> pa.Table:
+    """Sums and compressed levels for each text of a block, from its entries' counts and levels."""
+
+    def found(name: str, kind: type) -> np.ndarray:
+        rows = table.filter(pc.is_valid(table[name])).select(["bucket", name]).sort_by("bucket")
+        return _numbers(rows[name], kind)[0]
+
+    texts = table.filter(pc.is_valid(table["text"]))
+    tokens, firsts = _tokens(texts["text"].combine_chunks())
+    word = _distinct(_single(tokens), buckets)[2]
+    pair = _distinct(_pairs(tokens, firsts), buckets)[2]
+    counts = found("counts", np.int64)[word]
+    levels = np.stack([found("word_levels", np.uint8)[word], found("pair_levels", np.uint8)[pair]], axis=1)
+    return pa.table({
+        "doc_id": texts["doc_id"], "held": texts["held"], "n_tokens": np.diff(firsts),
+        "n_known": np.add.reduceat((counts > 0).astype(np.int64), firsts[:-1]),
+        "log_counts": np.add.reduceat(np.log10(counts + UNSEEN), firsts[:-1]),
+        "levels": pa.array([zlib.compress(levels[a:b].tobytes(), 1) for a, b in zip(firsts, firsts[1:])], pa.binary())})
 
 
 def _unite(levels: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     """Where texts start; levels of each token, of the one before and of both; for some texts at a time."""
-    texts = [reduce(np.maximum, [np.frombuffer(zlib.decompress(p.as_py()), np.uint8) for p in parts.values])
-             for parts in levels]
+    texts = [np.frombuffer(zlib.decompress(t.as_py()), np.uint8) for t in levels]
     ends = np.append(0, np.cumsum([len(t) for t in texts])).astype(np.int64)
     for row, end in blocks(ends):
         own, together = np.concatenate(texts[row:end]).reshape(-1, 2).T
@@ -259,9 +243,9 @@ class Model:
     def __init__(self, total: float, own_weight: np.ndarray) -> None:
         self.total, self.own_weight = total, own_weight
 
-    def score(self, levels: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Number of tokens and log10 probability of each whole text."""
-        sizes, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
+    def score(self, levels: pa.Array) -> np.ndarray:
+        """Log10 probability of each whole text."""
+        scores = [np.zeros(0)]
         for firsts, own, previous, together in _unite(levels):
             alone = (LEVEL_COUNTS[own] + UNSEEN) / self.total
             # A pair is never more frequent than its first word, whatever rounding says.
@@ -270,8 +254,7 @@ class Model:
             chain = np.add.reduceat(np.log10(weight * alone + (1 - weight) * behind), firsts[:-1])
             plain = np.add.reduceat(np.log10(alone), firsts[:-1])
             scores.append(np.logaddexp2(chain / np.log10(2), plain / np.log10(2)) * np.log10(2) - np.log10(2))
-            sizes.append(np.diff(firsts))
-        return np.concatenate(sizes), np.concatenate(scores)
+        return np.concatenate(scores)
 
 
 def _weigh_contexts(trained: DataFrame) -> np.ndarray:
@@ -304,37 +287,38 @@ def score(docs: DataFrame, folds: int = 10, slice_bytes: int = SLICE_BYTES,
     count as empty and null ids as empty text. With no training texts every
     word is unseen.
     """
-    spark = docs.sparkSession
-    tables.limit_batches(spark)
+    tables.limit_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), tables.text_of(text).alias("text"),
                        (tables.remainder(doc_id, folds) == 0).alias("held"))
-    rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    count = F.arrow_udf(lambda t: pa.array(np.diff(_tokens(t)[1])), "bigint")
-    total = rows.where("not held").select(F.sum(count("text"))).first()[0] or 0
-    buckets = 1 + total // _BUCKET_TOKENS
-    packed = rows.select("held", "row_key", "text").mapInArrow(lambda b: _packed(b, buckets), _PACKED)
-    counted = store(packed.groupBy("bucket").applyInArrow(_count_bucket, _COUNTED), "word-counts")
-    distinct = counted.select(F.sum("distinct_words")).first()[0] or 0
-    whole = total + UNSEEN * (distinct + 1)
-    levels = _text_levels(rows, counted, buckets, slice_bytes)
-    weights = _weigh_contexts(levels.where("not held"))
-    offset = float(np.log10(whole))
-
-    def scores(found: pa.Array) -> pa.Array:
-        sizes, values = Model(whole, weights).score(found)
-        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(values)], ["n_tokens", "score"])
-
-    # Rows alike in id and text share a key; the mean over them is the value of each.
-    base = (counted.where("segment is null").select("block", "docs", "sums", "known", "row_keys")
-            .groupBy("block").applyInArrow(_add_up_block, "row_key long, log_counts double, n_known long")
-            .groupBy("row_key").agg(F.avg("log_counts").alias("log_counts"), F.max("n_known").alias("n_known")))
-    scored = F.arrow_udf(scores, "struct<n_tokens: bigint, score: double>")
-    chances = levels.select("doc_id", "held", "row_key", scored("levels").alias("s")).select(
-        "doc_id", "held", "row_key", "s.*")
-    return (chances.join(base, "row_key")
-            .select("doc_id", F.col("held").alias("held_out"), "n_tokens", "n_known",
-                    F.lit(total).cast("long").alias("train_tokens"),
-                    (F.col("log_counts") - F.col("n_tokens") * offset).alias("base_score"), "score"))
+    size = rows.select(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = 1 + size // _BUCKET_BYTES
+    schema = StructType().add("block", "long")
+    for field in rows.schema:
+        schema = schema.add(field.name, field.dataType)
+    schema = schema.add("bucket", "long")
+    for name in _ENTRIES:
+        schema = schema.add(name, "binary")
+    # In order of buckets, so that a slice of the filter reads only the pages with its own.
+    packed = store(rows.mapInArrow(lambda b: _packed(b, buckets), schema).sortWithinPartitions("bucket"), "entries")
+    entries = packed.where("bucket is not null").select("block", "bucket", *_ENTRIES)
+    counted = store(entries.groupBy("bucket").applyInArrow(_count_bucket, _COUNTED), "word-counts")
+    total, distinct = counted.select(F.sum("tokens"), F.sum("distinct_words")).first()
+    whole = (total or 0) + UNSEEN * ((distinct or 0) + 1)
+
+    levels = _entry_levels(entries, counted, buckets, slice_bytes)
+    parts = (packed.where("text is not null").select("block", *rows.columns)
+             .unionByName(counted.where("segment is null").select("block", "bucket", "counts"), True)
+             .unionByName(levels, True))
+    found = StructType().add("doc_id", rows.schema["doc_id"].dataType).add("held", "boolean").add(
+        "n_tokens", "long").add("n_known", "long").add("log_counts", "double").add("levels", "binary")
+    texts = store(parts.groupBy("block").applyInArrow(lambda t: _read_block(t, buckets), found), "text-levels")
+    model = Model(whole, _weigh_contexts(texts.where("not held")))
+    chance = F.arrow_udf(lambda found: pa.array(model.score(found)), "double")
+    return texts.select(
+        "doc_id", F.col("held").alias("held_out"), "n_tokens", "n_known",
+        F.lit(total or 0).cast("long").alias("train_tokens"),
+        (F.col("log_counts") - F.col("n_tokens") * float(np.log10(whole))).alias("base_score"),
+        chance("levels").alias("score"))
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

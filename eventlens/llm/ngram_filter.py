@@ -54,28 +54,21 @@ def build_segment(keys: np.ndarray, counts: np.ndarray) -> bytes:
 
 
 class NgramFilter:
-    """Read access to neighbouring segments, from ``first`` on, of ``total`` ones."""
+    """Read access to neighbouring segments, from number ``first`` on."""
 
-    def __init__(self, segments: list[bytes], first: int = 0, total: int | None = None) -> None:
-        self.first, self.total = first, total or len(segments)
+    def __init__(self, segments: list[bytes], first: int = 0) -> None:
+        self.first = first
         self.sizes = np.array([len(s) // 8 for s in segments], dtype=np.uint64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.words = np.empty(int(self.sizes.sum()), np.uint64)
         for start, segment in zip(self.starts.tolist(), segments):
             self.words[start:start + len(segment) // 8] = np.frombuffer(segment, np.uint64)
 
-    def covers(self, hashes: np.ndarray) -> np.ndarray:
-        """Whether the segment of each hash is among these."""
-        segment = split_hashes(hashes, self.total)[0] - self.first
-        return (segment >= 0) & (segment < len(self.sizes))
-
-    def levels(self, hashes: np.ndarray) -> np.ndarray:
-        """Highest level stored for each covered hash, 0 for n-grams never stored."""
-        segment, keys = split_hashes(hashes, self.total)
-        segment -= self.first
-        starts, sizes = self.starts[segment], self.sizes[segment]
-        found = np.zeros(len(hashes), np.uint8)
-        left = np.arange(len(hashes))
+    def levels(self, segment: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Highest level stored for each key of a segment, 0 for n-grams never stored."""
+        starts, sizes = self.starts[segment - self.first], self.sizes[segment - self.first]
+        found = np.zeros(len(keys), np.uint8)
+        left = np.arange(len(keys))
         for level in range(1, len(_STARTS)):
             place, bits = _place(keys, level, sizes)
             on = (self.words[starts + place] & bits) == bits

@@ -256,22 +256,28 @@ def test_language_model_scores(spark, corpus):
 
 
 def test_language_model_keeps_every_word_in_slices(spark, corpus, monkeypatch):
-    monkeypatch.setattr(lm, "_BUCKET_TOKENS", 2_000)
+    monkeypatch.setattr(lm, "_BUCKET_BYTES", 12_000)
     whole = lm.score(frame(spark, corpus)).collect()
+    probed, probe = [], lm._entry_levels
+    monkeypatch.setattr(lm, "_entry_levels", lambda entries, *rest: probed.append(entries) or probe(entries, *rest))
     sliced = lm.score(frame(spark, corpus), slice_bytes=8_000).collect()
+    assert "text" not in probed[0].columns  # slices read stored hashes, no texts
     assert sorted(map(str, sliced)) == sorted(map(str, whole))
     # Every trained word and pair has a level, those seen once included.
-    tokens = lm._tokens(pa.array([t for _, t, _ in corpus]))
-    hashes = np.concatenate([lm._single(tokens[0]), lm._pairs(*tokens)[1]])
-    row = {"bucket": 0, "block": 0, "held": False, "row_keys": None}
-    words, spread = np.unique(tokens[0], return_counts=True)
-    pairs, times = np.unique(lm._pairs(*tokens)[1], return_counts=True)
-    keys = lm.split_hashes(pairs, 1)[1]
-    row |= {"words": words.tobytes(), "spread": lm._pack(np.ones(len(words), int)),
-            "docs": lm._pack(np.zeros(len(words), int)), "times": lm._pack(spread), "pair_times": lm._pack(times),
-            "low": keys.astype(np.uint32).tobytes(), "high": (keys >> np.uint64(32)).astype(np.uint8).tobytes()}
-    segment = lm._count_bucket(pa.Table.from_pylist([row]))["segment"].to_pylist()[-1]
-    assert lm.NgramFilter([segment]).levels(hashes).min() >= 1
+    texts = pa.array([t for _, t, _ in corpus])
+    tokens = lm._tokens(texts)
+    hashes = np.concatenate([lm._single(tokens[0]), lm._pairs(*tokens)])
+    entries = lm._entries(texts, np.ones(len(texts), bool), 1)
+    segment = lm._count_bucket(pa.table({"block": [0], **entries}))["segment"].to_pylist()[-1]
+    assert lm.NgramFilter([segment]).levels(*lm.split_hashes(hashes, 1)).min() >= 1
+
+
+def test_a_word_of_every_text_is_one_entry_of_a_block():
+    texts = pa.array(["same words here"] * 500)
+    entries = lm._entries(texts, np.arange(500) % 10 > 0, 4)
+    words, _ = lm._numbers(entries["words"], np.uint64)
+    times, _ = lm._numbers(entries["word_times"], np.uint32)
+    assert len(words) == 4 and set(times) == {450}
 
 
 def test_toxicity_on_held_out_texts(spark):
