@@ -32,16 +32,17 @@ from pyspark.sql.types import StructType
 from eventlens.llm import tables
 from eventlens.llm.ngram_filter import LEVEL_COUNTS, NgramFilter, build_segment, split_hashes
 from eventlens.llm.words import blocks, mix, text_buffers, word_hashes
-from eventlens.storage import store
+from eventlens.session import scratch_path
+from eventlens.storage import remove_folder, store
 
 SLICE_BYTES = 1 << 27  # of the filter, broadcast together
 UNSEEN = 0.1       # added to every word's count
-_BLOCK = 8 << 20   # bytes of text packed together
+_BLOCK = 12 << 20  # bytes of text packed together
 _BUCKET_BYTES = 6 << 20  # of text for each bucket, about a million words
 _END = np.uint64(0x632BE59BD9B4E019)
 
-# Pair keys have 40 bits, stored as a low and a high part.
-_ENTRIES = {"words": np.uint64, "word_times": np.uint32, "low": np.uint32, "high": np.uint8, "pair_times": np.uint32}
+# Words keep their whole hash, as their counts are exact; pairs only the key within their bucket.
+_ENTRIES = {"words": np.uint64, "word_times": np.uint32, "pairs": np.uint32, "pair_times": np.uint32}
 _COUNTED = "block long, bucket long, counts binary, tokens long, distinct_words long, segment binary"
 
 
@@ -97,28 +98,26 @@ def _entries(texts: pa.Array, trained: np.ndarray, buckets: int) -> dict[str, pa
     word_times = np.bincount(places, counted, len(words)).astype(np.uint32)
     pairs, pair_bucket, places = _distinct(_pairs(tokens, firsts), buckets)
     pair_times = np.bincount(places, counted, len(pairs)).astype(np.uint32)
-    keys = split_hashes(pairs, buckets)[1]
     present = np.union1d(word_bucket, pair_bucket)
     word_ends = np.append(np.searchsorted(word_bucket, present), len(words))
     pair_ends = np.append(np.searchsorted(pair_bucket, present), len(pairs))
     return {"bucket": pa.array(present, pa.int64()), "words": _column(words, word_ends),
-            "word_times": _column(word_times, word_ends), "low": _column(keys.astype(np.uint32), pair_ends),
-            "high": _column((keys >> np.uint64(32)).astype(np.uint8), pair_ends),
+            "word_times": _column(word_times, word_ends),
+            "pairs": _column(split_hashes(pairs, buckets)[1].astype(np.uint32), pair_ends),
             "pair_times": _column(pair_times, pair_ends)}
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in blocks of about ``_BLOCK`` bytes of text; a longer text stands alone."""
+    """The same rows in blocks of ``_BLOCK`` bytes of text or somewhat more."""
     held, size = [], 0
     for batch in batches:
         offsets = text_buffers(batch["text"])[1]
-        for row, end in blocks(offsets, _BLOCK):
-            more = int(offsets[end] - offsets[row])
-            if held and size + more > _BLOCK:
+        for row, end in blocks(offsets, _BLOCK // 2):
+            held.append(batch.slice(row, end - row))
+            size += int(offsets[end] - offsets[row])
+            if size >= _BLOCK:
                 yield pa.concat_batches(held)
                 held, size = [], 0
-            held.append(batch.slice(row, end - row))
-            size += more
     if held:
         yield pa.concat_batches(held)
 
@@ -131,23 +130,22 @@ def _packed(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Reco
         trained = ~block["held"].to_numpy(zero_copy_only=False)
         entries = _entries(block["text"], trained, buckets)
         kinds = {f.name: f.type for f in block.schema} | {c: a.type for c, a in entries.items()}
-        for part in ({c: block[c] for c in block.schema.names}, entries):
+        for kind_of_row, part in (("text", {c: block[c] for c in block.schema.names}), ("entry", entries)):
             size = len(next(iter(part.values())))
             yield pa.RecordBatch.from_pydict(
-                {"block": pa.array(np.full(size, number), pa.int64())}
+                {"kind": pa.array([kind_of_row] * size), "block": pa.array(np.full(size, number), pa.int64())}
                 | {c: part[c] if c in part else pa.nulls(size, kind) for c, kind in kinds.items()})
 
 
 def _count_bucket(table: pa.Table) -> pa.Table:
     """Counts of one bucket: those of each block's words, and the bucket's filter segment."""
     own, ends = _numbers(table["words"], np.uint64)
-    times, low, high, pair_times = (_numbers(table[c], _ENTRIES[c])[0]
-                                    for c in ("word_times", "low", "high", "pair_times"))
+    times, keys, pair_times = (_numbers(table[c], _ENTRIES[c])[0] for c in ("word_times", "pairs", "pair_times"))
     words, places = np.unique(own, return_inverse=True)
     counts = np.bincount(places, times, len(words)).astype(np.int64)
-    pairs, pair_places = np.unique(low | high.astype(np.uint64) << np.uint64(32), return_inverse=True)
+    pairs, pair_places = np.unique(keys, return_inverse=True)
     pair_counts = np.bincount(pair_places, pair_times, len(pairs)).astype(np.int64)
-    keys = np.concatenate([split_hashes(words, 1)[1], pairs])
+    keys = np.concatenate([split_hashes(words, 1)[1], pairs.astype(np.uint64)])
     both = np.concatenate([counts, pair_counts])
     segment = build_segment(keys[both > 0], both[both > 0])  # held-out texts count nothing
     rows, bucket = len(table), table["bucket"][0].as_py()
@@ -183,18 +181,17 @@ def _entry_levels(entries: DataFrame, counted: DataFrame, buckets: int, slice_by
         counts = tables.broadcast_value(spark, NgramFilter([held.pop(b, empty) for b in range(first, end)], first))
 
         @F.arrow_udf("struct<word_levels: binary, pair_levels: binary>")
-        def levels(bucket: pa.Array, words: pa.Array, low: pa.Array, high: pa.Array) -> pa.Array:
+        def levels(bucket: pa.Array, words: pa.Array, pairs: pa.Array) -> pa.Array:
             own, word_ends = _numbers(words, np.uint64)
-            lower, pair_ends = _numbers(low, np.uint32)
-            keys = lower | _numbers(high, np.uint8)[0].astype(np.uint64) << np.uint64(32)
+            keys, pair_ends = _numbers(pairs, np.uint32)
             of = bucket.to_numpy()
             return pa.StructArray.from_arrays(
                 [_column(counts.value.levels(np.repeat(of, np.diff(ends)), k), ends)
-                 for k, ends in ((split_hashes(own, 1)[1], word_ends), (keys, pair_ends))],
+                 for k, ends in ((split_hashes(own, 1)[1], word_ends), (keys.astype(np.uint64), pair_ends))],
                 ["word_levels", "pair_levels"])
 
-        found = store(entries.where(inside).select("block", "bucket", levels("bucket", "words", "low", "high").alias("l"))
-                      .select("block", "bucket", "l.*"), "entry-levels")
+        found = entries.where(inside).select("block", "bucket", levels("bucket", "words", "pairs").alias("found"))
+        found = store(found.select("block", "bucket", "found.*"), "entry-levels")
         counts.destroy()
         return found
 
@@ -287,26 +284,32 @@ def score(docs: DataFrame, folds: int = 10, slice_bytes: int = SLICE_BYTES,
     count as empty and null ids as empty text. With no training texts every
     word is unseen.
     """
-    tables.limit_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    tables.limit_batches(spark)
     rows = docs.select(F.col(doc_id).alias("doc_id"), tables.text_of(text).alias("text"),
                        (tables.remainder(doc_id, folds) == 0).alias("held"))
     size = rows.select(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = 1 + size // _BUCKET_BYTES
-    schema = StructType().add("block", "long")
+    schema = StructType().add("kind", "string").add("block", "long")
     for field in rows.schema:
         schema = schema.add(field.name, field.dataType)
     schema = schema.add("bucket", "long")
     for name in _ENTRIES:
         schema = schema.add(name, "binary")
     # In order of buckets, so that a slice of the filter reads only the pages with its own.
-    packed = store(rows.mapInArrow(lambda b: _packed(b, buckets), schema).sortWithinPartitions("bucket"), "entries")
-    entries = packed.where("bucket is not null").select("block", "bucket", *_ENTRIES)
+    path = scratch_path(spark, "hashed-texts")
+    (rows.mapInArrow(lambda b: _packed(b, buckets), schema).sortWithinPartitions("kind", "bucket")
+     .write.partitionBy("kind").option("compression", "zstd").parquet(path))
+    stored = spark.read.schema(schema).parquet(path)
+    entries = stored.where("kind = 'entry'").select("block", "bucket", *_ENTRIES)
     counted = store(entries.groupBy("bucket").applyInArrow(_count_bucket, _COUNTED), "word-counts")
     total, distinct = counted.select(F.sum("tokens"), F.sum("distinct_words")).first()
     whole = (total or 0) + UNSEEN * ((distinct or 0) + 1)
 
     levels = _entry_levels(entries, counted, buckets, slice_bytes)
-    parts = (packed.where("text is not null").select("block", *rows.columns)
+    remove_folder(spark, f"{path}/kind=entry")  # every entry's level is stored by now
+    stored = spark.read.schema(schema).parquet(path)  # lists the files that are left
+    parts = (stored.where("kind = 'text'").select("block", *rows.columns)
              .unionByName(counted.where("segment is null").select("block", "bucket", "counts"), True)
              .unionByName(levels, True))
     found = StructType().add("doc_id", rows.schema["doc_id"].dataType).add("held", "boolean").add(

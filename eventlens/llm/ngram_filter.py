@@ -14,7 +14,7 @@ from eventlens.llm.words import mix
 
 LOG_BASE = 1.35
 BITS_PER_ENTRY = 10  # with four bits set for each, about 2% of absent entries seem present
-KEY_BITS = 40  # of a hash within its segment
+KEY_BITS = 32  # of a hash within its segment, which holds about a million entries
 _KEY_MASK = np.uint64((1 << KEY_BITS) - 1)
 _LOW = np.uint64(0xFFFFFFFF)
 _BIT_SHIFTS = (32, 38, 44, 50)
