@@ -2,9 +2,11 @@
 
 Records go through Spark's text writer with the blank line that ends a record as
 line separator, so archive files, compressed with gzip as a whole, land in any
-storage that Spark writes to. The reader follows the content lengths. Each file gives a run of index entries in
-order of URL key and time; ranges of keys are dealt over tasks, and each merges
-its parts of all runs with a loser tree into globally ordered histories.
+storage that Spark writes to. Long pages share a file with few others, which
+bounds the files' bytes. The reader follows the content lengths and holds one
+record at a time. Each file gives a run of index entries in order of URL key and
+time; key ranges of bounded size are dealt over tasks, and each merges its parts
+of all runs with a loser tree into globally ordered histories.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -23,7 +26,10 @@ from eventlens.session import scratch_path
 from eventlens.storage import store
 
 LEAST_REVISIT = 100  # bytes; shorter payloads are always stored in full
+LONG_PAGE = 1 << 16    # bytes
 RECORDS_PER_FILE = 2000
+LONG_PER_FILE = 50     # records of long pages
+RANGE_ENTRIES = 100_000  # of the index, merged by one task
 _END = "\r\n\r\n"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + _END
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -51,7 +57,7 @@ def write(pages: DataFrame, path: str, captured: str | None = None, page_id: str
                         F.sha2(F.encode(body, "UTF-8"), 256).alias("digest"))
     long = F.octet_length("body") >= LEAST_REVISIT
     first = rows.where(long).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    rows = rows.join(first.where("n > 1").drop("n"), "digest", "left")
+    rows = rows.join(store(first.where("n > 1").drop("n"), "repeated-pages"), "digest", "left")
     revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
     block = F.concat(F.lit(_HTTP), F.when(revisit, F.lit("")).otherwise(F.col("body")))
     record_id = F.concat(F.lit("<urn:sha256:"), F.sha2(F.concat_ws(" ", "page_id", "url", "date", "digest"), 256),
@@ -65,8 +71,10 @@ def write(pages: DataFrame, path: str, captured: str | None = None, page_id: str
         _header("Refers-To-Page-ID", F.when(revisit, F.col("first"))),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         _header("Content-Length", F.octet_length(block)), F.lit("\r\n"), block)
-    (rows.select(record.alias("value")).write.option("lineSep", _END)
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path))
+    is_long = F.octet_length("body") > LONG_PAGE
+    for kept, most, mode in ((~is_long, RECORDS_PER_FILE, "error"), (is_long, LONG_PER_FILE, "append")):
+        (rows.where(kept).select(record.alias("value")).write.mode(mode).option("lineSep", _END)
+         .option("maxRecordsPerFile", most).option("compression", "gzip").text(path))
 
 
 def url_key(url: str) -> str:
@@ -82,17 +90,19 @@ def url_key(url: str) -> str:
     return f"{where}){(parts.path or '/').lower()}" + (f"?{parts.query.lower()}" if parts.query else "")
 
 
-def records(data: bytes) -> Iterator[tuple[int, dict[str, str], memoryview]]:
-    """Offset, headers and payload of each record of an archive file."""
-    at, view = 0, memoryview(data)
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode().split("\r\n")
-        headers = dict(line.split(": ", 1) for line in lines[1:])
-        stop = end + 4 + int(headers["Content-Length"])
-        body = data.index(b"\r\n\r\n", end + 4, stop) + 4  # behind the HTTP headers
-        yield at, headers, view[body:stop]
-        at = stop + 4
+def records(archive: BinaryIO) -> Iterator[tuple[int, dict[str, str], memoryview]]:
+    """Offset, headers and payload of each record of an unpacked archive, one at a time."""
+    at = 0
+    while line := archive.readline():
+        size, headers = len(line), {}
+        while (line := archive.readline()) != b"\r\n":
+            name, value = line.decode().removesuffix("\r\n").split(": ", 1)
+            headers[name] = value
+            size += len(line)
+        block = archive.read(int(headers["Content-Length"]))
+        archive.read(len(_END))
+        yield at, headers, memoryview(block)[block.index(b"\r\n\r\n") + 4:]  # behind the HTTP headers
+        at += size + 2 + len(block) + len(_END)
 
 
 _ENTRY = ("run string, place long, url_key string, captured string, page_id long, record_type string, "
@@ -113,8 +123,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index entries of each archive file, in order."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            run, data = [], gzip.decompress(content.as_py())
-            for offset, headers, payload in records(data):
+            run = []
+            for offset, headers, payload in records(gzip.open(pa.BufferReader(content.as_buffer()))):
                 stored = headers["WARC-Type"] == "response"
                 refers = headers.get("Refers-To-Page-ID")
                 run.append({
@@ -194,7 +204,9 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     revisits = entries.where("record_type = 'revisit'").join(
         sizes, F.col("payload_digest") == F.col("_digest"), "left").withColumn("payload_bytes", F.col("_bytes"))
     whole = entries.where("record_type = 'response'").unionByName(revisits.drop("_digest", "_bytes"))
-    return (whole.repartitionByRange("url_key", "captured", "page_id").sortWithinPartitions("run", "place")
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + entries.count() // RANGE_ENTRIES)
+    return (whole.repartitionByRange(ranges, "url_key", "captured", "page_id", "offset")
+            .sortWithinPartitions("run", "place")
             .mapInArrow(_merged, _ENTRY))
 
 

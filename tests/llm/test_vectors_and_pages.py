@@ -3,6 +3,7 @@
 import hashlib
 import random
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -148,6 +149,18 @@ def test_archives_round_trip(spark):
     assert warc.read_index(spark, empty).count() == 0
 
 
+def test_archives_of_long_pages_hold_few_records(spark, monkeypatch):
+    monkeypatch.setattr(warc, "LONG_PER_FILE", 2)
+    pages = [(i, f"http://a.example/{i}", f"{i} é " * (20_000 if i % 3 == 0 else 5)) for i in range(30)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    path = scratch_path(spark, "archives")
+    warc.write(frame, path)
+    index = warc.read_index(spark, path).collect()
+    assert {(r.page_id, r.payload_bytes) for r in index} == {(i, len(h.encode())) for i, _, h in pages}
+    runs = Counter(r.run for r in index if r.page_id % 3 == 0)
+    assert max(runs.values()) <= 2 and not any(r.run in runs for r in index if r.page_id % 3)
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rng = random.Random(2)
     for count in range(12):
