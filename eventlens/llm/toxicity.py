@@ -2,18 +2,22 @@
 
 Words are hashed into buckets with an embedding each; filters over one, two and
 three neighbouring words are max-pooled over the whole text and feed a logistic
-layer. The network is trained with numpy on a bounded sample of labelled
-documents. One decision threshold per language, guessed from function words in
-the text itself, is calibrated on part of the sample and moved to a score of
-one half.
+layer. The network learns from all labelled documents outside the held-out fold.
+In each epoch every task trains a copy on its documents with numpy, and the changes
+that the tasks made are averaged. One decision threshold per language, guessed from
+function words in the text itself, is calibrated on a third of the documents and
+moved to a score of one half.
 """
 
 from __future__ import annotations
 
+import copy
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +32,14 @@ FUNCTION_WORDS = {
     "es": "el los que y las por con para una del",
 }
 _LANGUAGES = list(FUNCTION_WORDS)
+LOGIT_STEPS = 256  # to a unit, when logits are counted for the thresholds
+CHUNK = 1 << 14  # parameters in a row, when changes are averaged
 _MARKERS = [word_hashes(pa.array([words]), IS_MARK)[0] for words in FUNCTION_WORDS.values()]
 
 
 @dataclass
 class Settings:
-    rows_per_class: int = 3000  # labelled documents used for training, at most
+    task_documents: int = 4000  # that a task trains its copy of the network on, about
     buckets: int = 1 << 17
     size: int = 8               # of an embedding
     filters: int = 8            # of each width
@@ -62,26 +68,38 @@ class Network:
         self.out = rng.normal(0, 0.3, f * len(settings.widths)).astype(np.float32)
         self.prior = np.zeros(1, np.float32)
         self.thresholds = np.zeros(len(_LANGUAGES) + 1, np.float32)  # as logits
+        # Squared gradients so far, which slow each parameter's steps down.
+        self.squares = [np.zeros(settings.buckets, np.float32),
+                        *(np.full(x.shape, 1e-2, np.float32) for x in self._small())]
+
+    def _small(self) -> list[np.ndarray]:
+        return [self.out, self.prior, *self.kernels, *self.biases]
+
+    def learned(self) -> list[np.ndarray]:
+        """All arrays that training changes."""
+        return [self.embeddings, *self._small(), *self.squares]
 
     def buckets(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes % np.uint64(self.s.buckets)).astype(np.int64)
 
     # Training, one document at a time.
 
-    def start(self, documents: list[np.ndarray], labels: np.ndarray) -> None:
-        """Give the buckets of common words small embeddings that lean to a class."""
+    def start(self, seen: np.ndarray, totals: np.ndarray) -> None:
+        """Give the buckets of common words small embeddings that lean to a class.
+
+        ``seen`` has the number of documents of each class with a word of each bucket,
+        ``totals`` that of all documents of each class.
+        """
         rng = np.random.default_rng(self.s.seed + 1)
-        seen = np.zeros((2, self.s.buckets), np.float32)
-        for words, label in zip(documents, labels):
-            seen[int(label), np.unique(words)] += 1
         used = seen.sum(0) >= self.s.least_documents
-        totals = np.maximum(1, np.bincount(labels.astype(int), minlength=2))
         lean = np.log((seen[1] + 0.5) / totals[1]) - np.log((seen[0] + 0.5) / totals[0])
         self.embeddings[used] = rng.normal(0, 0.05, (int(used.sum()), self.s.size))
         self.embeddings[used, 0] += 0.5 * lean[used]
-        self.used = used
+        self.used, self.totals = used, totals
+        self.weights = totals.sum() / (2 * totals)
 
-    def _step(self, words: np.ndarray, label: float, weight: float, sums: dict) -> None:
+    def _step(self, words: np.ndarray, label: int) -> None:
+        rows_squared, out_squared, prior_squared, *others = self.squares
         n, reach = len(words), max(self.s.widths)
         x = np.zeros((n + reach - 1, self.s.size), np.float32)
         x[:n] = self.embeddings[words]
@@ -92,10 +110,10 @@ class Network:
             places.append(at)
             pooled.append(made[at, np.arange(len(at))] + bias)
         hidden = np.maximum(np.concatenate(pooled), 0)
-        error = weight * (_sigmoid(hidden @ self.out + self.prior[0]) - label)
+        error = self.weights[label] * (_sigmoid(hidden @ self.out + self.prior[0]) - label)
         back = np.where(hidden > 0, error * self.out, 0).astype(np.float32)
-        self._move("out", self.out, error * hidden + 1e-4 * self.out, sums)
-        self._move("prior", self.prior, np.array([error]), sums)
+        self._move(self.out, error * hidden + 1e-4 * self.out, out_squared)
+        self._move(self.prior, np.array([error]), prior_squared)
         f = self.s.filters
         for i, (kernel, at) in enumerate(zip(self.kernels, places)):
             grad = back[i * f:(i + 1) * f]
@@ -106,26 +124,21 @@ class Network:
                 inside = at + k < n
                 rows = words[at[inside] + k]
                 delta = (kernel[k] * grad).T[inside] * self.used[rows][:, None]
-                np.add.at(sums["rows"], rows, (delta ** 2).mean(1))
+                np.add.at(rows_squared, rows, (delta ** 2).mean(1))
                 np.add.at(self.embeddings, rows, -self.s.rate * delta
-                          / np.sqrt(sums["rows"][rows] + 1e-3)[:, None])
-            self._move(("kernel", i), kernel, change, sums)
-            self._move(("bias", i), self.biases[i], grad, sums)
-
-    def _move(self, name, values: np.ndarray, grad: np.ndarray, sums: dict) -> None:
-        total = sums.setdefault(name, np.full(values.shape, 1e-2, np.float32))
-        total += grad ** 2
-        values -= self.s.rate * grad / np.sqrt(total)
-
-    def fit(self, documents: list[np.ndarray], labels: np.ndarray) -> None:
-        self.start(documents, labels)
-        rng = np.random.default_rng(self.s.seed + 2)
-        weight = len(labels) / (2 * np.maximum(1, np.bincount(labels.astype(int), minlength=2)))
-        sums = {"rows": np.zeros(self.s.buckets, np.float32)}
-        for _ in range(self.s.epochs):
-            for i in rng.permutation(len(documents)):
-                if len(documents[i]):
-                    self._step(documents[i], labels[i], weight[int(labels[i])], sums)
+                          / np.sqrt(rows_squared[rows] + 1e-3)[:, None])
+            self._move(kernel, change, others[i])
+            self._move(self.biases[i], grad, others[len(self.kernels) + i])
+
+    def _move(self, values: np.ndarray, grad: np.ndarray, squared: np.ndarray) -> None:
+        squared += grad ** 2
+        values -= self.s.rate * grad / np.sqrt(squared)
+
+    def fit(self, documents: list[np.ndarray], labels: np.ndarray, epoch: int) -> None:
+        """Take each document once, in an order of its own in each epoch."""
+        for i in np.random.default_rng((self.s.seed + 2, epoch)).permutation(len(documents)):
+            if len(documents[i]):
+                self._step(documents[i], int(labels[i]))
 
     # Scoring, many documents at a time.
 
@@ -159,14 +172,16 @@ class Network:
         logits[full] = self.out @ np.concatenate(hidden) + self.prior[0]
         return logits, languages
 
-    def calibrate(self, texts: pa.Array, labels: np.ndarray) -> None:
-        """Set each language's threshold to the one with the best F1 score."""
-        logits, languages = self.logits(texts)
-        overall = _best_threshold(logits, labels)
+    def calibrate(self, counts: np.ndarray) -> None:
+        """Set each language's threshold to the one with the best F1 score.
+
+        Rows of ``counts``: language, logit in steps, documents, toxic ones among them.
+        """
+        overall = _best_threshold(counts)
         for k in range(len(self.thresholds)):
-            own = languages == k
-            enough = min(labels[own].sum(), (1 - labels[own]).sum()) >= 20
-            self.thresholds[k] = _best_threshold(logits[own], labels[own]) if enough else overall
+            own = counts[counts[:, 0] == k]
+            enough = min(own[:, 3].sum(), (own[:, 2] - own[:, 3]).sum()) >= 20
+            self.thresholds[k] = _best_threshold(own) if enough else overall
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         made = []
@@ -177,49 +192,120 @@ class Network:
         return np.concatenate(made) if made else np.zeros(0)
 
 
-def _best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
+def _best_threshold(counts: np.ndarray) -> float:
     """Middle of the gap between logits that gives the highest F1 score."""
-    if not labels.any() or labels.all():
+    steps, place = np.unique(-counts[:, 1], return_inverse=True)
+    every, toxic = (np.bincount(place, counts[:, k], len(steps)) for k in (2, 3))
+    if not toxic.any() or (toxic == every).all():
         return 0.0
-    order = np.argsort(-logits, kind="stable")
-    ranked, hits = logits[order], np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(labels) + 1) + labels.sum())
-    f1[:-1][ranked[:-1] == ranked[1:]] = 0
-    best = int(f1.argmax())
+    ranked = -steps / LOGIT_STEPS
+    best = int((2 * toxic.cumsum() / (every.cumsum() + toxic.sum())).argmax())
     after = ranked[best + 1] if best + 1 < len(ranked) else ranked[best] - 1
     return float((ranked[best] + after) / 2)
 
 
+def _word_counts(rows: DataFrame, network: Network) -> np.ndarray:
+    """Documents of each class with a word of each bucket."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, network.s.buckets), np.int64)
+        for documents, labels in _documents(batches, network):
+            for words, label in zip(documents, labels):
+                seen[label, np.unique(words)] += 1
+        used = np.flatnonzero(seen.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[0, used]), pa.array(seen[1, used])],
+                                         ["bucket", "clean", "toxic"])
+
+    found = (rows.mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket")
+             .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())  # a row for each bucket at most
+    seen = np.zeros((2, network.s.buckets))
+    seen[:, found["bucket"].to_numpy()] = found["clean"].to_numpy(), found["toxic"].to_numpy()
+    return seen
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with a bounded length of text at a time."""
+    for batch in batches:
+        _, offsets = text_buffers(batch["text"])
+        for row, end in blocks(offsets):
+            yield batch.slice(row, end - row)
+
+
+def _documents(batches: Iterator[pa.RecordBatch], network: Network) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """The buckets of each document's words, and the labels."""
+    for part in _parts(batches):
+        hashes, firsts = word_hashes(part["text"], IS_MARK)
+        yield np.split(network.buckets(hashes).astype(np.int32), firsts[1:-1]), part["toxic"].to_numpy()
+
+
+def _fit_epoch(rows: DataFrame, network: Network, epoch: int) -> None:
+    """Train a copy of the network in each task, and average what the tasks changed."""
+    shared = tables.broadcast_value(rows.sparkSession, network)
+
+    def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = copy.deepcopy(shared.value)
+        parts = list(_documents(batches, own))
+        if not parts:
+            return
+        own.fit([words for documents, _ in parts for words in documents], np.concatenate([x for _, x in parts]), epoch)
+        moved = np.concatenate([(a - b).ravel() for a, b in zip(own.learned(), shared.value.learned())])
+        for k in range(0, len(moved), CHUNK):
+            at = k + np.flatnonzero(moved[k:k + CHUNK])
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(moved[at], pa.float64())], ["at", "change"])
+
+    # A parameter that only some tasks changed moves by their average. There is a row for each parameter at most.
+    mean = rows.mapInArrow(changes, "at long, change double").groupBy("at").agg(F.avg("change").alias("change")).toArrow()
+    total = np.zeros(sum(x.size for x in network.learned()), np.float32)
+    total[mean["at"].to_numpy()] = mean["change"].to_numpy()
+    first = 0
+    for values in network.learned():
+        values += total[first:first + values.size].reshape(values.shape)
+        first += values.size
+
+
+def _logit_counts(rows: DataFrame, network: Network) -> np.ndarray:
+    """Documents and toxic ones by language and logit, for :meth:`Network.calibrate`."""
+    shared = tables.broadcast_value(rows.sparkSession, network)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            logits, languages = shared.value.logits(part["text"])
+            steps = np.round(np.clip(logits, -30, 30) * LOGIT_STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(languages.astype(np.int64)), pa.array(steps), part["toxic"]],
+                                             ["language", "step", "toxic"])
+
+    counts = (rows.mapInArrow(count, "language long, step long, toxic long").groupBy("language", "step")
+              .agg(F.count("*").alias("documents"), F.sum("toxic").alias("toxic")).toArrow())
+    return np.stack([column.to_numpy() for column in counts.columns], axis=1)
+
+
 def train(docs: DataFrame, labels: DataFrame, settings: Settings | None = None,
           folds: int = 5) -> Network:
-    """Fit a network to labelled documents outside the held-out fold.
+    """Fit a network to all labelled documents outside the held-out fold.
 
     ``labels`` has ``doc_id, toxic``. Rows whose id's CRC-32 is divisible by
-    ``folds`` are held out, null labels and ids ignored. At most
-    ``rows_per_class`` documents of either label are used, chosen by a hash of
-    the id; a third of them sets the thresholds. Without both labels every text gets the
-    same score.
+    ``folds`` are held out, null labels and ids ignored. A third of the documents,
+    chosen by a hash of the id, sets the thresholds. Without both labels every text
+    gets the same score.
     """
-    settings = settings or Settings()
-    known = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()
+    network = Network(settings or Settings())
+    known = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)
                           & (tables.remainder("doc_id", folds) != 0))
-             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    chosen = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(settings.rows_per_class) for label in (0, 1)]
-    sample = F.broadcast(chosen[0].union(chosen[1]))  # bounded by rows_per_class
-    rows = (docs.select("doc_id", tables.text_of("text").alias("text")).join(sample, "doc_id")
-            .select("doc_id", "text", "toxic").toArrow()
-            .sort_by([("doc_id", "ascending"), ("text", "ascending")]))
-    network = Network(settings)
-    toxic = rows["toxic"].to_numpy().astype(np.float64)
-    if not toxic.any() or toxic.all():
+             .groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic")))
+    rows = (docs.select("doc_id", tables.text_of("text").alias("text")).join(known, "doc_id")
+            .withColumn("aside", F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0))
+    totals = np.zeros(2)
+    for r in rows.where("not aside").groupBy("toxic").count().collect():
+        totals[r.toxic] = r["count"]
+    if not totals.all():
         return network
-    texts = rows["text"].combine_chunks()
-    hashes, firsts = word_hashes(texts, IS_MARK)
-    words = np.split(network.buckets(hashes), firsts[1:-1])
-    aside = np.arange(len(words)) % 3 == 0
-    network.fit([w for w, x in zip(words, aside) if not x], toxic[~aside])
-    network.calibrate(texts.filter(pa.array(aside)), toxic[aside])
+    tasks = int(-(-totals.sum() // network.s.task_documents))
+    own = (rows.where("not aside").repartition(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
+           .select("text", "toxic").persist(StorageLevel.DISK_ONLY))
+    network.start(_word_counts(own, network), totals)
+    for epoch in range(network.s.epochs):
+        _fit_epoch(own, network, epoch)
+    own.unpersist()
+    network.calibrate(_logit_counts(rows.where("aside").select("text", "toxic"), network))
     return network
 
 

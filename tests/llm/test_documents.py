@@ -299,6 +299,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert scores[9000] == scores[9001] < 0.5 and len(scores) == len(rows) + 2
 
 
+def test_toxicity_learns_from_every_label(spark):
+    # Made-up insults, each in few texts; they are spread over several training tasks.
+    rng = random.Random(9)
+    rows = [(i, " ".join([*(str(rng.randrange(40)) for _ in range(12)), f"blorg{i % 20}" if i % 2 else "fine"]), "a")
+            for i in range(1600)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1600)], "doc_id long, toxic int")
+    network = toxicity.train(frame(spark, rows), labels, toxicity.Settings(task_documents=300))
+    learned = [i for i in range(1600) if zlib.crc32(str(i).encode()) % 5]
+    assert 0.6 * len(learned) < network.totals.sum() < 0.73 * len(learned)  # the others set the thresholds
+    scores = {r.doc_id: r.score for r in toxicity.score(frame(spark, rows), network).collect()}
+    assert sum((scores[i] >= 0.5) == i % 2 for i in range(1600)) >= 1550
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
