@@ -6,8 +6,8 @@ of one slide): rows are first counted per key and pane, so the hot keys of
 the data collapse before any shuffle, and each pane is then spread to the
 ``size / slide`` windows that contain it.
 
-For fine slides (hundreds to tens of thousands of windows per row) spreading
-is too costly, so counts are built as running sums of pane changes instead:
+Spreading multiplies the records that a task has to hold, so beyond a few windows
+for each row, counts are built as running sums of pane changes instead:
 a row adds one at its first window end and removes one after its last; the
 running sum per key over window ends is the count. Running sums are taken per
 key and *chunk* of window ends, so a single hot key still splits into many
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.timecols import duration_us, floor_div, ts_micros
 
 # Above this many windows per pane, use running sums instead of spreading.
-SPREAD_LIMIT = 64
+SPREAD_LIMIT = 2
 # Window ends per running-sum chunk (at least one window length).
 MIN_CHUNK_ENDS = 8_192
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.operators import windows
 from eventlens.plans import behavior as b
 from tests.oracle import assert_same, run_sql
 
@@ -74,3 +75,12 @@ def test_window_edge_and_repeats(spark):
     # The view at 3600 s is in windows ending 3900 .. 7200, not in the one ending 3600.
     ends = sorted(r.window_end.timestamp() for r in counts if r.item_id == 1001)
     assert ends[0] == 3900.0 and ends[-1] == 7200.0 and len(ends) == 12
+
+
+def test_hour_windows_are_not_spread_over_records(spark, sf_tiny, monkeypatch):
+    # Twelve records for each view would fill a task's memory.
+    def spread(*_):
+        raise AssertionError("records were copied into every window")
+
+    monkeypatch.setattr(windows, "_spread_panes", spread)
+    assert assert_same(b.item_window_counts(spark, sf_tiny), sf_tiny, b.ITEM_WINDOW_COUNTS_SQL)
