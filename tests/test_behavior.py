@@ -84,3 +84,16 @@ def test_hour_windows_are_not_spread_over_records(spark, sf_tiny, monkeypatch):
 
     monkeypatch.setattr(windows, "_spread_panes", spread)
     assert assert_same(b.item_window_counts(spark, sf_tiny), sf_tiny, b.ITEM_WINDOW_COUNTS_SQL)
+
+
+def test_reading_a_log_bounds_tasks(spark, sf_tiny):
+    name, number = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(name)
+    try:
+        for given, kept in (("128MB", 16 << 20), ("1m", 1 << 20)):
+            spark.conf.set(name, given)
+            b.hot_items(spark, sf_tiny)
+            assert int(spark.conf.get(name).replace("1m", str(1 << 20))) == kept
+        assert int(spark.conf.get(number)) >= 480
+    finally:
+        spark.conf.set(name, before)
