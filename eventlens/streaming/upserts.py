@@ -26,13 +26,13 @@ from __future__ import annotations
 import datetime
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from eventlens import storage
-from eventlens.functions.timecols import epoch_to_ts
+from eventlens.functions.timecols import epoch_to_ts, floor_div
+from eventlens.operators.filters import keep_events
 from eventlens.plans import behavior as behavior_jobs
 from eventlens.plans import orders as order_jobs
 from eventlens.plans.behavior import item_window_counts_of
@@ -43,6 +43,7 @@ from eventlens.sources.tables import read_table
 from eventlens.streaming.runner import END_OF_TIME_S, new_run_dir
 
 COUNT_KEYS = ["window_start", "window_end", "item_id"]
+SIZE_S, SLIDE_S = 3600, 300  # of the windows
 COMMITS_SCHEMA = StructType([StructField("batch_id", StringType()),
                              StructField("v", IntegerType()),
                              StructField("day", DateType())])
@@ -78,6 +79,11 @@ def item_counts_table(spark: SparkSession, root: str) -> DataFrame:
         .select(*COUNT_KEYS, "cnt")
 
 
+def _daily_counts(behavior: DataFrame) -> DataFrame:
+    return item_window_counts_of(behavior, f"{SIZE_S} seconds", f"{SLIDE_S} seconds") \
+        .select(*COUNT_KEYS, "cnt", _day_of("window_end").alias("day"))
+
+
 def merge_item_counts(spark: SparkSession, root: str, behavior: DataFrame,
                       batch_id: str) -> bool:
     """Merge one batch of behaviour rows into the stored counts under ``root``.
@@ -88,29 +94,33 @@ def merge_item_counts(spark: SparkSession, root: str, behavior: DataFrame,
     if commits.filter(F.col("batch_id") == batch_id).limit(1).count():
         return False
     version = (commits.agg(F.max("v")).first()[0] or 0) + 1
-    # The batch's counts are used twice (their days, then the merge): keep
-    # them instead of counting the batch again.
-    delta = item_window_counts_of(behavior).withColumn("day", _day_of("window_end")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    # Days a batch touches span its event time (plus one hour of windows):
+    delta = _daily_counts(behavior)
+    # Days a batch touches, those of its views' first and last windows:
     # a handful of dates, read on the driver to prune the stored partitions.
-    days = [r[0] for r in delta.select("day").distinct().collect()]
+    ends = [_day_of(epoch_to_ts(floor_div(F.col("epoch_s"), SLIDE_S) * SLIDE_S + s)) for s in (SLIDE_S, SIZE_S)]
+    days = [r[0] for r in keep_events(behavior, "behavior", behavior_jobs.PAGE_VIEW)
+            .select(F.explode(F.array(*ends))).distinct().collect()]
     if not days:
-        delta.unpersist()
         return False
     latest = {r[0]: r[1] for r in commits.filter(F.col("day").isin(days))
               .groupBy("day").agg(F.max("v")).collect()}
-    merged = delta.select(*COUNT_KEYS, "cnt", "day")
+    merged = delta
     if latest:
         pick = F.lit(False)
         for day, v in latest.items():
             pick = pick | ((F.col("day") == F.lit(day)) & (F.col("v") == F.lit(v)))
         old = _stored_counts(spark, root).filter(pick).select(*COUNT_KEYS, "cnt", "day")
-        merged = merged.unionByName(old).groupBy("day", *COUNT_KEYS) \
-            .agg(F.sum("cnt").alias("cnt"))
+        # Only windows within the stored times can meet stored rows; all others are new.
+        end_s = F.unix_seconds("window_end")
+        first, last = old.agg(F.min(end_s), F.max(end_s)).first()
+        if first is not None:
+            stored = end_s.between(first, last)
+            near = behavior.filter(F.col("epoch_s").between(first - SIZE_S, last))
+            met = _daily_counts(near).filter(stored).unionByName(old).groupBy("day", *COUNT_KEYS) \
+                .agg(F.sum("cnt").alias("cnt"))
+            merged = delta.filter(~stored).unionByName(met)
     merged.select(*COUNT_KEYS, "cnt", "day").write.mode("overwrite").partitionBy("day") \
         .parquet(os.path.join(root, "counts", f"v={version}"))
-    delta.unpersist()
     entry = [(batch_id, version, day) for day in sorted(days)]
     spark.createDataFrame(entry, COMMITS_SCHEMA).coalesce(1).write.mode("overwrite") \
         .parquet(os.path.join(root, "commits", f"v={version}"))
