@@ -18,9 +18,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens import storage
 from eventlens.llm import tables
 from eventlens.llm.words import IS_MARK, blocks, text_buffers, word_hashes
 
@@ -34,13 +35,14 @@ FUNCTION_WORDS = {
 _LANGUAGES = list(FUNCTION_WORDS)
 LOGIT_STEPS = 256  # to a unit, when logits are counted for the thresholds
 CHUNK = 1 << 14  # parameters in a row, when changes are averaged
+BUCKET_BYTES = 3  # of a word's bucket, when documents are stored for training
 _MARKERS = [word_hashes(pa.array([words]), IS_MARK)[0] for words in FUNCTION_WORDS.values()]
 
 
 @dataclass
 class Settings:
     task_documents: int = 4000  # that a task trains its copy of the network on, about
-    buckets: int = 1 << 17
+    buckets: int = 1 << 17      # 1 << 24 at most
     size: int = 8               # of an embedding
     filters: int = 8            # of each width
     widths: tuple[int, ...] = (1, 2, 3)
@@ -50,6 +52,16 @@ class Settings:
     seed: int = 5
 
 
+def _guessed_languages(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The language whose function words each text has most of, by number."""
+    languages = np.full(len(firsts) - 1, len(_LANGUAGES))
+    full = np.flatnonzero(np.diff(firsts))
+    if len(full):
+        markers = np.stack([np.add.reduceat(np.isin(hashes, m), firsts[full], dtype=np.int64) for m in _MARKERS])
+        languages[full] = np.where(markers.max(0) > 0, markers.argmax(0), len(_LANGUAGES))
+    return languages
+
+
 def _sigmoid(x):
     return 1.0 / (1.0 + np.exp(-np.clip(x, -30, 30)))
 
@@ -142,22 +154,17 @@ class Network:
 
     # Scoring, many documents at a time.
 
-    def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Uncalibrated logit and guessed language of every whole text."""
-        hashes, firsts = word_hashes(texts, IS_MARK)
+    def logits(self, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """Uncalibrated logit of every whole text, given the buckets of its words."""
         rows = len(firsts) - 1
         # A text without words scores like one of unknown words only.
         none = np.maximum(np.concatenate(self.biases), 0) @ self.out + self.prior[0]
         logits = np.full(rows, none, np.float32)
-        languages = np.full(rows, len(_LANGUAGES))
         full = np.flatnonzero(np.diff(firsts))
         if not len(full):
-            return logits, languages
+            return logits
         starts, ends = firsts[full], firsts[full + 1]
-        markers = np.stack([np.add.reduceat(np.isin(hashes, m), starts, dtype=np.int64)
-                            for m in _MARKERS])
-        languages[full] = np.where(markers.max(0) > 0, markers.argmax(0), len(_LANGUAGES))
-        x = np.ascontiguousarray(self.embeddings[self.buckets(hashes)].T)
+        x = np.ascontiguousarray(self.embeddings[words].T)
         hidden = []
         for kernel, bias in zip(self.kernels, self.biases):
             made = kernel[0].T @ x
@@ -170,7 +177,7 @@ class Network:
                 made[:, :later.shape[1]] += later
             hidden.append(np.maximum(np.maximum.reduceat(made, starts, axis=1) + bias[:, None], 0))
         logits[full] = self.out @ np.concatenate(hidden) + self.prior[0]
-        return logits, languages
+        return logits
 
     def calibrate(self, counts: np.ndarray) -> None:
         """Set each language's threshold to the one with the best F1 score.
@@ -187,8 +194,9 @@ class Network:
         made = []
         _, offsets = text_buffers(texts)
         for row, end in blocks(offsets):
-            logits, languages = self.logits(texts[row:end])
-            made.append(_sigmoid(logits.astype(np.float64) - self.thresholds[languages]))
+            hashes, firsts = word_hashes(texts[row:end], IS_MARK)
+            logits = self.logits(self.buckets(hashes), firsts)
+            made.append(_sigmoid(logits.astype(np.float64) - self.thresholds[_guessed_languages(hashes, firsts)]))
         return np.concatenate(made) if made else np.zeros(0)
 
 
@@ -206,9 +214,11 @@ def _best_threshold(counts: np.ndarray) -> float:
 
 def _word_counts(rows: DataFrame, network: Network) -> np.ndarray:
     """Documents of each class with a word of each bucket."""
+    buckets = network.s.buckets
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, network.s.buckets), np.int64)
-        for documents, labels in _documents(batches, network):
+        seen = np.zeros((2, buckets), np.int64)
+        for documents, labels in _documents(batches):
             for words, label in zip(documents, labels):
                 seen[label, np.unique(words)] += 1
         used = np.flatnonzero(seen.any(0))
@@ -217,24 +227,49 @@ def _word_counts(rows: DataFrame, network: Network) -> np.ndarray:
 
     found = (rows.mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket")
              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())  # a row for each bucket at most
-    seen = np.zeros((2, network.s.buckets))
+    seen = np.zeros((2, buckets))
     seen[:, found["bucket"].to_numpy()] = found["clean"].to_numpy(), found["toxic"].to_numpy()
     return seen
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, with a bounded length of text at a time."""
+def _parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, with a bounded length of ``column`` at a time."""
     for batch in batches:
-        _, offsets = text_buffers(batch["text"])
+        _, offsets = text_buffers(batch[column])
         for row, end in blocks(offsets):
             yield batch.slice(row, end - row)
 
 
-def _documents(batches: Iterator[pa.RecordBatch], network: Network) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+def _word_buckets(docs: DataFrame, network: Network) -> DataFrame:
+    """``doc_id, words, language``: all that training needs of a text, in less room than the text."""
+    buckets = network.s.buckets
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches, "text"):
+            hashes, firsts = word_hashes(part["text"], IS_MARK)
+            low = (hashes % np.uint64(buckets)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :BUCKET_BYTES]
+            ends = (firsts * BUCKET_BYTES).astype(np.int32)
+            words = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(low.tobytes())])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], words, pa.array(_guessed_languages(hashes, firsts))],
+                                             ["doc_id", "words", "language"])
+
+    texts = docs.select("doc_id", tables.text_of("text").alias("text"))
+    return texts.mapInArrow(read, texts.select("doc_id").schema.add("words", "binary").add("language", "long"))
+
+
+def _unpacked(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the words of all rows, and the number of words before each row."""
+    data, offsets = text_buffers(words)
+    whole = np.zeros((len(data) // BUCKET_BYTES, 4), np.uint8)
+    whole[:, :BUCKET_BYTES] = data.reshape(-1, BUCKET_BYTES)
+    return whole.view("<i4").ravel(), offsets // BUCKET_BYTES
+
+
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
     """The buckets of each document's words, and the labels."""
-    for part in _parts(batches):
-        hashes, firsts = word_hashes(part["text"], IS_MARK)
-        yield np.split(network.buckets(hashes).astype(np.int32), firsts[1:-1]), part["toxic"].to_numpy()
+    for part in _parts(batches, "words"):
+        words, firsts = _unpacked(part["words"])
+        yield np.split(words, firsts[1:-1]), part["toxic"].to_numpy()
 
 
 def _fit_epoch(rows: DataFrame, network: Network, epoch: int) -> None:
@@ -243,7 +278,7 @@ def _fit_epoch(rows: DataFrame, network: Network, epoch: int) -> None:
 
     def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = copy.deepcopy(shared.value)
-        parts = list(_documents(batches, own))
+        parts = list(_documents(batches))
         if not parts:
             return
         own.fit([words for documents, _ in parts for words in documents], np.concatenate([x for _, x in parts]), epoch)
@@ -267,10 +302,10 @@ def _logit_counts(rows: DataFrame, network: Network) -> np.ndarray:
     shared = tables.broadcast_value(rows.sparkSession, network)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            logits, languages = shared.value.logits(part["text"])
+        for part in _parts(batches, "words"):
+            logits = shared.value.logits(*_unpacked(part["words"]))
             steps = np.round(np.clip(logits, -30, 30) * LOGIT_STEPS).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(languages.astype(np.int64)), pa.array(steps), part["toxic"]],
+            yield pa.RecordBatch.from_arrays([part["language"], pa.array(steps), part["toxic"]],
                                              ["language", "step", "toxic"])
 
     counts = (rows.mapInArrow(count, "language long, step long, toxic long").groupBy("language", "step")
@@ -288,25 +323,36 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings | None = None,
     gets the same score.
     """
     network = Network(settings or Settings())
-    known = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)
-                          & (tables.remainder("doc_id", folds) != 0))
+    with storage.shuffle_files_removed(docs.sparkSession):
+        _train(docs, labels, network, folds)
+    return network
+
+
+def _train(docs: DataFrame, labels: DataFrame, network: Network, folds: int) -> None:
+    learned = tables.remainder("doc_id", folds) != 0
+    aside = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    docs = docs.where(F.col("doc_id").isNotNull() & learned)
+    known = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & learned)
              .groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic")))
-    rows = (docs.select("doc_id", tables.text_of("text").alias("text")).join(known, "doc_id")
-            .withColumn("aside", F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0))
     totals = np.zeros(2)
-    for r in rows.where("not aside").groupBy("toxic").count().collect():
+    for r in docs.select("doc_id").where(~aside).join(known, "doc_id").groupBy("toxic").count().collect():
         totals[r.toxic] = r["count"]
     if not totals.all():
-        return network
+        return
+    # Documents move once, and meet their labels in the tasks that train on them. A join would
+    # choose a number of tasks of its own.
     tasks = int(-(-totals.sum() // network.s.task_documents))
-    own = (rows.where("not aside").repartition(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
-           .select("text", "toxic").persist(StorageLevel.DISK_ONLY))
+    rows = (_word_buckets(docs, network).unionByName(known, allowMissingColumns=True).repartition(tasks, "doc_id")
+            .withColumn("toxic", F.max("toxic").over(Window.partitionBy("doc_id")))
+            .where("words is not null and toxic is not null").sortWithinPartitions("doc_id", "words")
+            .select(aside.alias("aside"), "words", "language", "toxic")
+            .persist(StorageLevel.DISK_ONLY))
+    own = rows.where("not aside").select("words", "toxic")
     network.start(_word_counts(own, network), totals)
     for epoch in range(network.s.epochs):
         _fit_epoch(own, network, epoch)
-    own.unpersist()
-    network.calibrate(_logit_counts(rows.where("aside").select("text", "toxic"), network))
-    return network
+    network.calibrate(_logit_counts(rows.where("aside"), network))
+    rows.unpersist()
 
 
 def score(docs: DataFrame, network: Network, text: str = "text", into: str = "score") -> DataFrame:

@@ -58,12 +58,12 @@ _POWERS = _Powers()
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes and row offsets of a string column; null counts as empty."""
+    """Bytes and row offsets of a string or binary column; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if texts.null_count:
         texts = texts.fill_null("")
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.large_binary())
     if not len(texts):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = texts.buffers()

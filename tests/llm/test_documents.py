@@ -312,6 +312,25 @@ def test_toxicity_learns_from_every_label(spark):
     assert sum((scores[i] >= 0.5) == i % 2 for i in range(1600)) >= 1550
 
 
+def test_toxicity_training_moves_each_document_once(spark):
+    # Made-up insults among numbers.
+    rng = random.Random(10)
+    rows = [(i, " ".join([*(f"number{rng.randrange(3000)}" for _ in range(300)), "blorg" if i % 2 else "fine"]), "a")
+            for i in range(1500)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1500)], "doc_id long, toxic int")
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        files = disk.getAllFiles()
+        found = [files.apply(i) for i in range(files.size())]
+        return {f.getName(): f.length() for f in found if f.getName().startswith("shuffle_")}
+
+    before = shuffle_files()
+    toxicity.train(frame(spark, rows), labels, toxicity.Settings(task_documents=300))
+    left = sum(size for name, size in shuffle_files().items() if name not in before)
+    assert left < 0.4 * sum(len(text) for _, text, _ in rows)
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
