@@ -22,6 +22,7 @@ from eventlens.functions.timecols import floor_div
 HOUR_S = 3600            # width for event time in epoch seconds
 ARRIVAL_RANGE = 1_000_000  # width for arrival offsets
 BUCKET = "_bkt"
+STRETCH = 10_000         # ranges that a coarser range holds, when row counts are summed
 
 
 def _same_bucket(rows: DataFrame, summary: DataFrame, keys: Sequence[str], prefix: str) -> Column:
@@ -31,20 +32,40 @@ def _same_bucket(rows: DataFrame, summary: DataFrame, keys: Sequence[str], prefi
     return cond
 
 
+def _rows_before(counts: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
+    """``_off`` for each range: the rows of its key in earlier ranges. Other columns begin with ``_o``.
+
+    Each of the ``levels`` sums within coarser ranges, and adds what lies before those.
+    """
+    within = [*keys, "_far"] if levels else keys
+    before = Window.partitionBy(*within).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("_n").over(before), F.lit(0))
+    if levels:
+        far = floor_div(F.col(BUCKET), STRETCH)
+        coarser = counts.groupBy(*keys, far.alias(BUCKET)).agg(F.sum("_n").alias("_n"))
+        starts = _rows_before(coarser, keys, levels - 1)
+        starts = starts.select(*[F.col(f"_o{k}").alias(f"_f{k}") for k in [*keys, BUCKET]], F.col("_off").alias("_start"))
+        counts = counts.withColumn("_far", far)
+        same = [counts[k].eqNullSafe(starts[f"_f{k}"]) for k in keys]
+        counts = counts.join(starts, [counts["_far"] == starts[f"_f{BUCKET}"], *same])
+        offset += F.col("_start")
+    return counts.select(*[F.col(k).alias(f"_o{k}") for k in [*keys, BUCKET]], offset.alias("_off"))
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str,
-                width: int) -> DataFrame:
+                width: int, levels: int = 0) -> DataFrame:
     """Number each key's rows 1, 2, 3 in ``order``; ties get consecutive numbers.
 
     The first order column must be an integer; ``width`` is the size of its
     ranges. A running sum over each key's range counts gives the number that a
-    range starts at.
+    range starts at. If the order has wide gaps, there are about as many ranges as
+    rows; where a key holds much of the data, ``levels`` of coarser ranges keep their
+    sum from being the work of one task.
     """
     keys, order = list(keys), list(order)
     rows = df.withColumn(BUCKET, floor_div(F.col(order[0]), width))
     counts = rows.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*[F.col(k).alias(f"_o{k}") for k in [*keys, BUCKET]],
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    offsets = _rows_before(counts, keys, levels)
     joined = rows.join(offsets, _same_bucket(rows, offsets, keys, "_o"), "inner")
     w = Window.partitionBy(*[rows[k] for k in keys], rows[BUCKET]).orderBy(*order)
     numbered = joined.withColumn(out, (F.row_number().over(w) + F.col("_off")).cast("long"))

@@ -5,11 +5,13 @@ results as reference SQL: a hot key cut across many ranges must number, match
 and run exactly as in one piece.
 """
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators.lateness import with_arrival_watermark
-from eventlens.operators.ordering import HOUR_S, consecutive_hits
+from eventlens.operators.ordering import HOUR_S, consecutive_hits, number_rows
 from eventlens.plans import ads, logins, orders
 from eventlens.sources.tables import read_table
 from tests.oracle import assert_same, normalise
@@ -74,3 +76,13 @@ def test_runs_cross_ranges_with_a_single_row_each(spark):
     events = spark.createDataFrame(rows, "user_id long, event_type string, t long, seq long")
     runs = consecutive_hits(events, ["user_id"], ["t", "seq"], F.col("event_type") == "fail", 3, ["seq"], width=10)
     assert sorted([s.seq for s in r.run] for r in runs.collect()) == [[i, i + 1, i + 2] for i in range(4)]
+
+
+def test_numbers_with_wide_gaps_in_the_order(spark):
+    rows = [(k, i ** 3 * 7_919_000) for k in ("a", None) for i in range(300)]
+    numbered = number_rows(spark.createDataFrame(rows, "k string, seq long"), ["k"], ["seq"], "n", 10, levels=2)
+    assert sorted((r.k or "", r.seq, r.n) for r in numbered.collect()) \
+        == sorted((k or "", seq, i % 300 + 1) for i, (k, seq) in enumerate(rows))
+    # Only the coarsest ranges of a key are summed in one task.
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\[k#\d+, _far#\d+L?\], \[_bkt#", plan)) == 2
