@@ -43,6 +43,10 @@ from eventlens.streaming.runner import EventClock, read_batches
 
 CLOCK = "_clock"
 MERGED = 8  # spans of one level that make one of the next
+# A stored record takes a few bytes, but a hundred times that in a task that sums up
+# windows. Each file counts for 4 MB or more of what a task may read, so short files
+# bound a task's records.
+FILE_RECORDS = 250_000
 
 
 def spans_up_to(batch_id: int) -> list[tuple[int, int]]:
@@ -142,7 +146,8 @@ class PaneStore:
                 .agg(F.expr(self.measure.of_records).alias("_n"))
         if not storage.exists(self.spark, self._folder(now[-1])):
             self.made.add(now[-1])
-        records.sortWithinPartitions("_e1").write.mode("overwrite").parquet(self._folder(now[-1]))
+        records.sortWithinPartitions("_e1").write.mode("overwrite") \
+            .option("maxRecordsPerFile", FILE_RECORDS).parquet(self._folder(now[-1]))
         for span in self.made - {*before, *now}:
             storage.remove_folder(self.spark, self._folder(span))
             self.made.remove(span)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.plans import behavior as behavior_jobs
 from eventlens.plans import market as market_jobs
 from eventlens.schemas import ACCESS_LOG_LINES, BEHAVIOR_LOG, MARKET_EVENTS
+from eventlens.sources.tables import limit_tasks
 from eventlens.streaming import behavior, market, pages, panes
 from eventlens.streaming.runner import new_run_dir
 from tests.oracle import assert_same
@@ -52,6 +53,16 @@ def test_many_micro_batches_leave_few_folders(spark, monkeypatch):
     assert spark.read.parquet(store._folder(panes.spans_up_to(13)[0])).agg(F.min("_e1")).first()[0] > T // 5 + 5
 
 
+def test_a_task_reads_a_bounded_number_of_records(spark, monkeypatch):
+    monkeypatch.setattr(panes, "FILE_RECORDS", 100, raising=False)
+    limit_tasks(spark)
+    store = panes.PaneStore(spark, new_run_dir(spark, "pane-files"), {"k": "long"}, "1 hour", "5 minutes", "0 seconds")
+    rows = spark.range(5_000).select(F.col("id").alias("k"), F.timestamp_seconds(F.lit(T) + F.col("id")).alias("ts"))
+    store.store(store.ranges(rows, "ts", None), 0)
+    by_task = [r["count"] for r in store.records(0, None, None).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 5_000 and max(by_task) <= 400  # 16 MB, and each file counts for 4 MB or more
+
+
 def test_only_changed_windows_are_ranked_again(spark):
     folder, run = new_run_dir(spark, "changed-input"), new_run_dir(spark, "changed")
 
