@@ -36,13 +36,22 @@ def store_lines(lines: DataFrame) -> DataFrame:
     return store(lines.withColumn("_at", F.monotonically_increasing_id()), "text-lines")
 
 
-def number_lines(stored: DataFrame, text: Sequence[str] = ()) -> DataFrame:
+def line_blocks(stored: DataFrame, text: Sequence[str] = ()) -> DataFrame:
+    """The blocks that stored lines were read in, with the first ``_at`` and the number of lines.
+
+    They are few, and written down: Spark then knows their size and needn't shuffle the
+    lines to join them.
+    """
+    return store(stored.groupBy(*text, "_file", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_n")),
+                 "line-blocks")
+
+
+def number_lines(stored: DataFrame, blocks: DataFrame, text: Sequence[str] = ()) -> DataFrame:
     """Adds ``line_no``, from 1 in each ``text``; without one, all files are one text by name.
 
-    Files are read in blocks side by side; a small table with the lines of each
-    block gives the number that a block starts at.
+    Files are read in blocks side by side; the lines of each block give the number that
+    a block starts at. Files whose ``blocks`` are left out are left out.
     """
-    blocks = stored.groupBy(*text, "_file", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
     earlier = F.sum("_n").over(Window.partitionBy(*text).orderBy("_file", "_block")) - F.col("_n")
     starts = blocks.select("_file", "_block", (earlier + 1 - F.col("_first")).alias("_shift"))
     return stored.join(starts, ["_file", "_block"]) \
@@ -51,5 +60,5 @@ def number_lines(stored: DataFrame, text: Sequence[str] = ()) -> DataFrame:
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` (from 1) and ``line`` of a text file, or of a folder's files by name."""
-    lines = _placed(spark.read.text(path, lineSep="\n"))
-    return number_lines(store_lines(lines)).select("line_no", "line")
+    stored = store_lines(_placed(spark.read.text(path, lineSep="\n")))
+    return number_lines(stored, line_blocks(stored)).select("line_no", "line")

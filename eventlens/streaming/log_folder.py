@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventlens.plans.ingest import (ACCESS_LOG, LAYOUTS, QUARANTINE, parse_source, quarantine_rows,
                                     valid_rows)
 from eventlens.session import ensure_utc
-from eventlens.sources.lines import number_lines, store_lines, stream_text_files
+from eventlens.sources.lines import line_blocks, number_lines, store_lines, stream_text_files
 from eventlens.streaming.runner import run_available_now
 from eventlens.tablesets import TableSet
 
@@ -29,16 +29,15 @@ FILES_SCHEMA = ("source string, file_no int, lines bigint, valid bigint, malform
                 "first_bad_line bigint, first_ts timestamp, last_ts timestamp")
 
 
-def _new_lines(lines: DataFrame, ledger: DataFrame) -> tuple[DataFrame, str | None]:
-    """Stored lines of the files missing in ``ledger``, and a name for this load.
+def _new_blocks(blocks: DataFrame, ledger: DataFrame) -> tuple[DataFrame, str | None]:
+    """Blocks of the files missing in ``ledger``, and a name for this load.
 
     Of several files with one source and number, the first by name counts. The
     smallest file names the load: no other load can have it.
     """
-    stored = store_lines(lines)
-    new = stored.groupBy(*FILE).agg(F.min("_file").alias("_file")).join(ledger.select(*FILE), FILE, "left_anti")
+    new = blocks.groupBy(*FILE).agg(F.min("_file").alias("_file")).join(ledger.select(*FILE), FILE, "left_anti")
     smallest = new.agg(F.min(F.concat_ws("/", *FILE))).first()[0]
-    return stored.join(new, [*FILE, "_file"], "left_semi"), smallest
+    return blocks.join(new, [*FILE, "_file"], "left_semi"), smallest
 
 
 def _about_files(parsed: DataFrame) -> DataFrame:
@@ -65,10 +64,11 @@ def follow_log_folder(spark: SparkSession, folder: str, run_dir: str, log_zone:
     sources = [*LAYOUTS, ACCESS_LOG]
 
     def load(batch: DataFrame, _: int) -> None:
-        new, name = _new_lines(batch, tables.read(FILES, FILES_SCHEMA))
+        stored = store_lines(batch)
+        new, name = _new_blocks(line_blocks(stored, FILE), tables.read(FILES, FILES_SCHEMA))
         if name is None:
             return
-        lines = number_lines(new, FILE).select("source", "line", F.struct("file_no", "line_no").alias("seq"))
+        lines = number_lines(stored, new, FILE).select("source", "line", F.struct("file_no", "line_no").alias("seq"))
         lines = lines.persist()
         parsed = {s: parse_source(lines.filter(F.col("source") == s), s, log_zone=log_zone) for s in sources}
         unknown = lines.filter(~F.coalesce(F.col("source").isin(sources), F.lit(False))) \

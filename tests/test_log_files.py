@@ -103,3 +103,21 @@ def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
     finally:
         spark.conf.set(size, before)
     assert len(got) == 5009 and all(r.line == f"a{r.line_no}" for r in got)
+
+
+def test_lines_are_numbered_without_a_shuffle(spark, tmp_path):
+    # Made-up lines, read in several blocks.
+    texts = {f"part-{i}": [f"{i} {k} {k * 7919 % 10007}" for k in range(20_000)] for i in range(3)}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.files.maxPartitionBytes": "100k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        numbered = read_numbered_lines(spark, str(tmp_path))
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert [r.line for r in numbered.sort("line_no").collect()] == sum(texts.values(), [])
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -81,3 +81,16 @@ def test_stopped_loads_start_again(spark, tmp_path, monkeypatch):
             except Exception as error:
                 assert "stopped" in str(error)
     check(follow_log_folder(spark, folder, run, "+08:00"))
+
+
+def test_files_without_a_source_or_number_are_left_out(spark, tmp_path):
+    folder, nothing = str(tmp_path), "__HIVE_DEFAULT_PARTITION__"
+    land(folder, ("login", 0))
+    for source, number in ((nothing, 0), ("login", nothing)):
+        path = os.path.join(folder, f"source={source}", f"file_no={number}")
+        os.makedirs(path)
+        with open(os.path.join(path, "part-0"), "w") as file:
+            file.write("5,10.0.0.1,fail,100\nbad\n")
+    tables = follow_log_folder(spark, folder, new_run_dir(spark, "folder-nulls"))
+    assert [(r.source, r.file_no, r.lines) for r in tables.read("files").collect()] == [("login", 0, 4)]
+    assert tables.read("login").count() == 2 and tables.read("quarantine").count() == 2
