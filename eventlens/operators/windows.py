item_counts_upsert: add a batch to the stored counts in one pass

Symptom: Merging a batch read its rows three times: to find the days it touches, to count all its windows, and to count those windows again that meet stored ones. The stored rows were read twice.
Evidence: On 6 million rows in eight days, the query read 126.8 million rows, took 219 s of executor CPU in 533 tasks and shuffled 180 MB. The largest task used 159 MB.
Fix: Stored counts enter the running sums as weighted records, next to the batch's rows, so one scan and one sum give the merged days. A caller that knows the day of a batch can say so, and then only a look for any page view is needed to know the stored days.
Effect: at 1 GB of input CPU 1691 -> 1661 s, shuffle 1.82 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.66 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 8362 -> 7185 s, shuffle 11.36 -> 11.52 GB, spill 0.00 -> 0.00 GB, read 23.14 -> 16.05 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1727 -> 1415 s, shuffle 1.54 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.49 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -53,19 +53,26 @@ def _with_end_range(df: DataFrame, ts: str, slide_us: int, per_pane: int,
 
 def sliding_counts(df: DataFrame, ts: str, keys: Sequence[str], size: str, slide: str,
                    first_end: Column | None = None, count_col: str = "cnt",
-                   spread_limit: int = SPREAD_LIMIT) -> DataFrame:
+                   spread_limit: int = SPREAD_LIMIT, earlier: DataFrame | None = None) -> DataFrame:
     """Rows per key and sliding window: ``keys, window_start, window_end, cnt``.
 
     ``first_end`` optionally gives, per row, the index (window end divided by
     the slide) of the first window the row may count in; windows ending
     before it are skipped. It is how late rows count only in windows still
-    open. Rows that keep no window are not counted.
+    open. Rows that keep no window are not counted. ``earlier`` optionally
+    gives counts of this same form, to which the rows are added.
     """
     slide_us, per_pane = _window_grid(size, slide)
     keys = list(keys)
     ranged = _with_end_range(df, ts, slide_us, per_pane, first_end) \
         .filter(F.col("_e0") <= F.col("_e1"))
-    counts = counts_from_ranges(ranged, keys, per_pane, None, spread_limit)
+    weight = None
+    if earlier is not None:
+        # A count weighs as many rows that fall in its window alone.
+        weight, end = "_w", floor_div(ts_micros("window_end"), slide_us)
+        ranged = ranged.select(*keys, "_e0", "_e1", F.lit(1).cast("bigint").alias(weight)).unionByName(
+            earlier.select(*keys, end.alias("_e0"), end.alias("_e1"), F.col(count_col).alias(weight)))
+    counts = counts_from_ranges(ranged, keys, per_pane, weight, spread_limit)
     return counts.select(
         *keys,
         F.timestamp_micros((F.col("_e") - F.lit(per_pane)) * F.lit(slide_us)).alias("window_start"),

@@ -30,10 +30,13 @@ def page_view_rows(behavior: DataFrame) -> DataFrame:
 
 
 def item_window_counts_of(behavior: DataFrame, size: str = "1 hour",
-                          slide: str = "5 minutes") -> DataFrame:
-    """Page views per item and sliding window, every window with a view."""
+                          slide: str = "5 minutes", earlier: DataFrame | None = None) -> DataFrame:
+    """Page views per item and sliding window, every window with a view.
+
+    They are added to ``earlier`` counts, if given.
+    """
     return sliding_counts(page_view_rows(behavior).select("ts", "item_id"), "ts",
-                          ["item_id"], size, slide) \
+                          ["item_id"], size, slide, earlier=earlier) \
         .select("window_start", "window_end", "item_id", "cnt")
 
 

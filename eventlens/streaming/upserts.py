@@ -79,47 +79,47 @@ def item_counts_table(spark: SparkSession, root: str) -> DataFrame:
         .select(*COUNT_KEYS, "cnt")
 
 
-def _daily_counts(behavior: DataFrame) -> DataFrame:
-    return item_window_counts_of(behavior, f"{SIZE_S} seconds", f"{SLIDE_S} seconds") \
+def _daily_counts(behavior: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    return item_window_counts_of(behavior, f"{SIZE_S} seconds", f"{SLIDE_S} seconds", earlier) \
         .select(*COUNT_KEYS, "cnt", _day_of("window_end").alias("day"))
 
 
+def _days_touched(behavior: DataFrame, event_day: datetime.date | None) -> list[datetime.date]:
+    """Days on which windows of the page views end: a handful of dates."""
+    views = keep_events(behavior, "behavior", behavior_jobs.PAGE_VIEW)
+    if event_day and event_day < datetime.date.max:
+        # Windows are shorter than a day, so they end on the views' day or the next.
+        return [] if views.isEmpty() else [event_day, event_day + datetime.timedelta(days=1)]
+    # Those of each view's first and last window.
+    ends = [_day_of(epoch_to_ts(floor_div(F.col("epoch_s"), SLIDE_S) * SLIDE_S + s)) for s in (SLIDE_S, SIZE_S)]
+    return [r[0] for r in views.select(F.explode(F.array(*ends))).distinct().collect()]
+
+
 def merge_item_counts(spark: SparkSession, root: str, behavior: DataFrame,
-                      batch_id: str) -> bool:
+                      batch_id: str, event_day: datetime.date | None = None) -> bool:
     """Merge one batch of behaviour rows into the stored counts under ``root``.
 
-    Returns False, changing nothing, when ``batch_id`` was merged before.
+    If all rows are of one UTC day, ``event_day`` saves reading them once more to
+    find the stored days that they touch. Returns False, changing nothing, when
+    ``batch_id`` was merged before.
     """
     commits = _commits(spark, root)
     if commits.filter(F.col("batch_id") == batch_id).limit(1).count():
         return False
     version = (commits.agg(F.max("v")).first()[0] or 0) + 1
-    delta = _daily_counts(behavior)
-    # Days a batch touches, those of its views' first and last windows:
-    # a handful of dates, read on the driver to prune the stored partitions.
-    ends = [_day_of(epoch_to_ts(floor_div(F.col("epoch_s"), SLIDE_S) * SLIDE_S + s)) for s in (SLIDE_S, SIZE_S)]
-    days = [r[0] for r in keep_events(behavior, "behavior", behavior_jobs.PAGE_VIEW)
-            .select(F.explode(F.array(*ends))).distinct().collect()]
+    days = _days_touched(behavior, event_day)
     if not days:
         return False
     latest = {r[0]: r[1] for r in commits.filter(F.col("day").isin(days))
               .groupBy("day").agg(F.max("v")).collect()}
-    merged = delta
+    old = None
     if latest:
         pick = F.lit(False)
         for day, v in latest.items():
             pick = pick | ((F.col("day") == F.lit(day)) & (F.col("v") == F.lit(v)))
-        old = _stored_counts(spark, root).filter(pick).select(*COUNT_KEYS, "cnt", "day")
-        # Only windows within the stored times can meet stored rows; all others are new.
-        end_s = F.unix_seconds("window_end")
-        first, last = old.agg(F.min(end_s), F.max(end_s)).first()
-        if first is not None:
-            stored = end_s.between(first, last)
-            near = behavior.filter(F.col("epoch_s").between(first - SIZE_S, last))
-            met = _daily_counts(near).filter(stored).unionByName(old).groupBy("day", *COUNT_KEYS) \
-                .agg(F.sum("cnt").alias("cnt"))
-            merged = delta.filter(~stored).unionByName(met)
-    merged.select(*COUNT_KEYS, "cnt", "day").write.mode("overwrite").partitionBy("day") \
+        old = _stored_counts(spark, root).filter(pick)
+    merged = _daily_counts(behavior, old)
+    merged.write.mode("overwrite").partitionBy("day") \
         .parquet(os.path.join(root, "counts", f"v={version}"))
     entry = [(batch_id, version, day) for day in sorted(days)]
     spark.createDataFrame(entry, COMMITS_SCHEMA).coalesce(1).write.mode("overwrite") \
@@ -148,7 +148,7 @@ def item_counts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     behavior = read_table(spark, tables_dir, "behavior_log")
     for day in _event_days(behavior):
         batch = behavior.filter(_on_day("epoch_s", day))
-        merge_item_counts(spark, root, batch, f"behavior_log/{day.isoformat()}")
+        merge_item_counts(spark, root, batch, f"behavior_log/{day.isoformat()}", day)
     return item_counts_table(spark, root)
 
 

@@ -1,9 +1,11 @@
 """Stored-table upserts: merged in any order and split, re-runs change nothing."""
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from eventlens.plans import behavior as b
-from eventlens.schemas import ORDER_EVENTS
+from eventlens.schemas import BEHAVIOR_LOG, ORDER_EVENTS
 from eventlens.sources.tables import read_table
 from eventlens.streaming import upserts as u
 from tests.oracle import assert_same, run_sql
@@ -27,6 +29,23 @@ def test_item_counts_any_split_and_rerun(spark, sf_tiny):
                        b.ITEM_WINDOW_COUNTS_SQL) > 0
 
 
+def test_a_batch_is_counted_in_one_scan(spark, tmp_path, monkeypatch):
+    # Made-up views around midnight, without an item and at equal times, and a day without views.
+    day = datetime.date(2025, 6, 2)
+    start = int(datetime.datetime(2025, 6, 2, tzinfo=datetime.UTC).timestamp())
+    rows = [(1, item, 1, kind, start + s) for item, kind, s in [
+        (7, "pv", 0), (7, "pv", 0), (None, "pv", 86_399), (7, "pv", 86_399), (7, "buy", 90_000),
+        (7, "pv", 86_400), (None, "pv", 86_400), (8, "pv", 90_000), (7, "PV", 200_000)]]
+    spark.createDataFrame(rows, BEHAVIOR_LOG).write.parquet(str(tmp_path / "behavior_log.parquet"))
+    behavior, root, counted = read_table(spark, str(tmp_path), "behavior_log"), _root(spark), []
+    count = u._daily_counts
+    monkeypatch.setattr(u, "_daily_counts", lambda *given: counted.append(given) or count(*given))
+    done = [u.merge_item_counts(spark, root, behavior.filter(u._on_day("epoch_s", d)), str(d), d)
+            for d in (day + datetime.timedelta(days=k) for k in (1, 0, 2))]
+    assert done == [True, True, False] and len(counted) == 2
+    assert assert_same(u.item_counts_table(spark, root), str(tmp_path), u.ITEM_COUNTS_TABLE_SQL) > 0
+
+
 def test_item_counts_on_odd_rows(spark, odd_dir):
     assert assert_same(u.item_counts_upsert(spark, odd_dir), odd_dir,
                        u.ITEM_COUNTS_TABLE_SQL) > 0
