shopper_sessions: find session starts with one shuffle of whole rows

Symptom: The query shuffled every row three times just to learn when its visit began: to order the rows of an hour, to join them with the hours' starts, and to order them once more.
Evidence: On 6 million rows it shuffled 786 MB and took 161 s of executor CPU. The join compares keys that may be null, and for such keys Spark doesn't use the order that the rows already lie in.
Fix: An hour that continues a visit now gets the last row before it, with that visit's start, put in front. All rows then find their start by looking back within their hour, so the join and the second ordering are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1582 -> 1150 s, shuffle 8.36 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 6767 -> 5086 s, shuffle 51.12 -> 34.73 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 1492 -> 1171 s, shuffle 8.18 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -139,24 +139,27 @@ def session_starts(df: DataFrame, keys: Sequence[str], time: str, gap: int, out:
                    width: int) -> DataFrame:
     """Adds ``out``: the ``time`` at which the row's session began.
 
-    A key's session ends where its next row comes ``gap`` or more later. Within
-    a range, rows look at the row before them; whether a range continues the
-    session before it follows from the first and last times of the ranges.
+    A key's session ends where its next row comes ``gap`` or more later. The first
+    and last times of the ranges show which of them continue a session. Such a range
+    gets the last row before it, with the start of its session, put in front, so that
+    all rows find their session by looking back within the range.
     """
     keys = list(keys)
     w = Window.partitionBy(*keys, BUCKET).orderBy(time)
+    pause = F.col(time) - F.lag(time).over(w)
     rows = df.withColumn(BUCKET, floor_div(F.col(time), width))
-    rows = rows.withColumn("_new", F.when(F.col(time) - F.lag(time).over(w) >= gap, F.col(time)))
-    ranges = rows.groupBy(*keys, BUCKET).agg(F.min(time).alias("_first"), F.max(time).alias("_last"),
-                                             F.max("_new").alias("_inner"))
+    ranges = (rows.withColumn("_new", F.when(pause >= gap, F.col(time)))
+              .groupBy(*keys, BUCKET).agg(F.min(time).alias("_first"), F.max(time).alias("_last"),
+                                          F.max("_new").alias("_inner")))
     over = Window.partitionBy(*keys).orderBy(BUCKET)
-    idle = F.col("_first") - F.lag("_last").over(over)
-    ranges = ranges.withColumn("_opened", F.when(idle.isNull() | (idle >= gap), F.col("_first")))
-    running = F.max(F.coalesce("_inner", "_opened")).over(
-        over.rowsBetween(Window.unboundedPreceding, -1))
-    entered = ranges.select(*[F.col(k).alias(f"_e{k}") for k in [*keys, BUCKET]],
-                            F.coalesce(F.col("_opened"), running).alias("_entered"))
-    joined = rows.join(entered, _same_bucket(rows, entered, keys, "_e"), "inner")
-    begun = F.max("_new").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return joined.withColumn(out, F.coalesce(begun, F.col("_entered"))) \
-        .drop(BUCKET, "_new", "_entered", *[f"_e{k}" for k in [*keys, BUCKET]])
+    ranges = ranges.withColumn("_before", F.lag("_last").over(over))
+    idle = F.col("_first") - F.col("_before")
+    opened = F.when(idle.isNull() | (idle >= gap), F.col("_first"))
+    running = F.max(F.coalesce("_inner", opened)).over(over.rowsBetween(Window.unboundedPreceding, -1))
+    carried = (ranges.withColumn("_begun", running).filter(idle < gap)
+               .select(*keys, BUCKET, F.col("_before").alias(time), "_begun"))
+    every = rows.withColumn("_own", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    begun = F.coalesce("_begun", F.when(pause.isNull() | (pause >= gap), F.col(time)))
+    return (every.withColumn("_begun", begun)
+            .withColumn(out, F.max("_begun").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .filter("_own").drop(BUCKET, "_own", "_begun"))

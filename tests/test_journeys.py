@@ -1,8 +1,11 @@
 """Visits, conversions, attribution and account safety: reference SQL, small
 made-up rows, and the same results whatever ranges the work is cut into."""
 
+from collections import Counter
+
 import pytest
 
+from eventlens.operators.ordering import session_starts
 from eventlens.plans import accounts, market, orders, pages, shoppers
 from eventlens.sources.tables import read_table
 from tests.oracle import assert_same, normalise
@@ -48,6 +51,20 @@ def test_visits_end_after_half_an_hour(spark):
     assert got == [(0, 1799, 2, 1, 1, 2), (3599, 3599, 2, 1, 0, 2)]
 
 
+def test_visits_across_hours_move_each_row_once(spark):
+    # Made-up rows: a visit over three hours, equal times at an hour's start, no shopper, no time.
+    rows = [(1, t) for t in (3000, 4700, 6400, 7200, 7200, 7300, 9100)] + \
+        [(None, 3599), (None, 3600), (None, 5400), (2, None), (2, None), (2, 100)]
+    df = spark.createDataFrame(rows, "user_id long, epoch_s long")
+    starts = session_starts(df, ["user_id"], "epoch_s", 1800, "start", 3600)
+    # Shuffles sum up each hour, then order a shopper's hours, then find the starts.
+    assert starts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    got = Counter((r.user_id, r.epoch_s, r.start) for r in starts.collect())
+    assert got == Counter([(1, t, 3000) for t in (3000, 4700, 6400, 7200, 7200, 7300)] + [
+        (1, 9100, 9100), (None, 3599, 3599), (None, 3600, 3599), (None, 5400, 5400), (2, None, None), (2, None, None),
+        (2, 100, 100)])
+
+
 def test_conversion_needs_a_view_first(spark):
     # Made-up rows: shopper 2 buys before viewing, shopper 3 in the same second.
     rows = [(1, 5, 1, "pv", 10), (1, 5, 1, "fav", 20), (2, 5, 1, "buy", 5), (2, 5, 1, "pv", 6),
